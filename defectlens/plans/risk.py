@@ -44,19 +44,20 @@ def risk_summary_sql(
     return risk_summary(with_severity(components, weights, base), KEYS, dialect=SQL)
 
 
-_RANKING = (F.desc("risk_score"), F.asc_nulls_first("model_clean"), F.asc_nulls_first("component"))
+def _ranking() -> list:
+    return [F.desc("risk_score"), F.asc_nulls_first("model_clean"), F.asc_nulls_first("component")]
 
 
 def top_risks(components: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` riskiest groups, unknown components included."""
-    return top_k(risk_summary_sql(components), list(_RANKING), k)
+    return top_k(risk_summary_sql(components), _ranking(), k)
 
 
 def top_risks_known(components: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` riskiest groups after removing component rows that mention
     UNKNOWN or have no component (SQL ``NOT LIKE`` drops NULL)."""
     rows = exclude_label(components, "component", keep_null=False)
-    return top_k(risk_summary_sql(rows), list(_RANKING), k)
+    return top_k(risk_summary_sql(rows), _ranking(), k)
 
 
 def component_risk(risk: DataFrame) -> DataFrame:
