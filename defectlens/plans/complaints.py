@@ -25,9 +25,12 @@ def unique_complaints(records: DataFrame, order_by: Sequence[str] = FETCH_ORDER)
     return dedup_first(records, ["odiNumber"], order_by)
 
 
-def clean_complaints(raw: DataFrame, order_by: Sequence[str] | None = FETCH_ORDER) -> DataFrame:
+def clean_complaints(
+    raw: DataFrame, order_by: Sequence[str] | None = FETCH_ORDER, carry: Sequence[str] = ()
+) -> DataFrame:
     """Typed complaint table, one row per complaint. ``raw`` is deduplicated
-    first unless ``order_by`` is None (for input that is already unique)."""
+    first unless ``order_by`` is None (for input that is already unique);
+    ``carry`` names extra columns passed through unchanged after the others."""
     unique = raw if order_by is None else unique_complaints(raw, order_by)
     return unique.select(
         F.col("odiNumber").cast("long"),
@@ -41,6 +44,7 @@ def clean_complaints(raw: DataFrame, order_by: Sequence[str] | None = FETCH_ORDE
         to_count("numberOfDeaths").alias("deaths"),
         F.col("components").cast("string"),
         F.col("summary").cast("string"),
+        *carry,
     )
 
 
