@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from defectlens.plans import calibration
 from defectlens.plans import complaints as C
 from defectlens.plans import ingest as I
 from defectlens.plans import lag as L
@@ -158,6 +159,12 @@ def top_components(spark: SparkSession, landing_dir: str) -> DataFrame:
     return K.top_components(K.risk_by_component(_components(spark, landing_dir)))
 
 
+def risk_weight_calibration(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Fit severity weights against later recalls of the same model and system."""
+    outcomes = calibration.recall_outcomes(_recalls(spark, landing_dir), _components(spark, landing_dir))
+    return calibration.fit_weights(outcomes)
+
+
 # Landed API responses.
 
 
