@@ -27,6 +27,11 @@ from defectlens.sources.store import TableStore
 
 BI_PREFIX = "bi_"
 
+# Largest BI file written by a single task. The risk and lag-by-model marts are
+# bounded by their group counts; the lag detail has one row per matched recall
+# and falls back to one part file per task beyond this size.
+BI_SINGLE_FILE_MAX_ROWS = 5_000_000
+
 
 class _Run:
     """Stages outputs of one run and counts the rows each write produced."""
@@ -45,11 +50,14 @@ class _Run:
         self.tables.append((name, path, rows, len(df.columns)))
         return self.spark.read.parquet(path)
 
-    def bi_file(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a one-file BI mart with a byte-order mark."""
+    def rows_of(self, name: str) -> int:
+        return next(rows for table, _, rows, _ in self.tables if table == name)
+
+    def bi_file(self, name: str, df: DataFrame, single_file: bool = True) -> DataFrame:
+        """Write a BI mart with a byte-order mark, as one file unless told not to."""
         path = self.store.location("bi", name)
         observation = Observation(f"rows_bi_{name}")
-        write_csv(df.observe(observation, F.count(F.lit(1)).alias("n")), path, bom=True, single_file=True)
+        write_csv(df.observe(observation, F.count(F.lit(1)).alias("n")), path, bom=True, single_file=single_file)
         rows = int(observation.get["n"])
         back = read_csv(self.spark, path, df.schema)
         self.files.append((name, path, rows, len(df.columns), back))
@@ -115,7 +123,7 @@ def publish_tables(store: TableStore, complaint_records: DataFrame, recall_recor
 def _export(run: _Run, components: DataFrame, lag: DataFrame) -> None:
     run.bi_file("risk_by_component", K.risk_by_component(components))
     run.bi_file("recall_lag_by_model", L.recall_lag_by_model(lag))
-    run.bi_file("recall_lag_detail", lag)
+    run.bi_file("recall_lag_detail", lag, single_file=run.rows_of("recall_lag") <= BI_SINGLE_FILE_MAX_ROWS)
 
 
 def export_marts(store: TableStore, complaint_records: DataFrame, recall_records: DataFrame) -> DataFrame:

@@ -73,13 +73,19 @@ class TableStore:
         return path
 
     def publish(self, name: str, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
-        """Point catalog table ``name`` at ``path``: an existing table is moved
-        to the new location, a missing one is created."""
+        """Point catalog table ``name`` at ``path``: an existing external table
+        is moved to the new location in one catalog change, a missing one is
+        created. A managed table of that name is refused, since replacing it
+        would delete data this library did not write."""
         table = self.qualified(name)
         if self.database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)}")
         if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"DROP TABLE {_quote(table)}")
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise RuntimeError(f"{table} is a managed table; publish under another name")
+            self.spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION {_sql_text(path)}")
+            self.spark.sql(f"REFRESH TABLE {_quote(table)}")
+            return
         opts = ""
         if options:
             opts = " OPTIONS (" + ", ".join(f"{_sql_text(k)} {_sql_text(v)}" for k, v in options.items()) + ")"
@@ -98,3 +104,11 @@ class TableStore:
         for name, path in staged:
             self.publish(name, path)
         return {name: self.spark.table(self.qualified(name)) for name, _ in staged}
+
+
+def publish_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None) -> int:
+    """Replace ``table`` in an external database over JDBC (the driver jar must
+    be on the classpath) and return the row count read back from it."""
+    props = dict(properties or {})
+    df.write.mode("overwrite").jdbc(url, table, properties=props)
+    return df.sparkSession.read.jdbc(url, table, properties=props).count()
