@@ -18,6 +18,7 @@ from defectlens.plans import lag as L
 from defectlens.plans import recalls as R
 from defectlens.plans import refresh as X
 from defectlens.plans import risk as K
+from defectlens.plans import signals as S
 from defectlens.sources import landing
 from defectlens.sources import responses as api
 from defectlens.sources.store import TableStore
@@ -165,6 +166,21 @@ def risk_weight_calibration(spark: SparkSession, landing_dir: str) -> DataFrame:
     return calibration.fit_weights(outcomes)
 
 
+# Early-warning views.
+
+
+def complaint_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return S.complaint_trend(_components(spark, landing_dir))
+
+
+def unrecalled_risks(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return S.unrecalled_risks(K.risk_by_component(_components(spark, landing_dir)), _recalls(spark, landing_dir))
+
+
+def recall_lag_by_component(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return S.recall_lag_by_component(_lag(spark, landing_dir))
+
+
 # Landed API responses.
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from defectlens import jobs
-from defectlens.plans import complaints, lag, recalls, risk
+from defectlens.plans import complaints, lag, recalls, risk, signals
 from tests.conftest import duck, rows_of, sql_rows
 
 CASES = {
@@ -28,6 +28,9 @@ CASES = {
     "top_risks_known": (jobs.top_risks_known, risk.TOP_RISKS_KNOWN_SQL),
     "component_risk": (jobs.component_risk, risk.COMPONENT_RISK_SQL),
     "top_components": (jobs.top_components, risk.TOP_COMPONENTS_SQL),
+    "complaint_trend": (jobs.complaint_trend, signals.COMPLAINT_TREND_SQL),
+    "unrecalled_risks": (jobs.unrecalled_risks, signals.UNRECALLED_RISKS_SQL),
+    "recall_lag_by_component": (jobs.recall_lag_by_component, signals.RECALL_LAG_BY_COMPONENT_SQL),
 }
 
 
