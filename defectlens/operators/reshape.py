@@ -30,6 +30,18 @@ def drop_undated(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNotNull())
 
 
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """``UNION ALL`` by column name over batches whose columns may differ; a
+    column a batch lacks is NULL in its rows. (Batches with one schema are
+    better read as one multi-path scan.)"""
+    if not frames:
+        raise ValueError("union_batches needs at least one frame")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def explode_labels(
     df: DataFrame,
     column: str,

@@ -112,3 +112,17 @@ def publish_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, s
     props = dict(properties or {})
     df.write.mode("overwrite").jdbc(url, table, properties=props)
     return df.sparkSession.read.jdbc(url, table, properties=props).count()
+
+
+def read_table(
+    spark: SparkSession,
+    name: str,
+    database: str | None = None,
+    jdbc_url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """A published table, from the catalog or, given ``jdbc_url``, from an
+    external database."""
+    if jdbc_url:
+        return spark.read.jdbc(jdbc_url, name, properties=dict(properties or {}))
+    return spark.table(f"{database}.{name}" if database else name)
