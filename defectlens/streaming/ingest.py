@@ -4,18 +4,23 @@ Responses land as Parquet files; a file-source stream with a declared schema
 reads them in arrival order. Each micro-batch (``foreachBatch``):
 
 1. appends the model names its discovery responses list, and the flattened
-   records of its record responses, to two append-only logs under the state
-   folder;
+   records of its record responses, to two append-only logs;
 2. finds the records that just became eligible: this batch's records whose
-   request was discovered by now, plus earlier records whose discovery arrived
-   in this batch (discovery may land before or after the records it governs);
-3. merges them, keep-first in fetch order per id, into the versioned unique
-   table (``VersionedTable``).
-
-Progress lives in the stream checkpoint; the logs tolerate a replayed batch
-(semi-joins and keep-first ignore repeats), so after a stop the stream resumes
-without losing or double counting rows, and the final table equals the batch
-``ingest_complaints`` / ``ingest_recalls`` over all responses.
+   request was discovered by now, plus -- only when the batch brought new
+   discoveries -- earlier records those discoveries unlock (a discovery may
+   land before or after the records it governs);
+3. appends them to the eligible-record log.
+
+The unique table is merge-on-read: keep-first per id, in fetch order, over
+the latest compacted snapshot and the eligible rows logged after it. A
+micro-batch therefore writes only its own rows, whatever the table's size;
+``compact()`` folds the log into a new snapshot when reads get slow.
+
+Every log tolerates a replayed batch (semi-joins and keep-first ignore repeated
+rows), progress lives in the stream checkpoint, and nothing is overwritten or
+deleted. After a stop the stream resumes without losing or double counting
+rows, and the table equals the batch ``ingest_complaints`` /
+``ingest_recalls`` over all responses.
 """
 
 from __future__ import annotations
@@ -49,30 +54,17 @@ COMPLAINTS = Feed("c", "odiNumber", schemas.COMPLAINT_FIELDS, api.COMPLAINT_RECO
 RECALLS = Feed("r", "NHTSACampaignNumber", schemas.RECALL_FIELDS, api.RECALL_RECORD_COLUMNS)
 
 
-def _keep_first(key: str):
-    def merge(current: DataFrame | None, fresh: DataFrame) -> DataFrame:
-        rows = fresh if current is None else current.unionByName(fresh)
-        return dedup_first(rows, [key], INGEST_ORDER)
-
-    return merge
-
-
 class ResponseIngest:
     """State of one feed's ingest under ``state_dir``."""
 
-    def __init__(self, spark: SparkSession, feed: Feed, state_dir: str, n_buckets: int = 16):
+    def __init__(self, spark: SparkSession, feed: Feed, state_dir: str):
         self.spark = spark
         self.feed = feed
         self.state_dir = state_dir.rstrip("/")
-        self.table = VersionedTable(spark, f"{self.state_dir}/table", feed.key, n_buckets)
-
-    @property
-    def discovered_path(self) -> str:
-        return f"{self.state_dir}/discovered"
+        self.snapshots = VersionedTable(spark, f"{self.state_dir}/snapshots", feed.key, 1)
 
-    @property
-    def records_path(self) -> str:
-        return f"{self.state_dir}/records"
+    def _path(self, log: str) -> str:
+        return f"{self.state_dir}/{log}"
 
     def _flatten(self, responses: DataFrame) -> DataFrame:
         flat = api.flatten_records(responses, self.feed.issue_type, self.feed.fields)
@@ -80,36 +72,61 @@ class ResponseIngest:
             "request_id", "query_make", "query_model", "query_year", "pos", *self.feed.columns
         ).withColumn("issue_type", F.lit(self.feed.issue_type))
 
+    def _log_schema(self) -> T.StructType:
+        empty = self.spark.createDataFrame([], schemas.API_RESPONSES)
+        return self._flatten(empty).withColumn("batch", F.lit(0).cast("long")).schema
+
+    def _read_log(self, log: str, schema: T.StructType) -> DataFrame:
+        # Declared schemas: a log that has only seen empty batches holds no files.
+        return self.spark.read.schema(schema).parquet(self._path(log))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            new_discovered = api.discover_models(batch).withColumnRenamed("model", "query_model")
-            new_discovered = new_discovered.where(F.col("issue_type") == self.feed.issue_type)
-            logged = new_discovered.withColumn("batch", F.lit(batch_id).cast("long"))
-            logged.write.mode("append").parquet(self.discovered_path)
-            new_records = self._flatten(batch).withColumn("batch", F.lit(batch_id).cast("long"))
-            new_records.write.mode("append").partitionBy("batch").parquet(self.records_path)
-
-            # Declared schemas: a log that has only seen empty batches holds no files.
-            all_discovered = self.spark.read.schema(logged.schema).parquet(self.discovered_path).select(*_KEYS)
-            records = self.spark.read.schema(new_records.schema).parquet(self.records_path)
-            arrived = records.where(F.col("batch") == batch_id).join(all_discovered, _KEYS, "left_semi")
-            unlocked = records.where(F.col("batch") < batch_id).join(
-                new_discovered.select(*_KEYS), _KEYS, "left_semi"
-            )
-            eligible = arrived.unionByName(unlocked).drop("batch", "issue_type")
-            self.table.apply(batch_id, eligible, _keep_first(self.feed.key))
+            tag = F.lit(batch_id).cast("long")
+            discovered = api.discover_models(batch).withColumnRenamed("model", "query_model")
+            discovered = discovered.where(F.col("issue_type") == self.feed.issue_type).withColumn("batch", tag)
+            discovered.write.mode("append").parquet(self._path("discovered"))
+            records = self._flatten(batch).withColumn("batch", tag)
+            records.write.mode("append").partitionBy("batch").parquet(self._path("records"))
+
+            all_discovered = self._read_log("discovered", discovered.schema).select(*_KEYS)
+            logged = self._read_log("records", records.schema)
+            eligible = logged.where(F.col("batch") == batch_id).join(all_discovered, _KEYS, "left_semi")
+            new_keys = discovered.select(*_KEYS)
+            if not new_keys.isEmpty():
+                unlocked = logged.where(F.col("batch") < batch_id).join(new_keys, _KEYS, "left_semi")
+                eligible = eligible.unionByName(unlocked.withColumn("batch", tag))
+            eligible.drop("issue_type").write.mode("append").partitionBy("batch").parquet(self._path("eligible"))
         finally:
             batch.unpersist()
 
+    def _columns(self) -> list[str]:
+        rest = [c for c in self.feed.columns if c != self.feed.key]
+        return [self.feed.key, "query_make", "query_model", "query_year", "pos", *rest]
+
+    def _merged(self) -> tuple[DataFrame, int | None]:
+        schema = self._log_schema()
+        eligible = self._read_log("eligible", T.StructType([f for f in schema.fields if f.name != "issue_type"]))
+        covered = self.snapshots.latest_batch()
+        rows = eligible.select("request_id", *self._columns(), "batch")
+        if covered is not None:
+            rows = rows.where(F.col("batch") > covered)
+            snapshot = self.snapshots.current().select("request_id", *self._columns(), F.lit(covered).alias("batch"))
+            rows = snapshot.unionByName(rows)
+        unique = dedup_first(rows, [self.feed.key], INGEST_ORDER)
+        return unique, covered
+
     def result(self) -> DataFrame:
         """The unique raw table as of the last committed batch."""
-        current = self.table.current()
-        columns = ["query_make", "query_model", "query_year", "pos", *[c for c in self.feed.columns if c != self.feed.key]]
-        if current is None:
-            empty = self._flatten(self.spark.createDataFrame([], schemas.API_RESPONSES))
-            return empty.select(self.feed.key, *columns)
-        return current.select(self.feed.key, *columns)
+        return self._merged()[0].select(*self._columns())
+
+    def compact(self) -> None:
+        """Fold the eligible-record log into a new snapshot of the table."""
+        unique, _ = self._merged()
+        last = unique.agg(F.max("batch")).first()[0]
+        if last is not None:
+            self.snapshots.replace_buckets(int(last), [0], unique.drop("batch").withColumn(BUCKET, F.lit(0)))
 
     def start(
         self,

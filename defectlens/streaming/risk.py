@@ -1,67 +1,116 @@
 """Keeps the ranked risk table current while complaint records keep landing.
 
 Records may arrive late and repeated, and a complaint counts once, from its
-first row in fetch order, even when another copy arrived earlier. Each
-micro-batch therefore:
-
-1. merges its rows keep-first per ``odiNumber`` into the versioned unique
-   complaint table, touching only the hash buckets of its ids;
-2. recomputes, for those buckets only, the per-bucket partial risk sums
-   (frequency and summed severity per model and component) from the bucket's
-   current complaints and commits them as a new version, so a complaint whose
-   winning copy changed is retracted from its old groups;
-3. optionally publishes the risk table: the partial sums of all buckets added
-   up, unknown and NULL groups left out, mean severity rounded halves to even.
-
-Step 3 reads only the per-bucket sums (buckets x groups rows), never the
-complaints. All state is append-only and a replayed batch recomputes the same
-content, so a restart neither loses nor double counts.
+first row in fetch order, even when another copy arrived earlier. The stream:
+
+1. types every record with built-in column expressions (canonical model,
+   severity, the stripped component list), so no cleaning runs in Python;
+2. keeps, per ``odiNumber``, the winning copy in Spark's own state store
+   (``applyInPandasWithState``; use the RocksDB state store for large state).
+   When a better copy arrives, the function emits the old winner's components
+   with sign -1 and the new winner's with sign +1 -- a retraction -- and
+   nothing when the copy loses. Work per micro-batch is proportional to the
+   batch, not to the history;
+3. in ``foreachBatch``, adds the signed deltas (exploded and summed per model
+   and component, with a partial aggregation) to the per-group totals of the
+   previous batch and commits them as the next version of a small table whose
+   size is the number of groups. A replayed batch recomputes from the previous
+   version, so nothing is counted twice;
+4. the risk table is read from the totals: unknown and NULL groups left out,
+   mean severity rounded halves to even.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from defectlens.functions import round_half_even
-from defectlens.operators.aggregate import with_severity
-from defectlens.operators.dedup import dedup_first
-from defectlens.operators.reshape import exclude_label, explode_labels
-from defectlens.plans.complaints import FETCH_ORDER, clean_complaints
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from defectlens.functions import (
+    UNKNOWN,
+    canonical_label,
+    empty_to_null,
+    fill_label,
+    round_half_even,
+    strip,
+    to_count,
+    to_flag,
+)
+from defectlens.functions.metrics import severity
+from defectlens.operators.reshape import exclude_label
 from defectlens.sources import schemas
 from defectlens.sources.store import TableStore, checkpoint_root
 from defectlens.streaming.state import BUCKET, VersionedTable
 
 _GROUP = ["model_clean", "component"]
+_ORDER = ["query_year", "query_model", "pos", "query_make", "fetched_us"]
+_ORDER_KEY = ["odiNumber", *_ORDER]
+
+_STATE = (
+    "query_year long, query_model string, pos long, query_make string, fetched_us long, "
+    "model_clean string, severity long, components array<string>"
+)
+_DELTAS = "model_clean string, severity long, components array<string>, sign int"
+
+
+def typed_records(records: DataFrame) -> DataFrame:
+    """Per raw record: its id, its fetch-order key, canonical model, severity
+    and stripped component list (empty tokens NULL)."""
+    tokens = F.split(fill_label("components", UNKNOWN), ",", -1)
+    typed = records.select(
+        "odiNumber",
+        "query_year",
+        "query_model",
+        "pos",
+        "query_make",
+        F.unix_micros("fetched_at").alias("fetched_us"),
+        canonical_label("query_model").alias("model_clean"),
+        to_flag("fire").alias("is_fire"),
+        to_flag("crash").alias("is_crash"),
+        to_count("numberOfInjuries").alias("injuries"),
+        to_count("numberOfDeaths").alias("deaths"),
+        F.transform(tokens, lambda t: empty_to_null(strip(t))).alias("components"),
+    )
+    return typed.select(*_ORDER_KEY, "model_clean", severity().cast("long").alias("severity"), "components")
+
+
+def keep_first_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Signed component deltas of one complaint: the best copy in fetch order
+    among the stored winner and this batch's copies replaces the winner."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    best = rows.sort_values(_ORDER, kind="mergesort").iloc[0]
+    candidate = tuple(best[c] for c in _ORDER)
+    old = state.get if state.exists else None
+    if old is not None and tuple(old[: len(_ORDER)]) <= candidate:
+        return
+    out = []
+    if old is not None:
+        out.append({"model_clean": old[5], "severity": old[6], "components": list(old[7]), "sign": -1})
+    out.append(
+        {"model_clean": best["model_clean"], "severity": int(best["severity"]), "components": list(best["components"]), "sign": 1}
+    )
+    state.update(tuple(candidate) + (best["model_clean"], int(best["severity"]), list(best["components"])))
+    yield pd.DataFrame(out)
 
 
-def _keep_first(current: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    rows = fresh if current is None else current.unionByName(fresh)
-    return dedup_first(rows, ["odiNumber"], FETCH_ORDER)
-
-
-def bucket_sums(unique_rows: DataFrame) -> DataFrame:
-    """Partial risk sums per bucket, model and component from unique raw
-    complaint rows that carry their bucket column."""
-    clean = clean_complaints(unique_rows, order_by=None, carry=[BUCKET])
-    keep = [BUCKET, "model_clean", "is_crash", "is_fire", "injuries", "deaths"]
-    scored = with_severity(explode_labels(clean, "components", out="component", keep=keep))
-    return scored.groupBy(BUCKET, *_GROUP).agg(
-        F.count(F.lit(1)).cast("long").alias("frequency"),
-        F.sum("severity").cast("long").alias("risk_score"),
+def group_totals(deltas: DataFrame) -> DataFrame:
+    """Signed deltas summed per model and component."""
+    exploded = deltas.select("model_clean", F.explode("components").alias("component"), "severity", "sign")
+    return exploded.groupBy(*_GROUP).agg(
+        F.sum("sign").cast("long").alias("frequency"),
+        F.sum(F.col("sign") * F.col("severity")).cast("long").alias("risk_score"),
     )
 
 
-def risk_from_sums(sums: DataFrame) -> DataFrame:
-    """Add up per-bucket sums into the ranked risk table."""
-    total = sums.where(F.col("model_clean").isNotNull() & F.col("component").isNotNull())
-    total = exclude_label(total, "component", keep_null=True)
-    total = total.groupBy(*_GROUP).agg(
-        F.sum("frequency").cast("long").alias("frequency"),
-        F.sum("risk_score").cast("long").alias("risk_score"),
-    )
-    return total.select(
+def risk_from_totals(totals: DataFrame) -> DataFrame:
+    """The ranked risk table from per-group totals."""
+    ranked = totals.where(F.col("model_clean").isNotNull() & F.col("component").isNotNull())
+    ranked = exclude_label(ranked, "component", keep_null=True).where(F.col("frequency") > 0)
+    return ranked.select(
         *_GROUP,
         "frequency",
         "risk_score",
@@ -70,39 +119,46 @@ def risk_from_sums(sums: DataFrame) -> DataFrame:
 
 
 class StreamingRisk:
-    """State of the streaming risk table under ``state_dir``."""
+    """The streaming risk table; per-group totals live under ``state_dir``,
+    per-complaint winners in the stream's checkpoint."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, n_buckets: int = 16, publish_as: str | None = None):
+    def __init__(self, spark: SparkSession, state_dir: str, publish_as: str | None = None):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.unique = VersionedTable(spark, f"{self.state_dir}/complaints", "odiNumber", n_buckets)
-        self.sums = VersionedTable(spark, f"{self.state_dir}/sums", "odiNumber", n_buckets)
+        self.totals = VersionedTable(spark, f"{self.state_dir}/totals", "model_clean", 1)
         self.publish_as = publish_as
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        buckets = self.unique.apply(batch_id, batch, _keep_first)
-        if not buckets:
-            return
-        self.sums.replace_buckets(batch_id, buckets, bucket_sums(self.unique.current(buckets)))
+    def process(self, deltas: DataFrame, batch_id: int) -> None:
+        fresh = group_totals(deltas)
+        previous = self.totals.current(before_batch=batch_id)
+        rows = fresh if previous is None else previous.select(*_GROUP, "frequency", "risk_score").unionByName(fresh)
+        totals = rows.groupBy(*_GROUP).agg(
+            F.sum("frequency").cast("long").alias("frequency"),
+            F.sum("risk_score").cast("long").alias("risk_score"),
+        ).where(F.col("frequency") != 0)
+        self.totals.replace_buckets(batch_id, [0], totals.withColumn(BUCKET, F.lit(0)))
         if self.publish_as:
             TableStore(self.spark).replace(self.publish_as, self.result())
 
     def result(self) -> DataFrame:
-        sums = self.sums.current()
-        if sums is None:
+        totals = self.totals.current()
+        if totals is None:
             return self.spark.createDataFrame([], schemas.RISK_BY_COMPONENT)
-        return risk_from_sums(sums)
+        return risk_from_totals(totals)
 
     def start(self, source_dir: str, checkpoint: str | None = None, files_per_batch: int = 1) -> StreamingQuery:
         """Start the stream over complaint record files landing in ``source_dir``."""
         checkpoint = checkpoint or f"{checkpoint_root(self.spark)}/stream_risk"
-        stream = (
+        records = (
             self.spark.readStream.schema(schemas.COMPLAINT_RECORDS)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir)
         )
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        return writer.trigger(availableNow=True).start()
+        deltas = typed_records(records).groupBy("odiNumber").applyInPandasWithState(
+            keep_first_deltas, _DELTAS, _STATE, "append", GroupStateTimeout.NoTimeout
+        )
+        writer = deltas.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        return writer.outputMode("append").trigger(availableNow=True).start()
 
 
 def risk_stream(

@@ -1,16 +1,17 @@
 """A keyed table kept current by micro-batches, append-only.
 
-Rows are spread over ``n_buckets`` hash buckets of the key. A micro-batch
-rewrites only the buckets its rows touch: it merges the bucket's current rows
-with the new ones, writes the result as a new version folder, and then appends
-one commit row per bucket. Readers take, per bucket, the rows of its latest
-committed version, found by joining the small commit log back to the data
-(dynamic partition pruning skips the files of older versions).
+Rows are spread over ``n_buckets`` hash buckets of the key (a single bucket
+for small tables such as per-group totals or whole snapshots). Writing a
+bucket writes a new version folder and then appends one commit row per bucket.
+Readers take, per bucket, the rows of its latest committed version, found by
+joining the small commit log back to the data (dynamic partition pruning skips
+the files of older versions).
 
 Nothing is overwritten or deleted. A micro-batch that dies before its commit
 rows are written leaves only invisible files; when Structured Streaming
 replays it, it writes a new version under a new attempt id. Merges must be
-idempotent (keep-first per key is), so a batch applied twice changes nothing.
+idempotent (keep-first per key and recomputing totals from the previous
+batch's version are), so a batch applied twice changes nothing.
 """
 
 from __future__ import annotations
@@ -56,18 +57,27 @@ class VersionedTable:
         except AnalysisException:
             return False
 
-    def _latest(self) -> DataFrame | None:
+    def _latest(self, before_batch: int | None = None) -> DataFrame | None:
         if not self._exists(self.commits_path):
             return None
         commits = self.spark.read.parquet(self.commits_path)
+        if before_batch is not None:
+            commits = commits.where(F.col("batch") < before_batch)
         w = Window.partitionBy(BUCKET).orderBy(F.desc("batch"), F.desc(VERSION))
         return commits.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(BUCKET, VERSION)
 
-    def current(self, buckets: list[int] | None = None) -> DataFrame | None:
+    def latest_batch(self) -> int | None:
+        """The highest batch id with a committed version, or None."""
+        if not self._exists(self.commits_path):
+            return None
+        return self.spark.read.parquet(self.commits_path).agg(F.max("batch")).first()[0]
+
+    def current(self, buckets: list[int] | None = None, before_batch: int | None = None) -> DataFrame | None:
         """Rows of the latest committed version of each bucket (of ``buckets``
-        only, if given); None while nothing is committed."""
-        latest = self._latest()
-        if latest is None:
+        only, if given; committed by a batch before ``before_batch``, if
+        given); None while nothing is committed."""
+        latest = self._latest(before_batch)
+        if latest is None or latest.isEmpty():
             return None
         if buckets is not None:
             latest = latest.where(F.col(BUCKET).isin(buckets))
