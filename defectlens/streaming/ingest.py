@@ -61,7 +61,7 @@ class ResponseIngest:
         self.spark = spark
         self.feed = feed
         self.state_dir = state_dir.rstrip("/")
-        self.snapshots = VersionedTable(spark, f"{self.state_dir}/snapshots", feed.key, 1)
+        self.snapshots = VersionedTable(spark, f"{self.state_dir}/snapshots")
 
     def _path(self, log: str) -> str:
         return f"{self.state_dir}/{log}"

@@ -125,7 +125,7 @@ class StreamingRisk:
     def __init__(self, spark: SparkSession, state_dir: str, publish_as: str | None = None):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.totals = VersionedTable(spark, f"{self.state_dir}/totals", "model_clean", 1)
+        self.totals = VersionedTable(spark, f"{self.state_dir}/totals")
         self.publish_as = publish_as
 
     def process(self, deltas: DataFrame, batch_id: int) -> None:

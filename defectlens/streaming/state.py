@@ -1,8 +1,8 @@
 """A keyed table kept current by micro-batches, append-only.
 
-Rows are spread over ``n_buckets`` hash buckets of the key (a single bucket
-for small tables such as per-group totals or whole snapshots). Writing a
-bucket writes a new version folder and then appends one commit row per bucket.
+Rows carry a bucket id chosen by the writer (one bucket for small tables such
+as per-group totals, or for whole snapshots). Writing buckets writes a new
+version folder and then appends one commit row per bucket.
 Readers take, per bucket, the rows of its latest committed version, found by
 joining the small commit log back to the data (dynamic partition pruning skips
 the files of older versions).
@@ -17,7 +17,6 @@ batch's version are), so a batch applied twice changes nothing.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,18 +28,12 @@ BUCKET = "state_bucket"
 VERSION = "state_version"
 
 
-def bucket_of(key: str, n_buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
-
-
 class VersionedTable:
     """Latest-version-per-bucket view over an append-only folder."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, n_buckets: int):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = key
-        self.n_buckets = n_buckets
 
     @property
     def data_path(self) -> str:
@@ -81,23 +74,11 @@ class VersionedTable:
             return None
         if buckets is not None:
             latest = latest.where(F.col(BUCKET).isin(buckets))
+        if not self._exists(self.data_path):
+            return None  # only empty versions were committed
         data = self.spark.read.parquet(self.data_path)
         return data.join(F.broadcast(latest), [VERSION, BUCKET], "left_semi")
 
-    def apply(self, batch_id: int, fresh: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
-        """Merge ``fresh`` rows into the buckets they touch and commit a new
-        version of those buckets. Returns the touched buckets."""
-        keyed = fresh.withColumn(BUCKET, bucket_of(self.key, self.n_buckets))
-        # The touched bucket ids: at most n_buckets small integers.
-        buckets = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
-        if not buckets:
-            return []
-        current = self.current(buckets)
-        if current is not None:
-            current = current.drop(VERSION)
-        self.replace_buckets(batch_id, buckets, merge(current, keyed))
-        return buckets
-
     def replace_buckets(self, batch_id: int, buckets: list[int], rows: DataFrame) -> None:
         """Commit ``rows`` (carrying their bucket column) as the new content of
         ``buckets``: a new version folder first, then the commit rows."""
