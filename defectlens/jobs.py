@@ -112,7 +112,8 @@ def unmatched_recalls(spark: SparkSession, landing_dir: str) -> DataFrame:
 def recall_lag_by_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Build the lag-by-model mart and write it as a BI file."""
     store = TableStore(spark)
-    return X.export_mart(store, "recall_lag_by_model", L.recall_lag_by_model(_lag(spark, landing_dir)))
+    mart = L.recall_lag_by_model(_lag(spark, landing_dir), ordered=False)
+    return X.export_mart(store, "recall_lag_by_model", mart, sort_by=L.lag_by_model_order())
 
 
 def recall_lag_by_model_sql(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -137,7 +138,8 @@ def match_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
 def risk_by_component(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Build the ranked risk table and write it as a BI file."""
     store = TableStore(spark)
-    return X.export_mart(store, "risk_by_component", K.risk_by_component(_components(spark, landing_dir)))
+    mart = K.risk_by_component(_components(spark, landing_dir), ordered=False)
+    return X.export_mart(store, "risk_by_component", mart, sort_by=K.risk_order())
 
 
 def risk_summary_sql(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -94,10 +94,15 @@ def recall_prior_matches(recalls_clean: DataFrame, components: DataFrame) -> Dat
     return pairs.select("campaign", "model", "component", "recall_date", "odiNumber", "complaint_date")
 
 
-def recall_lag_by_model(lag: DataFrame) -> DataFrame:
+def lag_by_model_order() -> list:
+    return [F.desc("avg_lag_days"), F.asc("model")]
+
+
+def recall_lag_by_model(lag: DataFrame, ordered: bool = True) -> DataFrame:
     """Per model: matched recalls, mean lag (halves to even) and longest lag,
-    highest mean first."""
-    return lag_summary(lag, "model", FRAME).orderBy(F.desc("avg_lag_days"), F.asc("model"))
+    highest mean first (unsorted when not ``ordered``)."""
+    summary = lag_summary(lag, "model", FRAME)
+    return summary.orderBy(*lag_by_model_order()) if ordered else summary
 
 
 def recall_lag_by_model_sql(lag: DataFrame) -> DataFrame:

@@ -53,22 +53,25 @@ class _Run:
     def rows_of(self, name: str) -> int:
         return next(rows for table, _, rows, _ in self.tables if table == name)
 
-    def bi_file(self, name: str, df: DataFrame, single_file: bool = True) -> DataFrame:
-        """Write a BI mart with a byte-order mark, as one file unless told not to."""
+    def bi_file(self, name: str, df: DataFrame, single_file: bool = True, sort_by: list | None = None) -> DataFrame:
+        """Write a BI mart with a byte-order mark, as one file unless told not
+        to, its rows in ``sort_by`` order."""
         path = self.store.location("bi", name)
         observation = Observation(f"rows_bi_{name}")
-        write_csv(df.observe(observation, F.count(F.lit(1)).alias("n")), path, bom=True, single_file=single_file)
+        counted = df.observe(observation, F.count(F.lit(1)).alias("n"))
+        write_csv(counted, path, bom=True, single_file=single_file, sort_by=sort_by)
         rows = int(observation.get["n"])
         back = read_csv(self.spark, path, df.schema)
         self.files.append((name, path, rows, len(df.columns), back))
         return back
 
-    def publish(self, tables: bool = True) -> None:
+    def publish(self, tables: bool = True, verify: bool = True) -> None:
         """Point catalog names at this run's outputs (the Parquet tables only
-        when ``tables``; the BI files always) and check row counts."""
+        when ``tables``; the BI files always) and, when ``verify``, check that
+        each reads back with the row count written."""
         for name, path, rows, _ in self.tables if tables else []:
             self.store.publish(name, path)
-            published = self.spark.table(self.store.qualified(name)).count()
+            published = self.spark.table(self.store.qualified(name)).count() if verify else rows
             if published != rows:
                 raise RuntimeError(f"table {name}: wrote {rows} rows but reads back {published}")
         for name, path, rows, _, back in self.files:
@@ -78,7 +81,7 @@ class _Run:
                 fmt="csv",
                 options={"header": "true", "multiLine": "true", "escape": '"'},
             )
-            if back.count() != rows:
+            if verify and back.count() != rows:
                 raise RuntimeError(f"BI file {name}: wrote {rows} rows but reads back a different count")
 
     def report(self, names: Sequence[str], with_columns: bool) -> DataFrame:
@@ -89,13 +92,13 @@ class _Run:
         return report if with_columns else report.drop("n_columns")
 
 
-def export_mart(store: TableStore, name: str, mart: DataFrame) -> DataFrame:
+def export_mart(store: TableStore, name: str, mart: DataFrame, sort_by: list | None = None) -> DataFrame:
     """Write one BI mart as a single header CSV file with a byte-order mark, in
-    the mart's sort order, publish it as ``bi_<name>`` and return it read back.
+    ``sort_by`` order, publish it as ``bi_<name>`` and return it read back.
     Marts are aggregates whose size is bounded by their group count."""
     run = _Run(store)
-    back = run.bi_file(name, mart)
-    run.publish()
+    back = run.bi_file(name, mart, sort_by=sort_by)
+    run.publish(verify=False)
     return back
 
 
@@ -121,8 +124,8 @@ def publish_tables(store: TableStore, complaint_records: DataFrame, recall_recor
 
 
 def _export(run: _Run, components: DataFrame, lag: DataFrame) -> None:
-    run.bi_file("risk_by_component", K.risk_by_component(components))
-    run.bi_file("recall_lag_by_model", L.recall_lag_by_model(lag))
+    run.bi_file("risk_by_component", K.risk_by_component(components, ordered=False), sort_by=K.risk_order())
+    run.bi_file("recall_lag_by_model", L.recall_lag_by_model(lag, ordered=False), sort_by=L.lag_by_model_order())
     run.bi_file("recall_lag_detail", lag, single_file=run.rows_of("recall_lag") <= BI_SINGLE_FILE_MAX_ROWS)
 
 

@@ -23,16 +23,23 @@ from defectlens.plans.lag import COMPLAINTS_BY_COMPONENT_SQL
 KEYS = ("model_clean", "component")
 
 
+def risk_order() -> list:
+    """Ranking of the risk table: highest score first, ties by model, component."""
+    return [F.desc("risk_score"), F.asc("model_clean"), F.asc("component")]
+
+
 def risk_by_component(
     components: DataFrame,
     weights: Mapping[str, float] = SEVERITY_WEIGHTS,
     base: float = SEVERITY_BASE,
+    ordered: bool = True,
 ) -> DataFrame:
     """The ranked risk table: NULL groups and components mentioning UNKNOWN (any
-    case) left out, mean severity rounded halves to even, highest score first."""
+    case) left out, mean severity rounded halves to even, highest score first
+    (unsorted when not ``ordered``, for writers that sort themselves)."""
     rows = exclude_label(with_severity(components, weights, base), "component", keep_null=True)
     summary = risk_summary(rows, KEYS, dialect=FRAME)
-    return summary.orderBy(F.desc("risk_score"), F.asc("model_clean"), F.asc("component"))
+    return summary.orderBy(*risk_order()) if ordered else summary
 
 
 def risk_summary_sql(

@@ -9,7 +9,9 @@ takes a declared schema, reads quoted newlines (``multiLine``) and tells NULL
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 BOM = "﻿"
@@ -30,19 +32,26 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, bom: bool = True, single_file: bool = False) -> None:
+def write_csv(
+    df: DataFrame,
+    path: str,
+    bom: bool = True,
+    single_file: bool = False,
+    sort_by: Sequence[Column] | None = None,
+) -> None:
     """Write ``df`` as header CSV to the new folder ``path``.
 
     ``single_file`` moves all rows into one task so that the folder holds one
-    file, in the frame's sort order; use it only for reports whose size is
-    bounded by their group count, never for fact tables.
+    file; use it only for reports whose size is bounded by their group count,
+    never for fact tables. ``sort_by`` orders the rows inside each file (for a
+    single file, the whole report) without a range-partitioned global sort.
     """
-    out = df
+    out = df.coalesce(1) if single_file else df
+    if sort_by:
+        out = out.sortWithinPartitions(*sort_by)
     if bom and df.columns:
         first = df.columns[0]
         out = out.withColumnRenamed(first, BOM + first)
-    if single_file:
-        out = out.coalesce(1)
     out.write.mode("errorifexists").options(**_COMMON).option("emptyValue", '""').csv(path)
 
 
