@@ -81,9 +81,16 @@ def typed_records(records: DataFrame) -> DataFrame:
 def keep_first_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Signed component deltas of one complaint: the best copy in fetch order
     among the stored winner and this batch's copies replaces the winner."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.sort_values(_ORDER, kind="mergesort").iloc[0]
-    candidate = tuple(best[c] for c in _ORDER)
+    # Reduce the copies one Arrow batch at a time, so a complaint copied into
+    # a large part of a micro-batch never sits in memory whole.
+    best, candidate = None, None
+    for rows in batches:
+        top = rows.sort_values(_ORDER, kind="mergesort").iloc[0]
+        key_of_top = tuple(top[c] for c in _ORDER)
+        if candidate is None or key_of_top < candidate:
+            best, candidate = top, key_of_top
+    if best is None:
+        return
     old = state.get if state.exists else None
     if old is not None and tuple(old[: len(_ORDER)]) <= candidate:
         return
