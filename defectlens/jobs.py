@@ -9,7 +9,7 @@ from ``defectlens.sources.store`` (``spark.defectlens.root``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from defectlens.plans import calibration
 from defectlens.plans import complaints as C
@@ -211,15 +211,23 @@ def model_name_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def ingest_complaints(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Build and publish the unique raw complaint table ``complaints_raw``."""
-    raw = I.ingest_complaints(landing.api_responses(spark, landing_dir))
-    return TableStore(spark).replace("complaints_raw", raw)
+    """Build and publish the unique raw complaint table ``complaints_raw``;
+    failed and unreadable responses are counted and logged, never fatal."""
+    health = Observation("complaint_responses")
+    raw = I.ingest_complaints(landing.api_responses(spark, landing_dir), health)
+    published = TableStore(spark).replace("complaints_raw", raw)
+    I.report_health("complaint", health)
+    return published
 
 
 def ingest_recalls(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Build and publish the unique raw recall table ``recalls_raw``."""
-    raw = I.ingest_recalls(landing.api_responses(spark, landing_dir))
-    return TableStore(spark).replace("recalls_raw", raw)
+    """Build and publish the unique raw recall table ``recalls_raw``;
+    failed and unreadable responses are counted and logged, never fatal."""
+    health = Observation("recall_responses")
+    raw = I.ingest_recalls(landing.api_responses(spark, landing_dir), health)
+    published = TableStore(spark).replace("recalls_raw", raw)
+    I.report_health("recall", health)
+    return published
 
 
 # Whole-job runs and sinks.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 
 from defectlens.operators.dedup import dedup_first
 from defectlens.sources import responses as api
@@ -11,22 +13,34 @@ from defectlens.sources import responses as api
 # code point, position in the response, make, then request.
 INGEST_ORDER = ("query_year", "query_model", "pos", "query_make", "request_id")
 
+log = logging.getLogger("defectlens.ingest")
+
 
-def ingest_complaints(responses: DataFrame) -> DataFrame:
+def ingest_complaints(responses: DataFrame, health: Observation | None = None) -> DataFrame:
     """Unique raw complaints: discovered requests only, records flattened, the
     first fetched copy of each ``odiNumber`` kept (records lacking an id count
-    as one id). Failed requests and unreadable bodies contribute nothing."""
-    flat = api.flatten_complaint_records(api.keep_discovered(responses))
+    as one id). Failed requests and unreadable bodies contribute nothing; they
+    are counted into ``health`` when given."""
+    flat = api.flatten_complaint_records(api.keep_discovered(responses), health)
     unique = dedup_first(flat, ["odiNumber"], INGEST_ORDER)
     return unique.select("odiNumber", *[c for c in flat.columns if c not in ("request_id", "odiNumber")])
 
 
-def ingest_recalls(responses: DataFrame) -> DataFrame:
+def ingest_recalls(responses: DataFrame, health: Observation | None = None) -> DataFrame:
     """Unique raw recalls: the first fetched copy of each campaign number
     (exact text), so a campaign listed under several models is credited to the
-    first only."""
-    flat = api.flatten_recall_records(api.keep_discovered(responses))
+    first only. Bad responses are counted into ``health`` when given."""
+    flat = api.flatten_recall_records(api.keep_discovered(responses), health)
     unique = dedup_first(flat, ["NHTSACampaignNumber"], INGEST_ORDER)
     return unique.select(
         "NHTSACampaignNumber", *[c for c in flat.columns if c not in ("request_id", "NHTSACampaignNumber")]
     )
+
+
+def report_health(feed: str, health: Observation) -> dict:
+    """Log the counts of discovered record responses an ingest read, failed
+    and could not parse; returns them."""
+    counts = {k: int(v or 0) for k, v in health.get.items()}
+    level = logging.WARNING if counts.get("failed") or counts.get("unreadable") else logging.INFO
+    log.log(level, "%s responses: %s", feed, counts)
+    return counts

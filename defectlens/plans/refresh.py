@@ -155,8 +155,11 @@ def refresh_from_responses(store: TableStore, responses: DataFrame) -> DataFrame
     explode, match recalls to complaints, score risk, export the BI files and
     report rows per table."""
     run = _Run(store)
-    complaints_raw = run.table("complaints_raw", I.ingest_complaints(responses))
-    recalls_raw = run.table("recalls_raw", I.ingest_recalls(responses))
+    complaint_health, recall_health = Observation("complaint_responses"), Observation("recall_responses")
+    complaints_raw = run.table("complaints_raw", I.ingest_complaints(responses, complaint_health))
+    I.report_health("complaint", complaint_health)
+    recalls_raw = run.table("recalls_raw", I.ingest_recalls(responses, recall_health))
+    I.report_health("recall", recall_health)
     clean = run.table("complaints_clean", C.clean_complaints(complaints_raw, order_by=None))
     components = run.table("complaints_by_component", C.complaints_by_component(clean))
     recalls = run.table("recalls_clean", R.clean_recalls(recalls_raw, order_by=None))

@@ -13,7 +13,7 @@ inside the scan stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,11 +88,27 @@ def discovered_record_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def flatten_records(responses: DataFrame, issue_type: str, fields: T.StructType) -> DataFrame:
+def health_metrics() -> list[Column]:
+    """Counts over parsed responses: all, failed (status not 200 or none) and
+    unreadable (a body that is not a JSON object)."""
+    return [
+        F.count(F.lit(1)).alias("responses"),
+        F.sum(F.when(F.coalesce(F.col("status") != 200, F.lit(True)), 1).otherwise(0)).alias("failed"),
+        F.sum(F.when(F.col("body").isNotNull() & ~F.col("_readable"), 1).otherwise(0)).alias("unreadable"),
+    ]
+
+
+def flatten_records(
+    responses: DataFrame, issue_type: str, fields: T.StructType, health: Observation | None = None
+) -> DataFrame:
     """One row per element of ``results`` of every readable record response of
-    the issue type, tagged with its request; ``pos`` is the zero-based index."""
+    the issue type, tagged with its request; ``pos`` is the zero-based index.
+    ``health``, if given, collects ``health_metrics`` while the rows are
+    produced, without a second pass over the bodies."""
     records = responses.where((F.col("kind") == "records") & (F.col("issue_type") == issue_type))
     parsed = with_parsed_body(records, fields)
+    if health is not None:
+        parsed = parsed.observe(health, *health_metrics())
     exploded = parsed.select(
         "request_id",
         "query_make",
@@ -126,13 +142,13 @@ RECALL_RECORD_COLUMNS = tuple(schemas.names(schemas.RECALL_FIELDS))
 _TAGS = ("request_id", "query_make", "query_model", "query_year", "pos")
 
 
-def flatten_complaint_records(responses: DataFrame) -> DataFrame:
-    flat = flatten_records(responses, "c", schemas.COMPLAINT_FIELDS)
+def flatten_complaint_records(responses: DataFrame, health: Observation | None = None) -> DataFrame:
+    flat = flatten_records(responses, "c", schemas.COMPLAINT_FIELDS, health)
     return flat.select(*_TAGS, *COMPLAINT_RECORD_COLUMNS)
 
 
-def flatten_recall_records(responses: DataFrame) -> DataFrame:
-    flat = flatten_records(responses, "r", schemas.RECALL_FIELDS)
+def flatten_recall_records(responses: DataFrame, health: Observation | None = None) -> DataFrame:
+    flat = flatten_records(responses, "r", schemas.RECALL_FIELDS, health)
     return flat.select(*_TAGS, *RECALL_RECORD_COLUMNS)
 
 
