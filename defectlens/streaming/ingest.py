@@ -36,7 +36,7 @@ from defectlens.operators.dedup import dedup_first
 from defectlens.plans.ingest import INGEST_ORDER
 from defectlens.sources import responses as api
 from defectlens.sources import schemas
-from defectlens.sources.store import checkpoint_root
+from defectlens.sources.store import TableStore, checkpoint_root
 from defectlens.streaming.state import BUCKET, VersionedTable
 
 _KEYS = ["query_make", "issue_type", "query_year", "query_model"]
@@ -121,6 +121,10 @@ class ResponseIngest:
         """The unique raw table as of the last committed batch."""
         return self._merged()[0].select(*self._columns())
 
+    def publish(self, store: TableStore, name: str) -> DataFrame:
+        """Materialise the current unique table and publish it as ``name``."""
+        return store.replace(name, self.result())
+
     def compact(self) -> None:
         """Fold the eligible-record log into a new snapshot of the table."""
         unique, _ = self._merged()
