@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import glob
 
+import pytest
+
 from defectlens import jobs
 from defectlens.plans import complaints as C
 from defectlens.plans import ingest, refresh
@@ -99,3 +101,23 @@ def test_store_never_reuses_a_location(spark):
     assert first.count() == 1 and second.count() == 2
     assert spark.table("store_probe").count() == 2
     assert schemas.names(schemas.RECALL_LAG)[0] == "campaign"
+
+
+def _location(spark, table):
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
+
+
+def test_failed_refresh_leaves_published_tables_alone(spark, data_dir, monkeypatch):
+    landing_dir = f"{data_dir}/sf0.01"
+    jobs.full_refresh(spark, landing_dir)
+    before = {t: (_location(spark, t), spark.table(t).count()) for t in refresh.PROCESSED}
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("made-up failure in the middle of a run")
+
+    monkeypatch.setattr(refresh.L, "recall_lag", broken)
+    with pytest.raises(RuntimeError, match="made-up failure"):
+        jobs.full_refresh(spark, landing_dir)
+    after = {t: (_location(spark, t), spark.table(t).count()) for t in refresh.PROCESSED}
+    assert after == before
