@@ -55,10 +55,13 @@ def write_csv(
     out.write.mode("errorifexists").options(**_COMMON).option("emptyValue", '""').csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read header CSV written by ``write_csv`` with a declared schema."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read header CSV written by ``write_csv`` with a declared schema. Without
+    one, column types are inferred, which costs an extra pass over the files
+    and can drift between runs; pipelines should always declare the schema."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", "true")
     return (
-        spark.read.schema(schema)
+        reader
         .options(**_COMMON)
         .option("multiLine", "true")
         .option("nullValue", _NULL_MARKER)
