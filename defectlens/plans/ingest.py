@@ -16,21 +16,26 @@ INGEST_ORDER = ("query_year", "query_model", "pos", "query_make", "request_id")
 log = logging.getLogger("defectlens.ingest")
 
 
-def ingest_complaints(responses: DataFrame, health: Observation | None = None) -> DataFrame:
+def ingest_complaints(
+    responses: DataFrame, health: Observation | None = None, discovered: DataFrame | None = None
+) -> DataFrame:
     """Unique raw complaints: discovered requests only, records flattened, the
     first fetched copy of each ``odiNumber`` kept (records lacking an id count
     as one id). Failed requests and unreadable bodies contribute nothing; they
-    are counted into ``health`` when given."""
-    flat = api.flatten_complaint_records(api.keep_discovered(responses), health)
+    are counted into ``health`` when given. ``discovered`` reuses an already
+    computed discovery list."""
+    flat = api.flatten_complaint_records(api.keep_discovered(responses, discovered), health)
     unique = dedup_first(flat, ["odiNumber"], INGEST_ORDER)
     return unique.select("odiNumber", *[c for c in flat.columns if c not in ("request_id", "odiNumber")])
 
 
-def ingest_recalls(responses: DataFrame, health: Observation | None = None) -> DataFrame:
+def ingest_recalls(
+    responses: DataFrame, health: Observation | None = None, discovered: DataFrame | None = None
+) -> DataFrame:
     """Unique raw recalls: the first fetched copy of each campaign number
     (exact text), so a campaign listed under several models is credited to the
     first only. Bad responses are counted into ``health`` when given."""
-    flat = api.flatten_recall_records(api.keep_discovered(responses), health)
+    flat = api.flatten_recall_records(api.keep_discovered(responses, discovered), health)
     unique = dedup_first(flat, ["NHTSACampaignNumber"], INGEST_ORDER)
     return unique.select(
         "NHTSACampaignNumber", *[c for c in flat.columns if c not in ("request_id", "NHTSACampaignNumber")]

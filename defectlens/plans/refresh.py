@@ -22,6 +22,7 @@ from defectlens.plans import ingest as I
 from defectlens.plans import lag as L
 from defectlens.plans import recalls as R
 from defectlens.plans import risk as K
+from defectlens.sources import responses as api
 from defectlens.sources.files import read_csv, write_csv
 from defectlens.sources.store import TableStore
 
@@ -156,9 +157,10 @@ def refresh_from_responses(store: TableStore, responses: DataFrame) -> DataFrame
     report rows per table."""
     run = _Run(store)
     complaint_health, recall_health = Observation("complaint_responses"), Observation("recall_responses")
-    complaints_raw = run.table("complaints_raw", I.ingest_complaints(responses, complaint_health))
+    discovered = run.table("discovered_models", api.discover_models(responses))
+    complaints_raw = run.table("complaints_raw", I.ingest_complaints(responses, complaint_health, discovered))
     I.report_health("complaint", complaint_health)
-    recalls_raw = run.table("recalls_raw", I.ingest_recalls(responses, recall_health))
+    recalls_raw = run.table("recalls_raw", I.ingest_recalls(responses, recall_health, discovered))
     I.report_health("recall", recall_health)
     clean = run.table("complaints_clean", C.clean_complaints(complaints_raw, order_by=None))
     components = run.table("complaints_by_component", C.complaints_by_component(clean))

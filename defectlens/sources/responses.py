@@ -71,12 +71,15 @@ def discover_models(responses: DataFrame) -> DataFrame:
     )
 
 
-def keep_discovered(responses: DataFrame) -> DataFrame:
+def keep_discovered(responses: DataFrame, discovered: DataFrame | None = None) -> DataFrame:
     """All columns of the record requests whose model name the same make, issue
     type and year's discovery listed. A left-semi join, with the discovery list
     broadcast when it is within its size bound (so bodies are filtered where
-    they are scanned, never shuffled) and shuffled otherwise."""
-    discovered = discover_models(responses).withColumnRenamed("model", "query_model")
+    they are scanned, never shuffled) and shuffled otherwise. ``discovered``
+    is ``discover_models(responses)`` when already computed."""
+    if discovered is None:
+        discovered = discover_models(responses)
+    discovered = discovered.withColumnRenamed("model", "query_model")
     records = responses.where(F.col("kind") == "records")
     return records.join(broadcast_if_small(discovered, DISCOVERY_BROADCAST_ROWS), list(_REQUEST_KEYS), "left_semi")
 
