@@ -23,7 +23,7 @@ from defectlens.plans import lag as L
 from defectlens.plans import recalls as R
 from defectlens.plans import risk as K
 from defectlens.sources import responses as api
-from defectlens.sources.files import read_csv, write_csv
+from defectlens.sources.files import READ_OPTIONS, read_csv, write_csv
 from defectlens.sources.store import TableStore
 
 BI_PREFIX = "bi_"
@@ -76,12 +76,7 @@ class _Run:
             if published != rows:
                 raise RuntimeError(f"table {name}: wrote {rows} rows but reads back {published}")
         for name, path, rows, _, back in self.files:
-            self.store.publish(
-                BI_PREFIX + name,
-                path,
-                fmt="csv",
-                options={"header": "true", "multiLine": "true", "escape": '"'},
-            )
+            self.store.publish(BI_PREFIX + name, path, fmt="csv", options=READ_OPTIONS, schema=back.schema)
             if verify and back.count() != rows:
                 raise RuntimeError(f"BI file {name}: wrote {rows} rows but reads back a different count")
 

@@ -55,17 +55,20 @@ def write_csv(
     out.write.mode("errorifexists").options(**_COMMON).option("emptyValue", '""').csv(path)
 
 
+# Options for reading files written by ``write_csv``, also used when a CSV
+# folder is registered as a catalog table.
+READ_OPTIONS = {
+    **_COMMON,
+    "multiLine": "true",
+    "nullValue": _NULL_MARKER,
+    "emptyValue": "",
+    "mode": "FAILFAST",
+}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read header CSV written by ``write_csv`` with a declared schema. Without
     one, column types are inferred, which costs an extra pass over the files
     and can drift between runs; pipelines should always declare the schema."""
     reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", "true")
-    return (
-        reader
-        .options(**_COMMON)
-        .option("multiLine", "true")
-        .option("nullValue", _NULL_MARKER)
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return reader.options(**READ_OPTIONS).csv(path)

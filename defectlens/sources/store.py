@@ -17,6 +17,7 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 ROOT_SETTING = "spark.defectlens.root"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -72,11 +73,19 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def publish(self, name: str, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
+    def publish(
+        self,
+        name: str,
+        path: str,
+        fmt: str = "parquet",
+        options: Mapping[str, str] | None = None,
+        schema: StructType | None = None,
+    ) -> None:
         """Point catalog table ``name`` at ``path``: an existing external table
         is moved to the new location in one catalog change, a missing one is
-        created. A managed table of that name is refused, since replacing it
-        would delete data this library did not write."""
+        created (with ``schema``'s column types when given, for text formats).
+        A managed table of that name is refused, since replacing it would
+        delete data this library did not write."""
         table = self.qualified(name)
         if self.database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)}")
@@ -89,7 +98,10 @@ class TableStore:
         opts = ""
         if options:
             opts = " OPTIONS (" + ", ".join(f"{_sql_text(k)} {_sql_text(v)}" for k, v in options.items()) + ")"
-        self.spark.sql(f"CREATE TABLE {_quote(table)} USING {fmt}{opts} LOCATION {_sql_text(path)}")
+        columns = ""
+        if schema is not None:
+            columns = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
+        self.spark.sql(f"CREATE TABLE {_quote(table)}{columns} USING {fmt}{opts} LOCATION {_sql_text(path)}")
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` and publish it as ``name``; returns the published table,
