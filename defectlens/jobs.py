@@ -54,22 +54,27 @@ def complaints_by_component(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def complaint_dedup_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Complaint rows before and after keeping one row per odiNumber."""
     return C.complaint_dedup_audit(landing.complaint_records(spark, landing_dir))
 
 
 def complaint_date_parse_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Unique complaints and how many incident and filing dates parse."""
     return C.complaint_date_parse_audit(_clean(spark, landing_dir))
 
 
 def complaints_per_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Unique complaints per raw requested model name, most frequent first."""
     return C.complaints_per_model(landing.complaint_records(spark, landing_dir))
 
 
 def complaints_per_year(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Unique complaints per requested model year, in year order."""
     return C.complaints_per_year(landing.complaint_records(spark, landing_dir))
 
 
 def preview_complaints(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The first five raw complaint rows in fetch order, key columns only."""
     return C.preview_complaints(landing.complaint_records(spark, landing_dir))
 
 
@@ -82,14 +87,17 @@ def clean_recalls(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def recall_dedup_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Recall rows before and after keeping one row per campaign number."""
     return R.recall_dedup_audit(landing.recall_records(spark, landing_dir))
 
 
 def recall_date_parse_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Unique recalls and how many recall dates parse (day first)."""
     return R.recall_date_parse_audit(_recalls(spark, landing_dir))
 
 
 def recalls_per_system(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Unique recalls per main component system, most frequent first."""
     return R.recalls_per_system(_recalls(spark, landing_dir))
 
 
@@ -102,10 +110,12 @@ def recall_lag(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def prior_matches(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every complaint component row that counts toward a recall's lag."""
     return L.recall_prior_matches(_recalls(spark, landing_dir), _components(spark, landing_dir))
 
 
 def unmatched_recalls(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Dated recalls that no earlier complaint on the same model and system explains."""
     return L.unmatched_recalls(_recalls(spark, landing_dir), _components(spark, landing_dir))
 
 
@@ -117,18 +127,22 @@ def recall_lag_by_model(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def recall_lag_by_model_sql(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Recall lag per model with the mean rounded half away from zero."""
     return L.recall_lag_by_model_sql(_lag(spark, landing_dir))
 
 
 def lag_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Matched count, mean, truncated exact median, shortest and longest lag."""
     return L.overall_lag_stats(_lag(spark, landing_dir))
 
 
 def longest_lags(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The five recalls with the longest lag, ranked."""
     return L.longest_lags(_lag(spark, landing_dir))
 
 
 def match_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Share of unique recalls with an earlier matching complaint."""
     return L.match_coverage(_recalls(spark, landing_dir), _lag(spark, landing_dir))
 
 
@@ -143,22 +157,27 @@ def risk_by_component(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def risk_summary_sql(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Risk per model and component, NULL and unknown groups kept, half-up mean."""
     return K.risk_summary_sql(_components(spark, landing_dir))
 
 
 def top_risks(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The twenty riskiest groups of the SQL-dialect summary, ranked."""
     return K.top_risks(_components(spark, landing_dir))
 
 
 def top_risks_known(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The twenty riskiest groups after removing UNKNOWN and NULL component rows."""
     return K.top_risks_known(_components(spark, landing_dir))
 
 
 def component_risk(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Total frequency and risk per component across models."""
     return K.component_risk(K.risk_by_component(_components(spark, landing_dir)))
 
 
 def top_components(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The fifteen components with the highest total risk, ranked."""
     return K.top_components(K.risk_by_component(_components(spark, landing_dir)))
 
 
@@ -172,14 +191,17 @@ def risk_weight_calibration(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def complaint_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Distinct complaints per model, component and filing month."""
     return S.complaint_trend(_components(spark, landing_dir))
 
 
 def unrecalled_risks(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Risk groups that no recall on the same model and system covers."""
     return S.unrecalled_risks(K.risk_by_component(_components(spark, landing_dir)), _recalls(spark, landing_dir))
 
 
 def recall_lag_by_component(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Recall lag per upper-cased main system."""
     return S.recall_lag_by_component(_lag(spark, landing_dir))
 
 
@@ -187,26 +209,32 @@ def recall_lag_by_component(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def discover_models(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Distinct model names each discovery response lists."""
     return api.discover_models(landing.api_responses(spark, landing_dir))
 
 
 def discovered_record_responses(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Record requests whose model name was discovered for their make, type and year."""
     return api.discovered_record_responses(landing.api_responses(spark, landing_dir))
 
 
 def flatten_complaint_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One row per complaint record of every readable complaint response."""
     return api.flatten_complaint_records(landing.api_responses(spark, landing_dir))
 
 
 def flatten_recall_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One row per recall record of every readable recall response."""
     return api.flatten_recall_records(landing.api_responses(spark, landing_dir))
 
 
 def fetch_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per record request: status, records returned and whether the body was unreadable."""
     return api.fetch_audit(landing.api_responses(spark, landing_dir))
 
 
 def model_name_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per discovery response: status, sorted distinct model names, or the start of the error body."""
     return api.model_name_audit(landing.api_responses(spark, landing_dir))
 
 
@@ -234,36 +262,43 @@ def ingest_recalls(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def table_shapes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Row and column counts and column names of the raw, clean and component tables."""
     return X.table_shapes(landing.complaint_records(spark, landing_dir), landing.recall_records(spark, landing_dir))
 
 
 def publish_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Replace the four processed catalog tables; rows written per table, read back and checked."""
     return X.publish_tables(
         TableStore(spark), landing.complaint_records(spark, landing_dir), landing.recall_records(spark, landing_dir)
     )
 
 
 def export_marts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write the three BI files (header CSV with a byte-order mark); rows per file."""
     return X.export_marts(
         TableStore(spark), landing.complaint_records(spark, landing_dir), landing.recall_records(spark, landing_dir)
     )
 
 
 def complaints_csv_roundtrip(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write the clean complaint table as CSV and read it back with its schema."""
     return X.csv_roundtrip(TableStore(spark), "complaints_clean", _clean(spark, landing_dir))
 
 
 def full_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The whole batch job from landed records; rows and columns per produced table."""
     return X.full_refresh(
         TableStore(spark), landing.complaint_records(spark, landing_dir), landing.recall_records(spark, landing_dir)
     )
 
 
 def refresh_from_responses(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The whole job from landed API responses; rows per produced table."""
     return X.refresh_from_responses(TableStore(spark), landing.api_responses(spark, landing_dir))
 
 
 def merge_complaint_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Upsert freshly ingested complaints into the published clean complaint table."""
     return X.merge_complaint_refresh(
         TableStore(spark), landing.complaint_records(spark, landing_dir), landing.api_responses(spark, landing_dir)
     )
