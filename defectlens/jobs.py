@@ -200,6 +200,11 @@ def unrecalled_risks(spark: SparkSession, landing_dir: str) -> DataFrame:
     return S.unrecalled_risks(K.risk_by_component(_components(spark, landing_dir)), _recalls(spark, landing_dir))
 
 
+def early_warning(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Model and component pairs whose recent complaints surge with no recall yet."""
+    return S.early_warning(_components(spark, landing_dir), _recalls(spark, landing_dir))
+
+
 def recall_lag_by_component(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Recall lag per upper-cased main system."""
     return S.recall_lag_by_component(_lag(spark, landing_dir))

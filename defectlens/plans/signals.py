@@ -66,6 +66,73 @@ def recall_lag_by_component(lag: DataFrame) -> DataFrame:
     )
 
 
+def early_warning(
+    components: DataFrame,
+    recalls_clean: DataFrame,
+    recent_months: int = 3,
+    baseline_months: int = 12,
+    min_recent: int = 3,
+    surge: float = 2.0,
+) -> DataFrame:
+    """Model and component pairs whose complaints surge with no recall yet.
+
+    As of the latest filing month in the data, ``recent`` counts distinct
+    complaints filed in the last ``recent_months`` months and ``baseline`` is
+    the monthly average over the ``baseline_months`` before them. A pair is
+    listed when it has at least ``min_recent`` recent complaints, its recent
+    monthly rate is at least ``surge`` times the baseline (or the baseline is
+    empty), and no recall on the same model and upper-cased main system is
+    dated on or before the as-of month's end or undated. Components are
+    compared upper-cased and stripped, as in the recall match.
+
+    Each pair's counts are one conditional aggregation over its filing months
+    (partial aggregation before the shuffle); the as-of month is a single
+    scalar; the recall keys are broadcast after a size check.
+    """
+    rows = components.where(F.col("model_clean").isNotNull() & F.col("complaint_date").isNotNull()).select(
+        F.col("model_clean").alias("model"),
+        normalize_key("component").alias("component"),
+        F.trunc("complaint_date", "month").alias("month"),
+        "odiNumber",
+    ).where(F.col("component").isNotNull())
+    as_of = rows.agg(F.max("month")).first()[0]
+    if as_of is None:
+        return rows.sparkSession.createDataFrame([], EARLY_WARNING_SCHEMA)
+    recent_start = F.add_months(F.lit(as_of), -(recent_months - 1))
+    baseline_start = F.add_months(F.lit(as_of), -(recent_months + baseline_months - 1))
+    window = rows.where(F.col("month") >= baseline_start).dropDuplicates(["model", "component", "month", "odiNumber"])
+    counts = window.groupBy("model", "component").agg(
+        F.sum(F.when(F.col("month") >= recent_start, 1).otherwise(0)).cast("long").alias("recent_complaints"),
+        F.sum(F.when(F.col("month") < recent_start, 1).otherwise(0)).cast("long").alias("_baseline_total"),
+    )
+    recalled = (
+        recalls_clean.where(F.col("recall_date").isNull() | (F.col("recall_date") <= F.last_day(F.lit(as_of))))
+        .select(F.col("model_clean").alias("model"), normalize_key("component_main").alias("component"))
+        .where(F.col("model").isNotNull() & F.col("component").isNotNull())
+        .distinct()
+    )
+    open_pairs = counts.join(broadcast_if_small(recalled, RECALL_KEY_BROADCAST_ROWS), ["model", "component"], "left_anti")
+    baseline = F.col("_baseline_total") / F.lit(float(baseline_months))
+    ratio = F.when(baseline > 0, (F.col("recent_complaints") / F.lit(float(recent_months))) / baseline)
+    flagged = open_pairs.where(
+        (F.col("recent_complaints") >= min_recent) & (ratio.isNull() | (ratio >= F.lit(surge)))
+    )
+    return flagged.select(
+        F.lit(as_of).alias("as_of_month"),
+        "model",
+        "component",
+        "recent_complaints",
+        F.round(baseline, 3).alias("baseline_monthly"),
+        F.round(ratio, 3).alias("surge_ratio"),
+    ).orderBy(F.desc_nulls_first("surge_ratio"), F.desc("recent_complaints"), "model", "component")
+
+
+EARLY_WARNING_SCHEMA = (
+    "as_of_month date, model string, component string, recent_complaints bigint, "
+    "baseline_monthly double, surge_ratio double"
+)
+
+
 # DuckDB statements over the landed tables, used to check the plans.
 COMPLAINT_TREND_SQL = f"""
 SELECT model_clean, component, CAST(date_trunc('month', complaint_date) AS DATE) AS month,
@@ -93,7 +160,41 @@ FROM ({RECALL_LAG_SQL}) AS lag
 GROUP BY component
 """
 
+EARLY_WARNING_SQL = f"""
+WITH rows AS (
+  SELECT model_clean AS model,
+    nullif(regexp_replace(upper(component), '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g'), '') AS component,
+    CAST(date_trunc('month', complaint_date) AS DATE) AS month, odiNumber
+  FROM ({COMPLAINTS_BY_COMPONENT_SQL}) AS comp
+  WHERE model_clean IS NOT NULL AND complaint_date IS NOT NULL
+), keyed AS (SELECT * FROM rows WHERE component IS NOT NULL),
+latest AS (SELECT max(month) AS as_of FROM keyed),
+win AS (
+  SELECT DISTINCT model, component, month, odiNumber FROM keyed, latest
+  WHERE month >= CAST(as_of - INTERVAL 14 MONTH AS DATE)
+), counts AS (
+  SELECT model, component,
+    CAST(sum(CASE WHEN month >= CAST(as_of - INTERVAL 2 MONTH AS DATE) THEN 1 ELSE 0 END) AS BIGINT) AS recent_complaints,
+    sum(CASE WHEN month < CAST(as_of - INTERVAL 2 MONTH AS DATE) THEN 1 ELSE 0 END) / 12.0 AS baseline
+  FROM win, latest GROUP BY model, component
+), recalled AS (
+  SELECT DISTINCT model_clean AS model,
+    nullif(regexp_replace(upper(component_main), '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g'), '') AS component
+  FROM ({CLEAN_RECALLS_SQL}) AS rec, latest
+  WHERE recall_date IS NULL OR recall_date <= last_day(as_of)
+)
+SELECT as_of AS as_of_month, c.model, c.component, c.recent_complaints,
+  round(c.baseline, 3) AS baseline_monthly,
+  round(CASE WHEN c.baseline > 0 THEN (c.recent_complaints / 3.0) / c.baseline END, 3) AS surge_ratio
+FROM counts c, latest
+WHERE NOT EXISTS (SELECT 1 FROM recalled r WHERE r.model = c.model AND r.component = c.component)
+  AND c.recent_complaints >= 3
+  AND (c.baseline = 0 OR (c.recent_complaints / 3.0) / c.baseline >= 2.0)
+"""
+
 __all__ = [
+    "EARLY_WARNING_SQL",
+    "early_warning",
     "COMPLAINT_TREND_SQL",
     "RECALL_LAG_BY_COMPONENT_SQL",
     "UNRECALLED_RISKS_SQL",

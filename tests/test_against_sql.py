@@ -31,10 +31,11 @@ CASES = {
     "complaint_trend": (jobs.complaint_trend, signals.COMPLAINT_TREND_SQL),
     "unrecalled_risks": (jobs.unrecalled_risks, signals.UNRECALLED_RISKS_SQL),
     "recall_lag_by_component": (jobs.recall_lag_by_component, signals.RECALL_LAG_BY_COMPONENT_SQL),
+    "early_warning": (jobs.early_warning, signals.EARLY_WARNING_SQL),
 }
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, data_dir, scale, name):
     landing = f"{data_dir}/{scale}"
