@@ -203,3 +203,11 @@ def test_no_match_gives_typed_empty_frame(spark):
         C.complaints_by_component(C.clean_complaints(spark.createDataFrame([], schemas.COMPLAINT_RECORDS))),
     )
     assert lag.count() == 0 and lag.columns == schemas.names(schemas.RECALL_LAG)
+
+
+def test_lags_are_at_least_one_day_at_scale(spark, data_dir):
+    from defectlens import jobs
+
+    lag = jobs.recall_lag(spark, f"{data_dir}/sf0.1")
+    assert lag.where("lag_days < 1 OR first_complaint_date >= recall_date").count() == 0
+    assert lag.where("n_prior_complaints < 1").count() == 0
