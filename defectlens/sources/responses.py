@@ -163,7 +163,9 @@ def fetch_audit(responses: DataFrame) -> DataFrame:
     """Per record request: status, number of records returned (NULL when the
     body is missing or unreadable) and whether a present body is unreadable."""
     parsed = with_parsed_body(responses.where(F.col("kind") == "records"), _ANY_ELEMENT)
-    n_records = F.when(F.col("_readable"), F.coalesce(F.size("_results").cast("long"), F.lit(0).cast("long")))
+    # size(NULL) is -1 in sessions without ANSI mode, so test for NULL first.
+    listed = F.when(F.col("_results").isNull(), F.lit(0)).otherwise(F.size("_results")).cast("long")
+    n_records = F.when(F.col("_readable"), listed)
     return parsed.select(
         "request_id",
         "query_make",
@@ -193,7 +195,7 @@ def model_name_audit(responses: DataFrame) -> DataFrame:
         "issue_type",
         "query_year",
         "status",
-        F.size(models).cast("long").alias("n_models"),
+        F.when(models.isNotNull(), F.size(models)).cast("long").alias("n_models"),
         models.alias("models"),
         F.when(failed, F.substring("body", 1, ERROR_TEXT_CHARS)).alias("error_text"),
-    ).withColumn("n_models", F.when(F.col("models").isNotNull(), F.col("n_models")))
+    )
