@@ -142,7 +142,9 @@ def full_refresh(store: TableStore, complaint_records: DataFrame, recall_records
     run = _Run(store)
     built = _build_processed(run, complaint_records, recall_records)
     _export(run, built["complaints_by_component"], built["recall_lag"])
-    run.publish()
+    # Row counts come from the writes themselves; the read-back check is
+    # publish_tables' job.
+    run.publish(verify=False)
     return run.report((*PROCESSED, *MARTS), with_columns=True)
 
 
@@ -162,7 +164,7 @@ def refresh_from_responses(store: TableStore, responses: DataFrame) -> DataFrame
     recalls = run.table("recalls_clean", R.clean_recalls(recalls_raw, order_by=None))
     lag = run.table("recall_lag", L.recall_lag(recalls, components))
     _export(run, components, lag)
-    run.publish()
+    run.publish(verify=False)
     names = ("complaints_raw", "recalls_raw", *PROCESSED, "risk_by_component", "recall_lag_by_model")
     return run.report(names, with_columns=False)
 
