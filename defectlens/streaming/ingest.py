@@ -40,6 +40,8 @@ from defectlens.sources.store import TableStore, checkpoint_root
 from defectlens.streaming.state import BUCKET, VersionedTable
 
 _KEYS = ["query_make", "issue_type", "query_year", "query_model"]
+# Logs written one folder per micro-batch.
+_BY_BATCH = ("records", "eligible")
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,12 @@ class ResponseIngest:
         self.feed = feed
         self.state_dir = state_dir.rstrip("/")
         self.snapshots = VersionedTable(spark, f"{self.state_dir}/snapshots")
+        # Create the logs up front (appending no rows), so that reads never
+        # meet a missing folder.
+        for log, schema in self._log_schemas().items():
+            writer = spark.createDataFrame([], schema).write.mode("append")
+            writer = writer.partitionBy("batch") if log in _BY_BATCH else writer
+            writer.parquet(self._path(log))
 
     def _path(self, log: str) -> str:
         return f"{self.state_dir}/{log}"
@@ -72,13 +80,19 @@ class ResponseIngest:
             "request_id", "query_make", "query_model", "query_year", "pos", *self.feed.columns
         ).withColumn("issue_type", F.lit(self.feed.issue_type))
 
-    def _log_schema(self) -> T.StructType:
+    def _log_schemas(self) -> dict[str, T.StructType]:
         empty = self.spark.createDataFrame([], schemas.API_RESPONSES)
-        return self._flatten(empty).withColumn("batch", F.lit(0).cast("long")).schema
-
-    def _read_log(self, log: str, schema: T.StructType) -> DataFrame:
-        # Declared schemas: a log that has only seen empty batches holds no files.
-        return self.spark.read.schema(schema).parquet(self._path(log))
+        batch = F.lit(0).cast("long").alias("batch")
+        records = self._flatten(empty).select("*", batch)
+        discovered = api.discover_models(empty).withColumnRenamed("model", "query_model").select("*", batch)
+        return {
+            "discovered": discovered.schema,
+            "records": records.schema,
+            "eligible": records.drop("issue_type").schema,
+        }
+
+    def _read_log(self, log: str) -> DataFrame:
+        return self.spark.read.schema(self._log_schemas()[log]).parquet(self._path(log))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -90,8 +104,8 @@ class ResponseIngest:
             records = self._flatten(batch).withColumn("batch", tag)
             records.write.mode("append").partitionBy("batch").parquet(self._path("records"))
 
-            all_discovered = self._read_log("discovered", discovered.schema).select(*_KEYS)
-            logged = self._read_log("records", records.schema)
+            all_discovered = self._read_log("discovered").select(*_KEYS)
+            logged = self._read_log("records")
             eligible = logged.where(F.col("batch") == batch_id).join(all_discovered, _KEYS, "left_semi")
             new_keys = discovered.select(*_KEYS)
             if not new_keys.isEmpty():
@@ -106,14 +120,13 @@ class ResponseIngest:
         return [self.feed.key, "query_make", "query_model", "query_year", "pos", *rest]
 
     def _merged(self) -> tuple[DataFrame, int | None]:
-        schema = self._log_schema()
-        eligible = self._read_log("eligible", T.StructType([f for f in schema.fields if f.name != "issue_type"]))
+        eligible = self._read_log("eligible")
         covered = self.snapshots.latest_batch()
         rows = eligible.select("request_id", *self._columns(), "batch")
-        if covered is not None:
+        snapshot = self.snapshots.current() if covered is not None else None
+        if snapshot is not None:
             rows = rows.where(F.col("batch") > covered)
-            snapshot = self.snapshots.current().select("request_id", *self._columns(), F.lit(covered).alias("batch"))
-            rows = snapshot.unionByName(rows)
+            rows = snapshot.select("request_id", *self._columns(), F.lit(covered).alias("batch")).unionByName(rows)
         unique = dedup_first(rows, [self.feed.key], INGEST_ORDER)
         return unique, covered
 

@@ -18,8 +18,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Partition folder names must not start with "_" or ".", which Spark treats
@@ -28,12 +27,18 @@ BUCKET = "state_bucket"
 VERSION = "state_version"
 
 
+COMMITS = f"{BUCKET} int, batch long, {VERSION} string, rows long"
+
+
 class VersionedTable:
     """Latest-version-per-bucket view over an append-only folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # Create the commit log up front (appending no rows), so that reads
+        # never meet a missing folder.
+        spark.createDataFrame([], COMMITS).write.mode("append").parquet(self.commits_path)
 
     @property
     def data_path(self) -> str:
@@ -43,50 +48,41 @@ class VersionedTable:
     def commits_path(self) -> str:
         return f"{self.path}/commits"
 
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path)
-            return True
-        except AnalysisException:
-            return False
+    def _commits(self) -> DataFrame:
+        return self.spark.read.schema(COMMITS).parquet(self.commits_path)
 
-    def _latest(self, before_batch: int | None = None) -> DataFrame | None:
-        if not self._exists(self.commits_path):
-            return None
-        commits = self.spark.read.parquet(self.commits_path)
+    def _latest(self, before_batch: int | None = None) -> DataFrame:
+        commits = self._commits()
         if before_batch is not None:
             commits = commits.where(F.col("batch") < before_batch)
         w = Window.partitionBy(BUCKET).orderBy(F.desc("batch"), F.desc(VERSION))
-        return commits.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(BUCKET, VERSION)
+        return commits.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
     def latest_batch(self) -> int | None:
         """The highest batch id with a committed version, or None."""
-        if not self._exists(self.commits_path):
-            return None
-        return self.spark.read.parquet(self.commits_path).agg(F.max("batch")).first()[0]
+        return self._commits().agg(F.max("batch")).first()[0]
 
     def current(self, buckets: list[int] | None = None, before_batch: int | None = None) -> DataFrame | None:
         """Rows of the latest committed version of each bucket (of ``buckets``
         only, if given; committed by a batch before ``before_batch``, if
-        given); None while nothing is committed."""
+        given); None while no committed version holds rows."""
         latest = self._latest(before_batch)
-        if latest is None or latest.isEmpty():
-            return None
         if buckets is not None:
             latest = latest.where(F.col(BUCKET).isin(buckets))
-        if not self._exists(self.data_path):
-            return None  # only empty versions were committed
+        latest = latest.where(F.col("rows") > 0).select(BUCKET, VERSION)
+        if latest.isEmpty():
+            return None
         data = self.spark.read.parquet(self.data_path)
         return data.join(F.broadcast(latest), [VERSION, BUCKET], "left_semi")
 
     def replace_buckets(self, batch_id: int, buckets: list[int], rows: DataFrame) -> None:
         """Commit ``rows`` (carrying their bucket column) as the new content of
-        ``buckets``: a new version folder first, then the commit rows."""
+        ``buckets``: a new version folder first, then the commit rows, which
+        record how many rows the version holds."""
         version = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        rows.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION, BUCKET).parquet(
-            self.data_path
-        )
-        commits = self.spark.createDataFrame(
-            [(b, int(batch_id), version) for b in buckets], f"{BUCKET} int, batch long, {VERSION} string"
-        )
+        written = Observation(f"rows_{version}")
+        versioned = rows.withColumn(VERSION, F.lit(version)).observe(written, F.count(F.lit(1)).alias("n"))
+        versioned.write.mode("append").partitionBy(VERSION, BUCKET).parquet(self.data_path)
+        n = int(written.get["n"])
+        commits = self.spark.createDataFrame([(b, int(batch_id), version, n) for b in buckets], COMMITS)
         commits.coalesce(1).write.mode("append").parquet(self.commits_path)
