@@ -153,8 +153,18 @@ class StreamingRisk:
             return self.spark.createDataFrame([], schemas.RISK_BY_COMPONENT)
         return risk_from_totals(totals)
 
-    def start(self, source_dir: str, checkpoint: str | None = None, files_per_batch: int = 1) -> StreamingQuery:
-        """Start the stream over complaint record files landing in ``source_dir``."""
+    def start(
+        self,
+        source_dir: str,
+        checkpoint: str | None = None,
+        files_per_batch: int = 1,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Start the stream over complaint record files landing in ``source_dir``.
+
+        ``state_partitions`` sets how many partitions hold the per-complaint
+        state; it is fixed in the checkpoint at the first start (later values
+        are ignored) and defaults to the session's shuffle partitions."""
         checkpoint = checkpoint or f"{checkpoint_root(self.spark)}/stream_risk"
         records = (
             self.spark.readStream.schema(schemas.COMPLAINT_RECORDS)
@@ -165,7 +175,15 @@ class StreamingRisk:
             keep_first_deltas, _DELTAS, _STATE, "append", GroupStateTimeout.NoTimeout
         )
         writer = deltas.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        return writer.outputMode("append").trigger(availableNow=True).start()
+        writer = writer.outputMode("append").trigger(availableNow=True)
+        if state_partitions is None:
+            return writer.start()
+        previous = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def risk_stream(
@@ -175,9 +193,10 @@ def risk_stream(
     checkpoint: str | None = None,
     files_per_batch: int = 1,
     publish_as: str | None = "risk_by_component_live",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Process every complaint file available in ``source_dir`` (resuming from
     the checkpoint) and return the current risk table."""
     risk = StreamingRisk(spark, state_dir, publish_as=publish_as)
-    risk.start(source_dir, checkpoint, files_per_batch).awaitTermination()
+    risk.start(source_dir, checkpoint, files_per_batch, state_partitions).awaitTermination()
     return risk.result()
