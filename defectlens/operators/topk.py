@@ -19,3 +19,10 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, rank: str = "rank")
     top = df.orderBy(*order_by).limit(k)
     numbered = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order_by))
     return top.select(numbered.cast("long").alias(rank), *df.columns)
+
+
+def preview(df: DataFrame, columns: Sequence[str], order_by: Sequence[Column], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order_by``, projected to the ``columns`` the
+    frame has (absent ones are skipped)."""
+    present = [c for c in columns if c in df.columns]
+    return df.orderBy(*order_by).limit(n).select(*present)

@@ -12,6 +12,7 @@ from defectlens.functions import MONTH_FIRST, canonical_label, parse_date, to_co
 from defectlens.operators.aggregate import value_counts
 from defectlens.operators.dedup import dedup_audit, dedup_first
 from defectlens.operators.reshape import explode_labels
+from defectlens.operators.topk import preview
 from defectlens.sources import schemas
 
 # Fetch order of the landed records: year, raw model name by code point,
@@ -97,8 +98,7 @@ PREVIEW_COLUMNS = (
 
 def preview_complaints(records: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` raw rows in fetch order, key columns only."""
-    order = [F.col(c).asc_nulls_first() for c in FETCH_ORDER]
-    return records.orderBy(*order).limit(n).select(*PREVIEW_COLUMNS)
+    return preview(records, PREVIEW_COLUMNS, [F.col(c).asc_nulls_first() for c in FETCH_ORDER], n)
 
 
 # DuckDB statement of the clean complaint table over the landed

@@ -105,6 +105,11 @@ def recall_lag_by_model(lag: DataFrame, ordered: bool = True) -> DataFrame:
     return summary.orderBy(*lag_by_model_order()) if ordered else summary
 
 
+def mean_lag_by_model(lag: DataFrame) -> DataFrame:
+    """Mean lag per model (halves to even, 1 decimal), highest first."""
+    return recall_lag_by_model(lag).select("model", "avg_lag_days")
+
+
 def recall_lag_by_model_sql(lag: DataFrame) -> DataFrame:
     """Per model, with the exact mean rounded half away from zero."""
     return lag_summary(lag, "model", SQL)

@@ -13,6 +13,8 @@ inside the scan stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,10 +57,14 @@ def with_parsed_body(responses: DataFrame, element: T.DataType) -> DataFrame:
     )
 
 
-def discover_models(responses: DataFrame) -> DataFrame:
+def discover_models(responses: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
     """Distinct model names each discovery response lists, per make, issue
-    type and year. Names are compared exactly; unreadable bodies list none."""
-    models = with_parsed_body(responses.where(F.col("kind") == "models"), MODEL_FIELDS)
+    type and year (only ``years``, when given). Names are compared exactly;
+    unreadable bodies list none."""
+    found = responses.where(F.col("kind") == "models")
+    if years is not None:
+        found = found.where(F.col("query_year").isin(list(years)))
+    models = with_parsed_body(found, MODEL_FIELDS)
     return (
         models.select(
             "query_make",

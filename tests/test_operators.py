@@ -120,3 +120,10 @@ def test_upsert_prefers_fresh_rows(spark):
 def test_read_table_after_publish(spark):
     TableStore(spark).replace("operators_probe", spark.createDataFrame([(1,)], "x int"))
     assert read_table(spark, "operators_probe").count() == 1
+
+
+def test_preview_skips_absent_columns(spark):
+    from defectlens.operators.topk import preview
+
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k long, v string")
+    assert [tuple(r) for r in preview(df, ["v", "missing", "k"], [F.asc("k")], n=2).collect()] == [("a", 1), ("b", 2)]
