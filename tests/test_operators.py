@@ -14,7 +14,7 @@ from defectlens.operators.dedup import dedup_audit, dedup_first
 from defectlens.operators.lag import first_prior_signal, prior_matches
 from defectlens.operators.merge import upsert
 from defectlens.operators.reshape import drop_undated, exclude_label, explode_labels, select_existing, union_batches
-from defectlens.operators.topk import top_k
+from defectlens.operators.topk import preview, top_k
 from defectlens.sources.store import TableStore, read_table
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -123,7 +123,5 @@ def test_read_table_after_publish(spark):
 
 
 def test_preview_skips_absent_columns(spark):
-    from defectlens.operators.topk import preview
-
     df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k long, v string")
     assert [tuple(r) for r in preview(df, ["v", "missing", "k"], [F.asc("k")], n=2).collect()] == [("a", 1), ("b", 2)]
