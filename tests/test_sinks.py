@@ -7,6 +7,8 @@ import datetime as dt
 import glob
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from defectlens import jobs
 from defectlens.plans import complaints as C
@@ -121,3 +123,15 @@ def test_failed_refresh_leaves_published_tables_alone(spark, data_dir, monkeypat
         jobs.full_refresh(spark, landing_dir)
     after = {t: (_location(spark, t), spark.table(t).count()) for t in refresh.PROCESSED}
     assert after == before
+
+
+AWKWARD = st.text(alphabet=st.sampled_from(list('ab ,;"\'\\\n\r\t﻿é☃#=+-')), max_size=12)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(texts=st.lists(st.one_of(st.none(), AWKWARD), min_size=1, max_size=8))
+def test_csv_round_trip_on_random_text(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, s string")
+    path = f"{output_root(spark)}/test_csv_random/{TableStore(spark).run_id}"
+    write_csv(df, path, bom=True)
+    assert rows_of(read_csv(spark, path, df.schema)) == rows_of(df)
