@@ -135,3 +135,18 @@ def test_csv_round_trip_on_random_text(spark, texts):
     path = f"{output_root(spark)}/test_csv_random/{TableStore(spark).run_id}"
     write_csv(df, path, bom=True)
     assert rows_of(read_csv(spark, path, df.schema)) == rows_of(df)
+
+
+def test_sql_metrics_over_published_tables(spark, data_dir):
+    from defectlens.plans import lag as L
+    from defectlens.plans import risk as K
+    from defectlens.plans.sql_metrics import run_metric
+
+    landing_dir = f"{data_dir}/odd"
+    jobs.publish_tables(spark, landing_dir)
+    components = spark.table("complaints_by_component")
+    assert rows_of(run_metric(spark, "top_risks")) == rows_of(K.top_risks(components))
+    assert rows_of(run_metric(spark, "top_risks_known")) == rows_of(K.top_risks_known(components))
+    lag = spark.table("recall_lag")
+    assert rows_of(run_metric(spark, "recall_lag_by_model_sql")) == rows_of(L.recall_lag_by_model_sql(lag))
+    assert run_metric(spark, "top_risks").columns == K.top_risks(components).columns
