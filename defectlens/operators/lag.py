@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from defectlens.operators.sizing import broadcast_if_small
 
-# Largest target side shipped to every task for the pair join.
-TARGET_BROADCAST_ROWS = 2_000_000
+# Largest target side shipped to every task for the pair join. Target rows are
+# narrow (an id, two short keys and a date, about 60 bytes), so this bounds the
+# broadcast near 60 MB.
+TARGET_BROADCAST_ROWS = 1_000_000
 
 
 def _non_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:

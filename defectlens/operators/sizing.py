@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows,
     else ``df`` unchanged so that the planner shuffles both sides (AQE can still
-    switch strategy at run time). The check reads at most ``max_rows + 1`` rows."""
+    switch strategy at run time). The check reads at most ``max_rows + 1`` rows.
+    Rows stand in for bytes, so callers pick ``max_rows`` for narrow rows."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
