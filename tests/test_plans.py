@@ -53,3 +53,19 @@ def test_pair_listing_broadcasts_the_checked_recall_side(inputs):
     plan = plan_of(L.recall_prior_matches(recalls, components))
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_pair_listing_falls_back_to_a_shuffle_join(spark, inputs, monkeypatch):
+    from defectlens.operators import lag as lag_operators
+
+    components, recalls = inputs
+    broadcast = sorted(tuple(r) for r in L.recall_prior_matches(recalls, components).collect())
+    monkeypatch.setattr(lag_operators, "TARGET_BROADCAST_ROWS", 0)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = L.recall_prior_matches(recalls, components)
+        assert "SortMergeJoin" in plan_of(shuffled)
+        assert sorted(tuple(r) for r in shuffled.collect()) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
