@@ -205,6 +205,11 @@ def early_warning(spark: SparkSession, landing_dir: str) -> DataFrame:
     return S.early_warning(_components(spark, landing_dir), _recalls(spark, landing_dir))
 
 
+def component_lifecycle(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per model and system: first complaint, first recall, complaints before and after it."""
+    return S.component_lifecycle(_components(spark, landing_dir), _recalls(spark, landing_dir))
+
+
 def recall_lag_by_component(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Recall lag per upper-cased main system."""
     return S.recall_lag_by_component(_lag(spark, landing_dir))

@@ -127,6 +127,43 @@ def early_warning(
     ).orderBy(F.desc_nulls_first("surge_ratio"), F.desc("recent_complaints"), "model", "component")
 
 
+def component_lifecycle(components: DataFrame, recalls_clean: DataFrame) -> DataFrame:
+    """Per canonical model and upper-cased main system with complaints: the
+    first complaint filing date, the first recall date (NULL if never
+    recalled), and how many distinct complaints were filed before it and on or
+    after it (all count as before when the pair was never recalled). Components are compared upper-cased and stripped, as in
+    the recall match; undated complaints and undated recalls are left out.
+
+    The first recall per key is a small aggregate (models x systems) joined
+    back after a size check, so the complaint rows are never shuffled for the
+    join; the counts are one partial aggregation per key and complaint.
+    """
+    rows = components.where(F.col("model_clean").isNotNull() & F.col("complaint_date").isNotNull()).select(
+        F.col("model_clean").alias("model"),
+        normalize_key("component").alias("component"),
+        "complaint_date",
+        "odiNumber",
+    ).where(F.col("component").isNotNull())
+    first_recall = (
+        recalls_clean.where(F.col("recall_date").isNotNull())
+        .select(F.col("model_clean").alias("model"), normalize_key("component_main").alias("component"), "recall_date")
+        .where(F.col("model").isNotNull() & F.col("component").isNotNull())
+        .groupBy("model", "component")
+        .agg(F.min("recall_date").alias("first_recall_date"))
+    )
+    keyed = rows.join(broadcast_if_small(first_recall, RECALL_KEY_BROADCAST_ROWS), ["model", "component"], "left")
+    per_complaint = keyed.groupBy("model", "component", "odiNumber").agg(
+        F.min("complaint_date").alias("filed"), F.max("first_recall_date").alias("first_recall_date")
+    )
+    after = F.coalesce(F.col("filed") >= F.col("first_recall_date"), F.lit(False))
+    return per_complaint.groupBy("model", "component").agg(
+        F.min("filed").alias("first_complaint_date"),
+        F.max("first_recall_date").alias("first_recall_date"),
+        F.sum(F.when(after, 0).otherwise(1)).cast("long").alias("complaints_before_recall"),
+        F.sum(F.when(after, 1).otherwise(0)).cast("long").alias("complaints_after_recall"),
+    ).orderBy("model", "component")
+
+
 EARLY_WARNING_SCHEMA = (
     "as_of_month date, model string, component string, recent_complaints bigint, "
     "baseline_monthly double, surge_ratio double"
@@ -192,7 +229,36 @@ WHERE NOT EXISTS (SELECT 1 FROM recalled r WHERE r.model = c.model AND r.compone
   AND (c.baseline = 0 OR (c.recent_complaints / 3.0) / c.baseline >= 2.0)
 """
 
+COMPONENT_LIFECYCLE_SQL = f"""
+WITH rows AS (
+  SELECT model_clean AS model,
+    nullif(regexp_replace(upper(component), '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g'), '') AS component,
+    complaint_date, odiNumber
+  FROM ({COMPLAINTS_BY_COMPONENT_SQL}) AS comp
+  WHERE model_clean IS NOT NULL AND complaint_date IS NOT NULL
+), first_recall AS (
+  SELECT model_clean AS model,
+    nullif(regexp_replace(upper(component_main), '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g'), '') AS component,
+    min(recall_date) AS first_recall_date
+  FROM ({CLEAN_RECALLS_SQL}) AS rec
+  WHERE recall_date IS NOT NULL
+  GROUP BY 1, 2
+), per_complaint AS (
+  SELECT r.model, r.component, r.odiNumber, min(r.complaint_date) AS filed, min(f.first_recall_date) AS first_recall_date
+  FROM rows r LEFT JOIN first_recall f ON f.model = r.model AND f.component = r.component
+  WHERE r.component IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT model, component, min(filed) AS first_complaint_date, max(first_recall_date) AS first_recall_date,
+  CAST(sum(CASE WHEN filed >= first_recall_date THEN 0 ELSE 1 END) AS BIGINT) AS complaints_before_recall,
+  CAST(sum(CASE WHEN filed >= first_recall_date THEN 1 ELSE 0 END) AS BIGINT) AS complaints_after_recall
+FROM per_complaint
+GROUP BY 1, 2
+"""
+
 __all__ = [
+    "COMPONENT_LIFECYCLE_SQL",
+    "component_lifecycle",
     "EARLY_WARNING_SQL",
     "early_warning",
     "COMPLAINT_TREND_SQL",

@@ -32,6 +32,7 @@ CASES = {
     "unrecalled_risks": (jobs.unrecalled_risks, signals.UNRECALLED_RISKS_SQL),
     "recall_lag_by_component": (jobs.recall_lag_by_component, signals.RECALL_LAG_BY_COMPONENT_SQL),
     "early_warning": (jobs.early_warning, signals.EARLY_WARNING_SQL),
+    "component_lifecycle": (jobs.component_lifecycle, signals.COMPONENT_LIFECYCLE_SQL),
 }
 
 
