@@ -119,16 +119,16 @@ class ResponseIngest:
         rest = [c for c in self.feed.columns if c != self.feed.key]
         return [self.feed.key, "query_make", "query_model", "query_year", "pos", *rest]
 
-    def _merged(self) -> tuple[DataFrame, int | None]:
-        eligible = self._read_log("eligible")
+    def _merged(self) -> tuple[DataFrame, DataFrame]:
+        """Keep-first over the latest snapshot and the eligible rows logged
+        after it; also returns those rows, read from one listing of the log."""
         covered = self.snapshots.latest_batch()
-        rows = eligible.select("request_id", *self._columns(), "batch")
+        rows = self._read_log("eligible").select("request_id", *self._columns(), "batch")
         snapshot = self.snapshots.current() if covered is not None else None
         if snapshot is not None:
             rows = rows.where(F.col("batch") > covered)
             rows = snapshot.select("request_id", *self._columns(), F.lit(covered).alias("batch")).unionByName(rows)
-        unique = dedup_first(rows, [self.feed.key], INGEST_ORDER)
-        return unique, covered
+        return dedup_first(rows, [self.feed.key], INGEST_ORDER), rows
 
     def result(self) -> DataFrame:
         """The unique raw table as of the last committed batch."""
@@ -139,9 +139,10 @@ class ResponseIngest:
         return store.replace(name, self.result())
 
     def compact(self) -> None:
-        """Fold the eligible-record log into a new snapshot of the table."""
-        unique, _ = self._merged()
-        last = unique.agg(F.max("batch")).first()[0]
+        """Fold the eligible-record log into a new snapshot of the table,
+        covering every batch the fold has read."""
+        unique, rows = self._merged()
+        last = rows.agg(F.max("batch")).first()[0]
         if last is not None:
             self.snapshots.replace_buckets(int(last), [0], unique.drop("batch").withColumn(BUCKET, F.lit(0)))
 
