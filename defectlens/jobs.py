@@ -21,7 +21,9 @@ from defectlens.plans import risk as K
 from defectlens.plans import signals as S
 from defectlens.sources import landing
 from defectlens.sources import responses as api
-from defectlens.sources.store import TableStore
+from defectlens.sources.store import TableStore, checkpoint_root, output_root
+from defectlens.streaming.ingest import COMPLAINTS, RECALLS, ingest_stream
+from defectlens.streaming.risk import risk_stream
 
 
 def _clean(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -313,3 +315,31 @@ def merge_complaint_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
         TableStore(spark), landing.complaint_records(spark, landing_dir), landing.api_responses(spark, landing_dir)
     )
 
+
+# Streams, run on a schedule: each run processes the files landed since the
+# previous run (the checkpoint remembers) and returns the current table. State
+# lives in a stable folder of the output root, progress in the session's
+# checkpoint folder.
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    return f"{output_root(spark)}/streams/{name}", f"{checkpoint_root(spark)}/{name}"
+
+
+def stream_ingest_complaints(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Ingest newly landed complaint responses; the unique raw complaint table."""
+    state, checkpoint = _stream_dirs(spark, "ingest_complaints")
+    return ingest_stream(spark, COMPLAINTS, landing.landed_path(landing_dir, "api_responses"), state, checkpoint)
+
+
+def stream_ingest_recalls(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Ingest newly landed recall responses; the unique raw recall table."""
+    state, checkpoint = _stream_dirs(spark, "ingest_recalls")
+    return ingest_stream(spark, RECALLS, landing.landed_path(landing_dir, "api_responses"), state, checkpoint)
+
+
+def stream_risk_by_component(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Fold newly landed complaint records into the live risk table."""
+    state, checkpoint = _stream_dirs(spark, "risk_by_component")
+    return risk_stream(spark, landing.landed_path(landing_dir, "complaint_records"), state, checkpoint)
+

@@ -106,3 +106,19 @@ def test_ingest_stream_waits_for_discovery(spark, tmp_path):
     assert sorted(tuple(r) for r in stream.result().collect()) == sorted(
         tuple(r) for r in ingest_complaints(everything).collect()
     )
+
+
+def test_scheduled_stream_job_picks_up_new_files(spark, tmp_path):
+    from defectlens import jobs
+    from defectlens.sources.landing import landed_path
+
+    landing_dir = str(tmp_path / "landing")
+    first = [record(1, 2021, "MODEL 3", 0, 0, "STEERING"), record(2, 2020, "MODEL Y", 1, 0, "AIR BAGS,ENGINE")]
+    second = [record(3, 2020, "MODEL Y", 2, 4, "AIR BAGS", fire="TRUE"), record(1, 2020, "MODEL X", 0, 5, "STEERING")]
+    land(spark, first, landed_path(landing_dir, "complaint_records"))
+    jobs.stream_risk_by_component(spark, landing_dir)
+    land(spark, second, landed_path(landing_dir, "complaint_records"))
+    got = jobs.stream_risk_by_component(spark, landing_dir)
+    everything = spark.createDataFrame(first + second, schemas.COMPLAINT_RECORDS)
+    expected = K.risk_by_component(C.complaints_by_component(C.clean_complaints(everything)))
+    assert risk_rows(got) == risk_rows(expected)
