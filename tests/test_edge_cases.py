@@ -211,3 +211,13 @@ def test_lags_are_at_least_one_day_at_scale(spark, data_dir):
     lag = jobs.recall_lag(spark, f"{data_dir}/sf0.1")
     assert lag.where("lag_days < 1 OR first_complaint_date >= recall_date").count() == 0
     assert lag.where("n_prior_complaints < 1").count() == 0
+
+
+def test_empty_inputs_give_no_stats_and_null_coverage(spark):
+    recalls = R.clean_recalls(spark.createDataFrame([], schemas.RECALL_RECORDS))
+    components = C.complaints_by_component(C.clean_complaints(spark.createDataFrame([], schemas.COMPLAINT_RECORDS)))
+    lag = L.recall_lag(recalls, components)
+    assert L.overall_lag_stats(lag).count() == 0
+    assert L.longest_lags(lag).count() == 0
+    assert tuple(L.match_coverage(recalls, lag).first()) == (0, 0, None)
+    assert L.recall_lag_by_model(lag).count() == 0
