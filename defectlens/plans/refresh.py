@@ -49,7 +49,7 @@ class _Run:
         path = self.store.stage(name, df.observe(observation, F.count(F.lit(1)).alias("n")))
         rows = int(observation.get["n"])
         self.tables.append((name, path, rows, len(df.columns)))
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def rows_of(self, name: str) -> int:
         return next(rows for table, _, rows, _ in self.tables if table == name)
