@@ -4,11 +4,14 @@ against brute-force Python versions. All rows are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import math
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from defectlens.functions import to_count, to_flag
 from defectlens.operators.aggregate import value_counts
 from defectlens.operators.dedup import dedup_audit, dedup_first
 from defectlens.operators.lag import first_prior_signal, prior_matches
@@ -125,3 +128,21 @@ def test_read_table_after_publish(spark):
 def test_preview_skips_absent_columns(spark):
     df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k long, v string")
     assert [tuple(r) for r in preview(df, ["v", "missing", "k"], [F.asc("k")], n=2).collect()] == [("a", 1), ("b", 2)]
+
+
+NUMBER_TEXT = st.text(alphabet=st.sampled_from(list("0123456789+-.eE x\t")), max_size=8)
+
+
+@SETTINGS
+@given(texts=st.lists(st.one_of(st.none(), NUMBER_TEXT), min_size=1, max_size=20))
+def test_counts_and_flags_follow_the_text_rules(spark, texts):
+    def count(text):
+        shape = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+        if text is None or not re.fullmatch(shape, text):
+            return 0
+        value = float(text)
+        return int(value) if math.isfinite(value) and abs(value) < 2**63 else 0
+
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [tuple(r) for r in df.select(to_count("v"), to_flag("v")).collect()]
+    assert got == [(count(t), (t or "").upper() == "TRUE") for t in texts]
