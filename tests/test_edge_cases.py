@@ -221,3 +221,12 @@ def test_empty_inputs_give_no_stats_and_null_coverage(spark):
     assert L.longest_lags(lag).count() == 0
     assert tuple(L.match_coverage(recalls, lag).first()) == (0, 0, None)
     assert L.recall_lag_by_model(lag).count() == 0
+
+
+def test_lag_summary_rounding_dialects(spark):
+    # Made-up lag rows whose mean, 10.25, sits exactly on a half at one decimal.
+    rows = [(f"C{i}", "Model Y", "STEERING", None, None, lag, 1) for i, lag in enumerate([10, 10, 10, 11])]
+    lag = spark.createDataFrame(rows, schemas.RECALL_LAG)
+    assert [tuple(r) for r in L.recall_lag_by_model(lag).collect()] == [("Model Y", 4, 10.2, 11)]
+    assert [tuple(r) for r in L.recall_lag_by_model_sql(lag).collect()] == [("Model Y", 4, 10.3, 11)]
+    assert tuple(L.overall_lag_stats(lag).first()) == (4, 10.2, 10, 10, 11)
