@@ -1,6 +1,7 @@
 """Word and shingle hashes of whole Arrow columns, without a Python loop over words.
 
-A word is a longest run of bytes other than ASCII white space, with A-Z lower-cased.
+A word is a longest run of bytes other than ASCII white space, with A-Z lower-cased; on
+request, ASCII punctuation parts words too and all letters are lower-cased.
 Its hash is a polynomial in a fixed odd number modulo 2**64 over random values of its
 bytes, so differences of running sums give the hashes of all words at once.
 """
@@ -38,10 +39,12 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, plain: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of each row's first word (one more at the end)."""
     space = np.zeros(256, bool)
     space[[9, 10, 11, 12, 13, 32]] = True
+    if plain:
+        space[[i for i in range(128) if not chr(i).isalnum()]] = True
     blank = np.append(space[data], True)
     after_blank = np.append(True, blank[:-1])
     after_blank[offsets] = True  # a row's end also ends its last word
@@ -50,10 +53,13 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and the index of each row's first word (one more at the end)."""
-    data, offsets = utf8(texts)
-    starts, ends, first = word_spans(data, offsets)
+def word_hashes(texts: pa.Array, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the index of each row's first word (one more at the end).
+
+    ``plain`` words are free of ASCII punctuation and of upper case in any alphabet.
+    """
+    data, offsets = utf8(pc.utf8_lower(texts) if plain else texts)
+    starts, ends, first = word_spans(data, offsets, plain)
     value = random_numbers(256, 1)
     value[65:91] = value[97:123]
     base = random_numbers(1, 2)[0]
@@ -76,12 +82,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mixed(hashes), first
 
 
-def shingle_hashes(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(texts: pa.Array, width: int = SHINGLE_WORDS, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every run of ``width`` words, and the index of each row's first one.
 
     A row of fewer words has one shingle, its whole sequence; a row without words has none.
     """
-    words, first = word_hashes(texts)
+    words, first = word_hashes(texts, plain)
     counts = np.diff(first)
     sizes = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     begins = np.append(0, np.cumsum(sizes))
