@@ -15,23 +15,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from defectlens.llm.words import row_slices, word_hashes
-
-#: Classes of words by hash.
-VOCABULARY = 1 << 18
-#: Words that a model weighs: those whose frequency differs most between the classes.
-WORDS = 256
+from defectlens.llm.words import mixed, row_slices, word_hashes
+
+#: Classes of terms by hash.
+VOCABULARY = 1 << 20
+#: A term is a word or its first so many bytes, since words of one stem often mean the same.
+STEMS = (5, 6, 7, 8)
+#: Terms that a model weighs: those whose frequency differs most between the classes.
+WORDS = 400
 FOLDS = 5
 #: Most labelled documents that the chain is trained on.
 SAMPLE = 8000
 
 
-def _word_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's distinct words, as (row, word) pairs."""
-    words, first = word_hashes(texts, plain=True)
-    rows = np.repeat(np.arange(len(texts)), np.diff(first))
-    pairs = np.unique(rows * VOCABULARY + (words % np.uint64(VOCABULARY)).astype(np.int64))
-    return pairs // VOCABULARY, pairs % VOCABULARY
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the class of every term."""
+    terms = []
+    for stem in (None, *STEMS):
+        words, first = word_hashes(texts, plain=True, prefix=stem)
+        terms.append((mixed(words + np.uint64(stem or 0)) % np.uint64(VOCABULARY)).astype(np.int32))
+    return np.tile(np.repeat(np.arange(len(texts)), np.diff(first)), len(terms)), np.concatenate(terms)
 
 
 @dataclass
@@ -51,7 +54,7 @@ class LinearModel:
         slots[np.argsort(-np.abs(shares[1] - shares[0]) / spread, kind="stable")[:WORDS]] = np.arange(WORDS)
         seen = cls(slots, np.zeros(0)).inputs(rows, words, earlier)
         weights = np.zeros(seen.shape[1])
-        penalty = np.eye(len(weights))
+        penalty = 0.3 * np.eye(len(weights))
         penalty[-1, -1] = 1e-6
         for _ in range(25):  # Newton's method
             chance = 1 / (1 + np.exp(-np.clip(seen @ weights, -30, 30)))
@@ -78,9 +81,11 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, categories: list[str
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, words = _word_sets(batch["text"])
-            parts = np.split(words.astype(np.int32), np.searchsorted(rows, np.arange(1, batch.num_rows)))
-            yield pa.record_batch([pa.array(parts[: batch.num_rows], pa.list_(pa.int32())), *(batch[c] for c in categories)], ["words", *categories])
+            for i, j in row_slices(batch["text"]):
+                rows, words = _terms(batch["text"][i:j])
+                distinct = np.unique(rows * VOCABULARY + words)
+                parts = np.split((distinct % VOCABULARY).astype(np.int32), np.searchsorted(distinct, np.arange(1, j - i) * VOCABULARY))
+                yield pa.record_batch([pa.array(parts, pa.list_(pa.int32())), *(batch[c][i:j] for c in categories)], ["words", *categories])
 
     texts = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id").select("text", *categories)
     known = texts.mapInArrow(sets, "words array<int>, " + ", ".join(f"{c} int" for c in categories)).toPandas()
@@ -112,7 +117,7 @@ def toxicity(documents: DataFrame, models: dict[str, LinearModel]) -> DataFrame:
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j in row_slices(batch["text"]):
-                rows, words = _word_sets(batch["text"][i:j])
+                rows, words = _terms(batch["text"][i:j])
                 earlier = np.zeros((j - i, 0))
                 for model in models.values():
                     earlier = np.column_stack([earlier, model.chances(rows, words, earlier)])

@@ -53,13 +53,16 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, plain: bool = False) -> tu
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(texts: pa.Array, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, plain: bool = False, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and the index of each row's first word (one more at the end).
 
-    ``plain`` words are free of ASCII punctuation and of upper case in any alphabet.
+    ``plain`` words are free of ASCII punctuation and of upper case in any alphabet. With
+    ``prefix``, only so many bytes of each word count.
     """
     data, offsets = utf8(pc.utf8_lower(texts) if plain else texts)
     starts, ends, first = word_spans(data, offsets, plain)
+    if prefix:
+        ends = np.minimum(ends, starts + prefix)
     value = random_numbers(256, 1)
     value[65:91] = value[97:123]
     base = random_numbers(1, 2)[0]
