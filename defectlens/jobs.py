@@ -10,6 +10,7 @@ from ``defectlens.sources.store`` (``spark.defectlens.root``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from defectlens.plans import calibration
 from defectlens.plans import complaints as C
@@ -173,6 +174,16 @@ def top_risks_known(spark: SparkSession, landing_dir: str) -> DataFrame:
     return K.top_risks_known(_components(spark, landing_dir))
 
 
+def make_risk_by_component(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The ranked risk table per make, model and component."""
+    return K.make_risk_by_component(C.clean_complaints(landing.complaint_records(spark, landing_dir), carry=["query_make"]))
+
+
+def risk_by_state(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Complaints and summed severity per state and model."""
+    return K.risk_by_state(_clean(spark, landing_dir), landing.read_landed(spark, landing_dir, "complaint_places"))
+
+
 def component_risk(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Total frequency and risk per component across models."""
     return K.component_risk(K.risk_by_component(_components(spark, landing_dir)))
@@ -204,7 +215,8 @@ def unrecalled_risks(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def early_warning(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Model and component pairs whose recent complaints surge with no recall yet."""
-    return S.early_warning(_components(spark, landing_dir), _recalls(spark, landing_dir))
+    fetched = landing.complaint_records(spark, landing_dir).agg(F.max("fetched_at")).first()[0]
+    return S.early_warning(_components(spark, landing_dir), _recalls(spark, landing_dir), fetched=fetched)
 
 
 def component_lifecycle(spark: SparkSession, landing_dir: str) -> DataFrame:

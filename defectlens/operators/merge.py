@@ -5,24 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from defectlens.operators.dedup import dedup_first
-
-_SOURCE = "_upsert_source"
 
 
 def upsert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key present in either side: keys in ``fresh`` take the fresh
     row, all others keep the stored row. ``fresh`` must hold one row per key.
 
-    Written as a union and a keep-first per key (fresh first) rather than an
-    anti-join plus union, so both sides shuffle once, on the key, and a key
-    repeated in many map tasks is cut to one row per task before the shuffle.
+    The stored rows are only compared with the keys of the fresh ones, which
+    Spark broadcasts while they are few, so a small refresh neither shuffles nor
+    sorts the stored table. ``fresh`` is read twice: pass a written table.
     Applying the same ``fresh`` twice gives the same table.
     """
-    columns = stored.columns
-    marked = fresh.select(*columns, F.lit(0).alias(_SOURCE)).unionByName(
-        stored.select(*columns, F.lit(1).alias(_SOURCE))
-    )
-    return dedup_first(marked, list(keys), [_SOURCE]).drop(_SOURCE)
+    keys = list(keys)
+    kept = stored.join(fresh.select(*keys), keys, "left_anti")
+    return kept.select(*stored.columns).unionByName(fresh.select(*stored.columns))

@@ -28,11 +28,6 @@ from defectlens.sources.store import TableStore
 
 BI_PREFIX = "bi_"
 
-# Largest BI file written by a single task. The risk and lag-by-model marts are
-# bounded by their group counts; the lag detail has one row per matched recall
-# and falls back to one part file per task beyond this size.
-BI_SINGLE_FILE_MAX_ROWS = 5_000_000
-
 
 class _Run:
     """Stages outputs of one run and counts the rows each write produced."""
@@ -51,16 +46,12 @@ class _Run:
         self.tables.append((name, path, rows, len(df.columns)))
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def rows_of(self, name: str) -> int:
-        return next(rows for table, _, rows, _ in self.tables if table == name)
-
-    def bi_file(self, name: str, df: DataFrame, single_file: bool = True, sort_by: list | None = None) -> DataFrame:
-        """Write a BI mart with a byte-order mark, as one file unless told not
-        to, its rows in ``sort_by`` order."""
+    def bi_file(self, name: str, df: DataFrame, sort_by: list | None = None) -> DataFrame:
+        """Write a BI mart as one file with a byte-order mark, its rows in
+        ``sort_by`` order."""
         path = self.store.location("bi", name)
         observation = Observation(f"rows_bi_{name}")
-        counted = df.observe(observation, F.count(F.lit(1)).alias("n"))
-        write_csv(counted, path, bom=True, single_file=single_file, sort_by=sort_by)
+        write_csv(df, path, bom=True, single_file=True, sort_by=sort_by, rows=observation)
         rows = int(observation.get["n"])
         back = read_csv(self.spark, path, df.schema)
         self.files.append((name, path, rows, len(df.columns), back))
@@ -122,7 +113,7 @@ def publish_tables(store: TableStore, complaint_records: DataFrame, recall_recor
 def _export(run: _Run, components: DataFrame, lag: DataFrame) -> None:
     run.bi_file("risk_by_component", K.risk_by_component(components, ordered=False), sort_by=K.risk_order())
     run.bi_file("recall_lag_by_model", L.recall_lag_by_model(lag, ordered=False), sort_by=L.lag_by_model_order())
-    run.bi_file("recall_lag_detail", lag, single_file=run.rows_of("recall_lag") <= BI_SINGLE_FILE_MAX_ROWS)
+    run.bi_file("recall_lag_detail", lag)
 
 
 def export_marts(store: TableStore, complaint_records: DataFrame, recall_records: DataFrame) -> DataFrame:
@@ -178,16 +169,14 @@ def csv_roundtrip(store: TableStore, name: str, df: DataFrame) -> DataFrame:
 
 
 def merge_complaint_refresh(store: TableStore, complaint_records: DataFrame, responses: DataFrame) -> DataFrame:
-    """Publish the stored clean complaint table, then upsert the complaints
-    freshly ingested from API responses into it, keyed by ``odiNumber``, and
-    publish the merged table under the same name."""
+    """Upsert the complaints freshly ingested from API responses into the clean
+    complaint table, keyed by ``odiNumber``. Only the merged table is published,
+    so readers never see one without the refreshed rows."""
     run = _Run(store)
-    stored = run.table("complaints_clean", C.clean_complaints(complaint_records))
-    run.publish()
     fresh = C.clean_complaints(I.ingest_complaints(responses), order_by=None)
-    merge = _Run(TableStore(store.spark, store.root, store.database))
-    merged = merge.table("complaints_clean", upsert(stored, fresh, ["odiNumber"]))
-    merge.publish()
+    fresh = store.spark.read.schema(fresh.schema).parquet(store.stage("complaints_fresh", fresh))
+    merged = run.table("complaints_clean", upsert(C.clean_complaints(complaint_records), fresh, ["odiNumber"]))
+    run.publish()
     return merged
 
 

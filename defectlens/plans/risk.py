@@ -14,10 +14,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from defectlens.functions import SEVERITY_BASE, SEVERITY_WEIGHTS
+from defectlens.functions import SEVERITY_BASE, SEVERITY_WEIGHTS, WHITESPACE_CLASS
+from defectlens.functions.metrics import round_half_even
+from defectlens.functions.text import normalize_key
 from defectlens.operators.aggregate import FRAME, SQL, risk_summary, sum_by, with_severity
-from defectlens.operators.reshape import exclude_label
+from defectlens.operators.reshape import exclude_label, explode_labels
 from defectlens.operators.topk import top_k
+from defectlens.plans.complaints import CLEAN_COMPLAINTS_SQL
 from defectlens.plans.lag import COMPLAINTS_BY_COMPONENT_SQL
 
 KEYS = ("model_clean", "component")
@@ -42,6 +45,25 @@ def risk_by_component(
     return summary.orderBy(*risk_order()) if ordered else summary
 
 
+def make_risk_by_component(clean: DataFrame) -> DataFrame:
+    """The ranked risk table per make as well, from clean complaints that carry
+    ``query_make``: models of different makes may share a name."""
+    keys = ["make", *KEYS]
+    rows = explode_labels(clean.withColumnRenamed("query_make", "make"), "components", out="component", sep=",", keep=["make", "model_clean", *SEVERITY_WEIGHTS])
+    summary = risk_summary(exclude_label(with_severity(rows), "component", keep_null=True), keys, dialect=FRAME)
+    return summary.orderBy(F.desc("risk_score"), *keys)
+
+
+def risk_by_state(clean: DataFrame, places: DataFrame) -> DataFrame:
+    """Complaints and summed severity per state and model, for a map. A complaint
+    counts once, however many components it lists; one without a known state
+    counts under NULL."""
+    states = places.select("odiNumber", normalize_key("state").alias("state"))
+    rows = with_severity(clean.select("odiNumber", "model_clean", *SEVERITY_WEIGHTS).join(states, "odiNumber", "left"))
+    summary = rows.groupBy("state", "model_clean").agg(F.count(F.lit(1)).alias("n_complaints"), F.sum("severity").cast("long").alias("risk_score"))
+    return summary.withColumn("avg_severity", round_half_even(F.col("risk_score") / F.col("n_complaints"), 2))
+
+
 def risk_summary_sql(
     components: DataFrame,
     weights: Mapping[str, float] = SEVERITY_WEIGHTS,
@@ -136,3 +158,15 @@ FROM ({COMPONENT_RISK_SQL}) AS c
 ORDER BY risk_score DESC, component
 LIMIT 15
 """
+
+RISK_BY_STATE_SQL = f"""
+WITH places AS (
+  SELECT odiNumber, nullif(regexp_replace(upper(state), '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g'), '') AS state
+  FROM complaint_places
+)
+SELECT state, model_clean, CAST(count(*) AS BIGINT) AS n_complaints,
+  CAST(sum({_SEVERITY_SQL}) AS BIGINT) AS risk_score,
+  round_even(sum({_SEVERITY_SQL}) / count(*) * 100, 0) / 100 AS avg_severity
+FROM ({CLEAN_COMPLAINTS_SQL}) AS c LEFT JOIN places USING (odiNumber)
+GROUP BY state, model_clean
+"""

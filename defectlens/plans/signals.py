@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,10 +74,12 @@ def early_warning(
     baseline_months: int = 12,
     min_recent: int = 3,
     surge: float = 2.0,
+    fetched: dt.datetime | None = None,
 ) -> DataFrame:
     """Model and component pairs whose complaints surge with no recall yet.
 
-    As of the latest filing month in the data, ``recent`` counts distinct
+    Filing dates after ``fetched``, the time of the latest fetch, are mistakes
+    and don't count. As of the latest filing month in the data, ``recent`` counts distinct
     complaints filed in the last ``recent_months`` months and ``baseline`` is
     the monthly average over the ``baseline_months`` before them. A pair is
     listed when it has at least ``min_recent`` recent complaints, its recent
@@ -89,6 +92,8 @@ def early_warning(
     (partial aggregation before the shuffle); the as-of month is a single
     scalar; the recall keys are broadcast after a size check.
     """
+    if fetched is not None:
+        components = components.where(F.col("complaint_date") <= F.lit(fetched.date()))
     rows = components.where(F.col("model_clean").isNotNull() & F.col("complaint_date").isNotNull()).select(
         F.col("model_clean").alias("model"),
         normalize_key("component").alias("component"),
@@ -203,7 +208,7 @@ WITH rows AS (
     nullif(regexp_replace(upper(component), '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g'), '') AS component,
     CAST(date_trunc('month', complaint_date) AS DATE) AS month, odiNumber
   FROM ({COMPLAINTS_BY_COMPONENT_SQL}) AS comp
-  WHERE model_clean IS NOT NULL AND complaint_date IS NOT NULL
+  WHERE model_clean IS NOT NULL AND complaint_date <= (SELECT max(CAST(fetched_at AS DATE)) FROM complaint_records)
 ), keyed AS (SELECT * FROM rows WHERE component IS NOT NULL),
 latest AS (SELECT max(month) AS as_of FROM keyed),
 win AS (

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BOM = "﻿"
@@ -38,15 +39,19 @@ def write_csv(
     bom: bool = True,
     single_file: bool = False,
     sort_by: Sequence[Column] | None = None,
+    rows: Observation | None = None,
 ) -> None:
     """Write ``df`` as header CSV to the new folder ``path``.
 
-    ``single_file`` moves all rows into one task so that the folder holds one
-    file; use it only for reports whose size is bounded by their group count,
-    never for fact tables. ``sort_by`` orders the rows inside each file (for a
-    single file, the whole report) without a range-partitioned global sort.
+    ``single_file`` moves the finished rows into one task so that the folder
+    holds one file; what computes them stays parallel. Use it for reports, never
+    for fact tables. ``sort_by`` orders the rows inside each file (for a single
+    file, the whole report) without a range-partitioned global sort. ``rows``
+    counts them as ``n``.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
+    if rows is not None:
+        out = out.observe(rows, F.count(F.lit(1)).alias("n"))
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     if bom and df.columns:

@@ -2,8 +2,8 @@
 
 A response body is JSON text ``{"Count", "Message", "results": [...]}``. Bodies are
 parsed with ``from_json`` against a declared element schema; a body that is not a
-JSON object (an HTML error page, cut-off JSON, empty text) is caught through the
-corrupt-record column and yields no records instead of failing the job.
+JSON object (an HTML error page, cut-off JSON, empty text) yields no records instead
+of failing the job.
 
 Scale notes: bodies are parsed where they are scanned (no shuffle of raw bodies),
 the discovery list is bounded by makes x years x model names and is broadcast
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from defectlens.operators.sizing import broadcast_if_small
 from defectlens.sources import schemas
 
-_CORRUPT = "_corrupt_body"
+_STRICT = {"allowSingleQuotes": "false"}
 _REQUEST_KEYS = ("query_make", "issue_type", "query_year", "query_model")
 
 # Largest discovery list that is shipped to every task instead of shuffled.
@@ -31,30 +31,21 @@ DISCOVERY_BROADCAST_ROWS = 1_000_000
 MODEL_FIELDS = T.StructType([T.StructField("model", T.StringType(), True)])
 
 
-def body_schema(element: T.DataType) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("results", T.ArrayType(element, True), True),
-            T.StructField(_CORRUPT, T.StringType(), True),
-        ]
-    )
-
-
-def parse_body(body: Column, element: T.DataType) -> Column:
-    """Parse a response body; NULL input and empty text give NULL."""
-    return F.from_json(body, body_schema(element), {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-
-
 def with_parsed_body(responses: DataFrame, element: T.DataType) -> DataFrame:
-    """Add ``_results`` (NULL unless the body is a readable JSON object) and
-    ``_readable`` (the body parsed as a JSON object)."""
-    parsed = responses.withColumn("_parsed", parse_body(F.col("body"), element))
-    readable = F.col("_parsed").isNotNull() & F.col(f"_parsed.{_CORRUPT}").isNull()
-    return (
-        parsed.withColumn("_readable", F.coalesce(readable, F.lit(False)))
-        .withColumn("_results", F.when(F.col("_readable"), F.col("_parsed.results")))
-        .drop("_parsed")
-    )
+    """Add ``_results`` (NULL unless the body is a JSON object with a list of
+    that name) and ``_readable`` (the body is a JSON object and nothing else).
+
+    The body is parsed as the only element of a list, since the parser would
+    otherwise ignore text after the closing brace. List elements are parsed one
+    by one, so one that is no object, or lacks a field, costs no other."""
+    whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<struct<results: string>>", _STRICT)
+    parsed = responses.withColumn("_parsed", F.when(F.col("body").rlike(r"^\s*\{"), whole))
+    readable = F.coalesce(F.size("_parsed") == 1, F.lit(False))
+    listed = F.when(F.get("_parsed", F.lit(0))["results"].startswith("["), F.get("_parsed", F.lit(0))["results"])
+    results = F.from_json(listed, "array<string>", _STRICT)
+    if isinstance(element, T.StructType):
+        results = F.transform(results, lambda x: F.from_json(x, element, _STRICT))
+    return parsed.withColumn("_readable", readable).withColumn("_results", F.when(readable, results)).drop("_parsed")
 
 
 def discover_models(responses: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
@@ -131,10 +122,16 @@ def flatten_records(
         "query_model",
         "query_year",
         F.col("pos").cast("long").alias("pos"),
-        *[F.col(f"_record.{f.name}").alias(f.name) for f in fields.fields],
+        *[_field(f.name).alias(f.name) for f in fields.fields],
     )
 
 
+def _field(name: str) -> Column:
+    """A field of a record; an id that is no whole number is NULL."""
+    value = F.col(f"_record.{name}")
+    return F.when(value.rlike("^-?[0-9]+$"), value.try_cast("long")) if name == "odiNumber" else value
+
+
 COMPLAINT_RECORD_COLUMNS = (
     "odiNumber",
     "crash",

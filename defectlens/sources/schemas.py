@@ -70,16 +70,20 @@ API_RESPONSES = _struct(
     ("fetched_at", _TS),
 )
 
+# Where each complaint was filed from.
+COMPLAINT_PLACES = _struct(("odiNumber", _L), ("city", _S), ("state", _S))
+
 LANDED = {
+    "complaint_places": COMPLAINT_PLACES,
     "complaint_records": COMPLAINT_RECORDS,
     "recall_records": RECALL_RECORDS,
     "api_responses": API_RESPONSES,
 }
 
 # Fields of one complaint object in a records response. All are read as text so
-# that JSON numbers and booleans keep a text form; the id is an integer.
+# that JSON numbers and booleans keep a text form and no value spoils its record.
 COMPLAINT_FIELDS = _struct(
-    ("odiNumber", _L),
+    ("odiNumber", _S),
     ("manufacturer", _S),
     ("crash", _S),
     ("fire", _S),

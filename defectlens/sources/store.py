@@ -82,8 +82,8 @@ class TableStore:
         schema: StructType | None = None,
     ) -> None:
         """Point catalog table ``name`` at ``path``: an existing external table
-        is moved to the new location in one catalog change, a missing one is
-        created (with ``schema``'s column types when given, for text formats).
+        is moved to the new location in one catalog change; a missing one, or
+        one with other columns, is created (with ``schema``'s column types when given, for text formats).
         A managed table of that name is refused, since replacing it would
         delete data this library did not write."""
         table = self.qualified(name)
@@ -92,9 +92,14 @@ class TableStore:
         if self.spark.catalog.tableExists(table):
             if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise RuntimeError(f"{table} is a managed table; publish under another name")
-            self.spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION {_sql_text(path)}")
-            self.spark.sql(f"REFRESH TABLE {_quote(table)}")
-            return
+            written = schema or self.spark.read.format(fmt).load(path).schema
+            kinds = [(f.name, f.dataType) for f in written.fields]
+            if kinds == [(f.name, f.dataType) for f in self.spark.table(table).schema.fields]:
+                self.spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION {_sql_text(path)}")
+                self.spark.sql(f"REFRESH TABLE {_quote(table)}")
+                return
+            # Dropping an external table leaves its files.
+            self.spark.sql(f"DROP TABLE {_quote(table)}")
         opts = ""
         if options:
             opts = " OPTIONS (" + ", ".join(f"{_sql_text(k)} {_sql_text(v)}" for k, v in options.items()) + ")"

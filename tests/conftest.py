@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-LANDED = ("complaint_records", "recall_records", "api_responses")
+LANDED = ("complaint_records", "recall_records", "api_responses", "complaint_places")
 
 
 @pytest.fixture(scope="session")

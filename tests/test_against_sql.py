@@ -26,6 +26,7 @@ CASES = {
     "risk_summary_sql": (jobs.risk_summary_sql, risk.RISK_SUMMARY_HALF_UP_SQL),
     "top_risks": (jobs.top_risks, risk.TOP_RISKS_SQL),
     "top_risks_known": (jobs.top_risks_known, risk.TOP_RISKS_KNOWN_SQL),
+    "risk_by_state": (jobs.risk_by_state, risk.RISK_BY_STATE_SQL),
     "component_risk": (jobs.component_risk, risk.COMPONENT_RISK_SQL),
     "top_components": (jobs.top_components, risk.TOP_COMPONENTS_SQL),
     "complaint_trend": (jobs.complaint_trend, signals.COMPLAINT_TREND_SQL),

@@ -10,7 +10,7 @@ import pytest
 
 from defectlens import jobs
 from defectlens.plans import ingest
-from defectlens.sources import landing
+from defectlens.sources import landing, schemas
 from defectlens.sources import responses as api
 from tests.conftest import rows_of
 
@@ -151,3 +151,26 @@ def test_ingest_keeps_first_fetched_copy(spark, data_dir, scale):
     got = ingest.ingest_complaints(landing.api_responses(spark, f"{data_dir}/{scale}"))
     got_ids = {r.odiNumber: (r.query_model, r.query_year, r.pos) for r in got.collect()}
     assert got_ids == {int(k) if k is not None else None: (v[2], v[3], v[4]) for k, v in first.items()}
+
+
+# Bodies made up for the test: what each gives as (readable, ids).
+BODIES = {
+    '{"results": [{"odiNumber": 1}, {"odiNumber": "abc"}, {"odiNumber": 3}]}': (True, [1, None, 3]),
+    '{"results": [{"odiNumber": 1}, 7, null]}': (True, [1, None, None]),
+    '{"results": {"odiNumber": 1}}': (True, []),
+    "{}": (True, []),
+    "{'results': [{'odiNumber': 1}]}": (False, []),
+    '{"results": [{"odiNumber": 1}]} <html>': (False, []),
+    '{"results": [{"odiNumber": 1}': (False, []),
+    "<html></html>": (False, []),
+}
+
+
+def test_odd_bodies_lose_only_what_is_unreadable(spark):
+    rows = [(i, "M", "records", "c", 2020, "X", 200, body, None) for i, body in enumerate(BODIES)]
+    responses = spark.createDataFrame(rows, schemas.API_RESPONSES)
+    audit = {r.request_id: r for r in api.fetch_audit(responses).collect()}
+    flat = sorted((r.request_id, r.pos, r.odiNumber) for r in api.flatten_complaint_records(responses).collect())
+    for i, (readable, ids) in enumerate(BODIES.values()):
+        assert (not audit[i].is_corrupt, audit[i].n_records) == (readable, len(ids) if readable else None)
+        assert [x[2] for x in flat if x[0] == i] == ids
