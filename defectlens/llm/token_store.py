@@ -174,7 +174,7 @@ def _documents(spark: SparkSession, path: str, column, kind: pa.DataType, name:
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all earlier documents), n_tokens and ids of every document of a store."""
-    return _documents(spark, path, lambda ids: ids, pa.list_(pa.uint32()), "ids", "array<int>")
+    return _documents(spark, path, lambda ids: ids.view(np.int32), pa.list_(pa.int32()), "ids", "array<int>")
 
 
 def token_checksums(spark: SparkSession, path: str) -> DataFrame:
