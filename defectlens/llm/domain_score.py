@@ -56,9 +56,10 @@ def learn_domain(documents: DataFrame) -> np.ndarray:
     """
     texts = documents.select(F.col("text").cast("string"), F.coalesce("wanted", F.lit(False)).alias("wanted"))
     cells = texts.mapInArrow(_counted, "cell int, background long, target long").groupBy("cell").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-    cells = cells.toPandas()
+    cells = cells.toArrow()  # much smaller than rows of Python objects
     counts = np.zeros((2, 2 * VOCABULARY + 1 + PAIRS), np.float32)
-    counts[:, cells["cell"]] = cells[["background", "target"]].to_numpy().T
+    at = cells["cell"].to_numpy()
+    counts[0, at], counts[1, at] = cells["background"].to_numpy(), cells["target"].to_numpy()
     return counts
 
 
