@@ -105,7 +105,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float =
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = None
     for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toPandas()
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toArrow().to_pandas()
         rows = _search(texts, part, threshold)
         found = rows if found is None else found.union(rows)
     return found

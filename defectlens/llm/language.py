@@ -92,7 +92,7 @@ def learn_languages(documents: DataFrame, sample: int = SAMPLE) -> dict[str, Con
     each different byte group of the sample."""
     known = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     counts = bounded_sample(known, sample, "lang").select("text", "lang").mapInArrow(_counted, "lang string, bytes long, n long")
-    counts = counts.groupBy("lang", "bytes").agg(F.sum("n").alias("n")).toPandas()
+    counts = counts.groupBy("lang", "bytes").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     return {lang: ContextTree.trained(x["bytes"].to_numpy().view(np.uint64), x["n"].to_numpy()) for lang, x in counts.groupby("lang")}
 
 

@@ -25,7 +25,9 @@ STEMS = (5, 6, 7, 8)
 WORDS = 400
 FOLDS = 5
 #: Most labelled documents that the chain is trained on.
-SAMPLE = 8000
+SAMPLE = 5000
+#: Terms in fewer documents of the sample than this tell nothing.
+RARE = 4
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,14 +90,17 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, categories: list[str
                 yield pa.record_batch([pa.array(parts, pa.list_(pa.int32())), *(batch[c][i:j] for c in categories)], ["words", *categories])
 
     texts = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id").select("text", *categories)
-    known = texts.mapInArrow(sets, "words array<int>, " + ", ".join(f"{c} int" for c in categories)).toPandas()
-    if known.empty:
+    known = texts.mapInArrow(sets, "words array<int>, " + ", ".join(f"{c} int" for c in categories)).toArrow()
+    if not len(known):
         return {}
-    sizes = known["words"].str.len()
-    rows, words = np.repeat(np.arange(len(known)), sizes), np.concatenate(known["words"].tolist())
+    sets_of = known["words"].combine_chunks()
+    words = sets_of.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(known), dtype=np.int32), sets_of.value_lengths().to_numpy())
+    told = np.bincount(words, minlength=VOCABULARY)[words] >= RARE
+    rows, words = rows[told], words[told]
     folds, earlier, models = np.arange(len(known)) % FOLDS, np.zeros((len(known), 0)), {}
     for category in categories:
-        truth = (known[category] > 0).to_numpy(int)
+        truth = (known[category].to_numpy() > 0).astype(int)
         models[category] = LinearModel.fitted(rows, words, earlier, truth)
         unseen = np.zeros(len(known))
         for fold in range(FOLDS if category != categories[-1] else 0):
