@@ -2,8 +2,8 @@
 
 A landing directory holds ``complaint_records.parquet``, ``recall_records.parquet``
 and ``api_responses.parquet`` (files or directories of part files). Every scan
-uses a declared schema, so a drifting file fails loudly instead of being
-re-inferred, and Catalyst can prune columns and push filters into the scan.
+uses a declared schema, so a column of another type fails instead of being
+re-inferred (a missing one reads as NULL), and Catalyst can prune columns and push filters into the scan.
 """
 
 from __future__ import annotations
