@@ -38,8 +38,8 @@ REGION = 4096
 #: Share of equal signature values from which a pair is worth a full comparison: 4.5 standard
 #: deviations below a similarity of 0.85 with 128 values.
 AGREEMENT = 0.71
-#: Most shingles of the documents that one block compares, and most blocks for a document of a
-#: neighbourhood that needs several.
+#: Most shingles of the documents in a part of a neighbourhood, and most parts of which all pairs
+#: are compared; in larger neighbourhoods, only documents outside the main group meet all others.
 BLOCK_SHINGLES = 500_000
 BLOCKS = 12
 
@@ -211,14 +211,18 @@ def _confirmed(percent: int):
     return confirmed
 
 
-def _blocks(members: DataFrame) -> DataFrame:
+def _parts(members: DataFrame) -> DataFrame:
+    """(component, parts): how many blocks the shingles of each component fill."""
+    return members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
+
+
+def _blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """(doc_id, block) from (doc_id, n_shingles, component).
 
     A neighbourhood is one block if its sets are small enough together. Otherwise its
     documents are dealt into parts and each pair of parts is a block; beyond BLOCKS
-    parts, each document goes to BLOCKS blocks, dealt in another way each time.
+    parts, each document first goes to BLOCKS blocks, dealt in another way each time.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     turn = F.explode(F.sequence(F.lit(0), F.least("parts", F.lit(BLOCKS)) - 1))
     dealt = members.join(sizes, "component").select("doc_id", "component", "parts", part.alias("part"), turn.alias("turn"))
@@ -227,6 +231,24 @@ def _blocks(members: DataFrame) -> DataFrame:
     return dealt.select("doc_id", F.when(F.col("parts") <= BLOCKS, pair).otherwise(again).alias("block"))
 
 
+def _open_blocks(members: DataFrame, large: DataFrame, linked: DataFrame) -> DataFrame:
+    """(doc_id, block) for what :func:`_blocks` leaves open in neighbourhoods of more than BLOCKS parts.
+
+    Most of such a neighbourhood is one group by now (``linked``). The blocks bring every
+    document outside its largest group together with every other document once.
+    """
+    grouped = members.join(large, "component").join(linked.select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "doc_id", "left")
+    grouped = written(grouped.select("doc_id", "n_shingles", "component", "parts", F.coalesce("group", "doc_id").alias("group")))
+    largest = grouped.groupBy("component", "group").count().groupBy("component").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    outside = grouped.join(largest, "component").where("group != largest")
+    shares = _parts(outside).withColumnRenamed("parts", "shares")
+    block = lambda part, share: F.xxhash64("component", part, share).alias("block")
+    every = grouped.join(shares, "component").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+    others = outside.join(shares, "component").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    every = every.select("doc_id", block(F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.col("share")))
+    return every.union(others.select("doc_id", block(F.col("part"), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("shares"))))).distinct()
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -244,10 +266,17 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     classes = written(classes.select("digest", "copies", "first.*"))
     placed = _regions(classes.select("doc_id", "signature")).join(classes.select("doc_id", "signature"), "doc_id")
     near = components(placed.repartition("region").sortWithinPartitions("region", "doc_id").mapInArrow(_near, "a long, b long"))
-    members = classes.select("doc_id", "n_shingles").join(near.withColumnRenamed("node", "doc_id"), "doc_id")
-    dealt = _blocks(members).join(texts, "doc_id")
-    links = dealt.repartition("block").sortWithinPartitions("block", "doc_id").mapInArrow(_confirmed(percent), "a long, b long")
-    linked = components(links).withColumnRenamed("node", "doc_id")
-    groups = classes.join(linked, "doc_id", "left").where("copies > 1 or component is not null").select("digest", F.coalesce("component", "doc_id").alias("component"))
+    members = written(classes.select("doc_id", "n_shingles").join(near.withColumnRenamed("node", "doc_id"), "doc_id"))
+
+    def links(blocks: DataFrame) -> DataFrame:
+        dealt = blocks.join(texts, "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
+        return dealt.mapInArrow(_confirmed(percent), "a long, b long")
+
+    sizes = _parts(members)
+    linked = components(links(_blocks(members, sizes)))
+    large = sizes.where(F.col("parts") > BLOCKS)
+    if not large.isEmpty():
+        linked = components(links(_open_blocks(members, large, linked)).union(linked))
+    groups = classes.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").where("copies > 1 or component is not null").select("digest", F.coalesce("component", "doc_id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return sketches.join(groups, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
