@@ -8,11 +8,12 @@ strictly before the target date:
   broadcast only after a bounded size check, otherwise both sides shuffle on the
   keys and AQE splits skewed key partitions.
 * ``first_prior_signal`` gives, per target, the earliest prior signal date and
-  the number of prior signals without building any pair. Signals are first
-  reduced to one count per key and day (partial aggregation before the shuffle),
-  which bounds every key's history by the calendar however hot the key is; the
-  targets are unioned in and a range window over each key's days takes the
-  running minimum and sum. A ``-1`` range bound gives the strict "earlier".
+  the number of prior signals without building any pair. Signals and targets are
+  first reduced to one row per key and day (partial aggregation before the
+  shuffle), which bounds every key's history by the calendar however hot the key
+  is; a range window over each key's days takes the running minimum and sum, and
+  the targets fetch theirs by key and day. A ``-1`` range bound gives the strict
+  "earlier".
 """
 
 from __future__ import annotations
@@ -73,33 +74,25 @@ def first_prior_signal(
     keys = list(keys)
     t = _non_null(targets, [*keys, target_date])
     s = _non_null(signals, [*keys, signal_date])
-    daily = s.groupBy(*keys, F.col(signal_date).alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
-    target_cols = [c for c in targets.columns if c not in keys]
-    marked_targets = t.select(
-        *keys,
-        F.col(target_date).alias("_day"),
-        F.lit(0).cast("long").alias("_n"),
-        F.struct(*[F.col(c) for c in target_cols]).alias("_target"),
-    )
-    marked_signals = daily.select(
-        *keys, "_day", "_n", F.lit(None).cast(marked_targets.schema["_target"].dataType).alias("_target")
+    dated = s.select(*keys, F.col(signal_date).alias("_day"), F.lit(1).alias("_n")).unionByName(
+        t.select(*keys, F.col(target_date).alias("_day"), F.lit(0).alias("_n"))
     )
+    daily = dated.groupBy(*keys, "_day").agg(F.sum("_n").alias("_n"), (F.min("_n") == 0).alias("_wanted"))
     days_before = (
         Window.partitionBy(*keys)
         .orderBy(F.unix_date("_day"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    is_signal = F.col("_target").isNull()
-    running = marked_targets.unionByName(marked_signals).select(
+    running = daily.select(
         *keys,
         "_day",
-        "_target",
-        F.min(F.when(is_signal, F.col("_day"))).over(days_before).alias(first_out),
-        F.sum("_n").over(days_before).alias(count_out),
+        "_wanted",
+        F.min(F.when(F.col("_n") > 0, F.col("_day"))).over(days_before).alias(first_out),
+        F.coalesce(F.sum("_n").over(days_before), F.lit(0)).cast("long").alias(count_out),
     )
-    return running.where(~is_signal).select(
-        *keys,
-        *[F.col(f"_target.{c}").alias(c) for c in target_cols],
-        F.col(first_out),
-        F.coalesce(F.col(count_out), F.lit(0)).cast("long").alias(count_out),
+    target_cols = [c for c in targets.columns if c not in keys]
+    return (
+        t.withColumn("_day", F.col(target_date))
+        .join(running.where("_wanted"), [*keys, "_day"])
+        .select(*keys, *target_cols, first_out, count_out)
     )
