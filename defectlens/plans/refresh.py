@@ -59,17 +59,19 @@ class _Run:
 
     def publish(self, tables: bool = True, verify: bool = True) -> None:
         """Point catalog names at this run's outputs (the Parquet tables only
-        when ``tables``; the BI files always) and, when ``verify``, check that
-        each reads back with the row count written."""
+        when ``tables``; the BI files always): at all of them or at none. When
+        ``verify``, each must first read back with the row count written."""
+        outputs, written = [], []
         for name, path, rows, _ in self.tables if tables else []:
-            self.store.publish(name, path)
-            published = self.spark.table(self.store.qualified(name)).count() if verify else rows
-            if published != rows:
-                raise RuntimeError(f"table {name}: wrote {rows} rows but reads back {published}")
+            outputs.append({"name": name, "path": path})
+            written.append((name, rows, self.spark.read.parquet(path)))
         for name, path, rows, _, back in self.files:
-            self.store.publish(BI_PREFIX + name, path, fmt="csv", options=READ_OPTIONS, schema=back.schema)
-            if verify and back.count() != rows:
-                raise RuntimeError(f"BI file {name}: wrote {rows} rows but reads back a different count")
+            outputs.append({"name": BI_PREFIX + name, "path": path, "fmt": "csv", "options": READ_OPTIONS, "schema": back.schema})
+            written.append((BI_PREFIX + name, rows, back))
+        for name, rows, back in written if verify else []:
+            if (found := back.count()) != rows:
+                raise RuntimeError(f"{name}: wrote {rows} rows but reads back {found}")
+        self.store.publish_all(outputs)
 
     def report(self, names: Sequence[str], with_columns: bool) -> DataFrame:
         counts = {name: (rows, cols) for name, _, rows, cols in self.tables}

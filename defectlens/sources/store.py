@@ -13,7 +13,7 @@ session's warehouse directory, which on a cluster is shared storage.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,26 +80,64 @@ class TableStore:
         fmt: str = "parquet",
         options: Mapping[str, str] | None = None,
         schema: StructType | None = None,
-    ) -> None:
-        """Point catalog table ``name`` at ``path``: an existing external table
-        is moved to the new location in one catalog change; a missing one, or
-        one with other columns, is created (with ``schema``'s column types when given, for text formats).
-        A managed table of that name is refused, since replacing it would
-        delete data this library did not write."""
+    ) -> Callable[[], object]:
+        """Point catalog table ``name`` at ``path`` (with ``schema``'s column types when
+        given, for text formats) and return a function that takes this back.
+
+        An external table with the same columns is moved to the new location in one
+        catalog change. Any other table of that name stays, as
+        ``<name>_before_<run id>``: a managed table's data is not this library's to
+        delete. A view is refused."""
         table = self.qualified(name)
         if self.database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)}")
-        if self.spark.catalog.tableExists(table):
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise RuntimeError(f"{table} is a managed table; publish under another name")
-            written = schema or self.spark.read.format(fmt).load(path).schema
-            kinds = [(f.name, f.dataType) for f in written.fields]
-            if kinds == [(f.name, f.dataType) for f in self.spark.table(table).schema.fields]:
-                self.spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION {_sql_text(path)}")
-                self.spark.sql(f"REFRESH TABLE {_quote(table)}")
-                return
+        if not self.spark.catalog.tableExists(table):
+            self._create(table, path, fmt, options, schema)
+            return lambda: self.spark.sql(f"DROP TABLE {_quote(table)}")
+        kind = self.spark.catalog.getTable(table).tableType
+        if kind not in ("EXTERNAL", "MANAGED"):
+            raise RuntimeError(f"{table} is a view; publish under another name")
+        written = schema or self.spark.read.format(fmt).load(path).schema
+        columns = [(f.name, f.dataType) for f in written.fields]
+        if kind == "EXTERNAL" and columns == [(f.name, f.dataType) for f in self.spark.table(table).schema.fields]:
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'")
+            old = details.collect()[-1]["data_type"]
+            self._move(table, path)
+            return lambda: self._move(table, old)
+        aside = f"{table}_before_{self.run_id.replace('-', '_')}"
+        self.spark.sql(f"ALTER TABLE {_quote(table)} RENAME TO {_quote(aside)}")
+
+        def back() -> None:
             # Dropping an external table leaves its files.
-            self.spark.sql(f"DROP TABLE {_quote(table)}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+            self.spark.sql(f"ALTER TABLE {_quote(aside)} RENAME TO {_quote(table)}")
+
+        try:
+            self._create(table, path, fmt, options, schema)
+        except Exception:
+            back()
+            raise
+        return back
+
+    def publish_all(self, outputs: Iterable[Mapping[str, object]]) -> None:
+        """Publish every output, each given as the arguments of :meth:`publish`; if one
+        fails, all tables are again as they were."""
+        done = []
+        try:
+            for output in outputs:
+                done.append(self.publish(**output))
+        except Exception:
+            for back in reversed(done):
+                back()
+            raise
+
+    def _move(self, table: str, path: str) -> None:
+        self.spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION {_sql_text(path)}")
+        self.spark.sql(f"REFRESH TABLE {_quote(table)}")
+
+    def _create(
+        self, table: str, path: str, fmt: str, options: Mapping[str, str] | None, schema: StructType | None
+    ) -> None:
         opts = ""
         if options:
             opts = " OPTIONS (" + ", ".join(f"{_sql_text(k)} {_sql_text(v)}" for k, v in options.items()) + ")"
@@ -115,13 +153,6 @@ class TableStore:
         self.publish(name, path)
         return self.spark.table(self.qualified(name))
 
-    def replace_all(self, tables: Iterable[tuple[str, DataFrame]]) -> dict[str, DataFrame]:
-        """Stage every table first and publish them only once all are written."""
-        staged = [(name, self.stage(name, df)) for name, df in tables]
-        for name, path in staged:
-            self.publish(name, path)
-        return {name: self.spark.table(self.qualified(name)) for name, _ in staged}
-
 
 def publish_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None) -> int:
     """Replace ``table`` in an external database over JDBC (the driver jar must

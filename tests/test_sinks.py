@@ -72,6 +72,9 @@ def test_export_marts_write_one_file_each_in_order(spark, data_dir):
     assert counts["risk_by_component"] == len(risk)
     scores = [r.risk_score for r in risk]
     assert scores == sorted(scores, reverse=True)
+    for name in refresh.MARTS:
+        files = glob.glob(_location(spark, f"bi_{name}").replace("file:", "") + "/part-*")
+        assert len(files) == 1 and open(files[0], "rb").read(3) == b"\xef\xbb\xbf"
 
 
 def test_refresh_from_responses_counts(spark, data_dir):
@@ -125,6 +128,30 @@ def test_failed_refresh_leaves_published_tables_alone(spark, data_dir, monkeypat
     assert after == before
 
 
+def test_a_table_of_any_kind_and_shape_is_replaced(spark):
+    spark.range(3).write.saveAsTable("managed_probe")
+    assert TableStore(spark).replace("managed_probe", spark.range(5)).count() == 5
+    aside = [t.name for t in spark.catalog.listTables() if t.name.startswith("managed_probe_before_")]
+    assert [spark.table(name).count() for name in aside] == [3]
+    other = spark.createDataFrame([(1, "x")], "a int, c string")
+    assert rows_of(TableStore(spark).replace("managed_probe", other)) == [(1, "x")]
+    assert spark.table("managed_probe").columns == ["a", "c"]
+
+
+def test_publishing_changes_all_tables_or_none(spark):
+    TableStore(spark).replace("same_columns", spark.range(2))
+    spark.range(3).write.saveAsTable("managed_table")
+    store = TableStore(spark)
+    names = ["same_columns", "managed_table", "new_table"]
+    outputs = [{"name": name, "path": store.stage(name, spark.range(7))} for name in names]
+    with pytest.raises(Exception, match="no_such_format"):
+        store.publish_all([*outputs, {"name": "last", "path": outputs[0]["path"], "fmt": "no_such_format"}])
+    assert spark.table("same_columns").count() == 2 and spark.table("managed_table").count() == 3
+    assert not spark.catalog.tableExists("new_table") and not spark.catalog.tableExists("last")
+    store.publish_all(outputs)
+    assert [spark.table(name).count() for name in names] == [7, 7, 7]
+
+
 AWKWARD = st.text(alphabet=st.sampled_from(list('ab ,;"\'\\\n\r\t﻿é☃#=+-')), max_size=12)
 
 
