@@ -338,20 +338,31 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{output_root(spark)}/streams/{name}", f"{checkpoint_root(spark)}/{name}"
 
 
+def _stream_source(landing_dir: str, table: str) -> str:
+    """A pattern that matches only the landed table: file streams take a single
+    file by pattern, not by name, and a folder either way."""
+    path = landing.landed_path(landing_dir, table)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_ingest_complaints(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Ingest newly landed complaint responses; the unique raw complaint table."""
+    """Ingest newly landed complaint responses; the unique raw complaint table,
+    published as ``complaints_raw_live``."""
     state, checkpoint = _stream_dirs(spark, "ingest_complaints")
-    return ingest_stream(spark, COMPLAINTS, landing.landed_path(landing_dir, "api_responses"), state, checkpoint)
+    source = _stream_source(landing_dir, "api_responses")
+    return ingest_stream(spark, COMPLAINTS, source, state, checkpoint, publish_as="complaints_raw_live")
 
 
 def stream_ingest_recalls(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Ingest newly landed recall responses; the unique raw recall table."""
+    """Ingest newly landed recall responses; the unique raw recall table,
+    published as ``recalls_raw_live``."""
     state, checkpoint = _stream_dirs(spark, "ingest_recalls")
-    return ingest_stream(spark, RECALLS, landing.landed_path(landing_dir, "api_responses"), state, checkpoint)
+    source = _stream_source(landing_dir, "api_responses")
+    return ingest_stream(spark, RECALLS, source, state, checkpoint, publish_as="recalls_raw_live")
 
 
 def stream_risk_by_component(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Fold newly landed complaint records into the live risk table."""
     state, checkpoint = _stream_dirs(spark, "risk_by_component")
-    return risk_stream(spark, landing.landed_path(landing_dir, "complaint_records"), state, checkpoint)
+    return risk_stream(spark, _stream_source(landing_dir, "complaint_records"), state, checkpoint)
 

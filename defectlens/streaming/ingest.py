@@ -100,6 +100,9 @@ class ResponseIngest:
             tag = F.lit(batch_id).cast("long")
             discovered = api.discover_models(batch).withColumnRenamed("model", "query_model")
             discovered = discovered.where(F.col("issue_type") == self.feed.issue_type).withColumn("batch", tag)
+            # Names that earlier batches discovered have unlocked their records already.
+            earlier = self._read_log("discovered").where(F.col("batch") < batch_id).select(*_KEYS)
+            discovered = discovered.join(earlier, _KEYS, "left_anti")
             discovered.write.mode("append").parquet(self._path("discovered"))
             records = self._flatten(batch).withColumn("batch", tag)
             records.write.mode("append").partitionBy("batch").parquet(self._path("records"))
@@ -143,36 +146,37 @@ class ResponseIngest:
         covering every batch the fold has read."""
         unique, rows = self._merged()
         last = rows.agg(F.max("batch")).first()[0]
-        if last is not None:
+        if last is not None and last != self.snapshots.latest_batch():
             self.snapshots.replace_buckets(int(last), [0], unique.drop("batch").withColumn(BUCKET, F.lit(0)))
 
     def start(
         self,
         source_dir: str,
         checkpoint: str | None = None,
-        files_per_batch: int = 1,
+        files_per_batch: int | None = None,
         available_now: bool = True,
     ) -> StreamingQuery:
-        """Start the stream over the response files landing in ``source_dir``."""
+        """Start the stream over the response files landing in ``source_dir``,
+        by default with Spark's own limit of files per micro-batch."""
         checkpoint = checkpoint or f"{checkpoint_root(self.spark)}/ingest_{self.feed.issue_type}"
-        stream = (
-            self.spark.readStream.schema(schemas.API_RESPONSES)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir)
-        )
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        reader = self.spark.readStream.schema(schemas.API_RESPONSES)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        writer = reader.parquet(source_dir).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
 
 def ingest_stream(spark: SparkSession, feed: Feed, source_dir: str, state_dir: str, checkpoint: str | None = None,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int | None = None, publish_as: str | None = None) -> DataFrame:
     """Process every response file available in ``source_dir`` (resuming from
-    the checkpoint) and return the unique raw table."""
+    the checkpoint), fold the log into a new snapshot and return the unique raw
+    table, published as ``publish_as`` if given."""
     ingest = ResponseIngest(spark, feed, state_dir)
     query = ingest.start(source_dir, checkpoint, files_per_batch)
     query.awaitTermination()
-    return ingest.result()
+    ingest.compact()
+    return ingest.publish(TableStore(spark), publish_as) if publish_as else ingest.result()
 
 
 __all__ = ["BUCKET", "COMPLAINTS", "RECALLS", "Feed", "ResponseIngest", "ingest_stream"]

@@ -8,6 +8,7 @@ from defectlens.plans import complaints as C
 from defectlens.plans import risk as K
 from defectlens.sources import schemas
 from defectlens.streaming.risk import StreamingRisk
+from tests.conftest import rows_of
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -99,7 +100,7 @@ def test_ingest_stream_waits_for_discovery(spark, tmp_path):
     for wave in waves:
         spark.createDataFrame(wave, schemas.API_RESPONSES).coalesce(1).write.mode("append").parquet(source)
     stream = ResponseIngest(spark, COMPLAINTS, state)
-    stream.start(source, checkpoint).awaitTermination()
+    stream.start(source, checkpoint, files_per_batch=1).awaitTermination()
     got = sorted((r.odiNumber, r.pos, r.crash, r.numberOfInjuries) for r in stream.result().collect())
     assert got == [(1, 0, "true", "2"), (2, 1, "true", "2")]
     everything = spark.createDataFrame(waves[0] + waves[1], schemas.API_RESPONSES)
@@ -108,6 +109,30 @@ def test_ingest_stream_waits_for_discovery(spark, tmp_path):
     )
 
 
+def test_repeated_discovery_copies_no_records(spark, tmp_path):
+    from defectlens.streaming.ingest import COMPLAINTS, ResponseIngest
+
+    source, state, checkpoint = str(tmp_path / "landing"), str(tmp_path / "state"), str(tmp_path / "checkpoint")
+    found = '{"results": [{"model": "MODEL Y"}]}'
+    records = response(2, "records", 2020, "MODEL Y", 200, '{"results": [{"odiNumber": 1}, {"odiNumber": 2}]}')
+    for wave in ([response(1, "models", 2020, None, 200, found), records], *([response(k, "models", 2020, None, 200, found)] for k in (3, 4))):
+        spark.createDataFrame(wave, schemas.API_RESPONSES).coalesce(1).write.mode("append").parquet(source)
+    stream = ResponseIngest(spark, COMPLAINTS, state)
+    stream.start(source, checkpoint, files_per_batch=1).awaitTermination()
+    assert spark.read.parquet(f"{state}/eligible").count() == 2 == stream.result().count()
+
+
+def test_scheduled_ingest_publishes_what_a_single_file_holds(spark, data_dir):
+    from defectlens import jobs
+    from defectlens.plans.ingest import ingest_recalls
+    from defectlens.sources import landing
+
+    folder = f"{data_dir}/odd"
+    expected = rows_of(ingest_recalls(landing.api_responses(spark, folder)))
+    assert rows_of(jobs.stream_ingest_recalls(spark, folder)) == expected
+    assert rows_of(jobs.stream_ingest_recalls(spark, folder)) == rows_of(spark.table("recalls_raw_live")) == expected
+
+
 def test_scheduled_stream_job_picks_up_new_files(spark, tmp_path):
     from defectlens import jobs
     from defectlens.sources.landing import landed_path
