@@ -9,6 +9,8 @@ from ``defectlens.sources.store`` (``spark.defectlens.root``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from defectlens.plans import calibration
 from defectlens.plans import complaints as C
 from defectlens.plans import ingest as I
 from defectlens.plans import lag as L
+from defectlens.plans import losses, outlook
 from defectlens.plans import recalls as R
 from defectlens.plans import refresh as X
 from defectlens.plans import risk as K
@@ -194,10 +197,41 @@ def top_components(spark: SparkSession, landing_dir: str) -> DataFrame:
     return K.top_components(K.risk_by_component(_components(spark, landing_dir)))
 
 
+def loss_by_component(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Claim frequency, claim severity and expected loss per model and component."""
+    return losses.loss_by_component(_clean(spark, landing_dir), landing.read_landed(spark, landing_dir, "loss_records"))
+
+
 def risk_weight_calibration(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Fit severity weights against later recalls of the same model and system."""
-    outcomes = calibration.recall_outcomes(_recalls(spark, landing_dir), _components(spark, landing_dir))
-    return calibration.fit_weights(outcomes)
+    """Fit the severity weights against the losses paid on complaints."""
+    paid = landing.read_landed(spark, landing_dir, "loss_records")
+    return calibration.fit_weights(calibration.loss_outcomes(_clean(spark, landing_dir), paid))
+
+
+# Outlook.
+
+
+def _last_fetch(*records: DataFrame) -> dt.date | None:
+    """The day of the latest fetch; no real filing or recall is dated later."""
+    days = [records.agg(F.to_date(F.max("fetched_at"))).first()[0] for records in records]
+    return max((day for day in days if day), default=None)
+
+
+def recall_backtest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per year with recalls: how well earlier complaints foresee them, by severity and by count."""
+    return outlook.recall_backtest(_recalls(spark, landing_dir), _components(spark, landing_dir))
+
+
+def time_to_recall(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per model: the share of defects still open after so many days."""
+    as_of = _last_fetch(landing.complaint_records(spark, landing_dir), landing.recall_records(spark, landing_dir))
+    return outlook.time_to_recall(_recalls(spark, landing_dir), _components(spark, landing_dir), as_of)
+
+
+def ultimate_complaints(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per model and incident year: complaints filed so far and expected in the end."""
+    fetched = _last_fetch(landing.complaint_records(spark, landing_dir))
+    return outlook.ultimate_complaints(_clean(spark, landing_dir), fetched.year - 1 if fetched else None)
 
 
 # Early-warning views.

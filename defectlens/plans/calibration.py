@@ -1,102 +1,57 @@
-"""Data-driven severity weights.
+"""Severity weights from losses instead of expert choice.
 
-The expert score weighs fire 5, crash 3, injuries 2 and deaths 10. Calibration
-replaces the expert choice with weights fitted against an outcome. The landed
-tables carry no insurance losses, so the outcome used is the one the data does
-hold: whether the complaint's model and component were later recalled (a
-recall on the same model and upper-cased main system, dated after the
-complaint was filed). A logistic regression of that outcome on the four
-severity inputs is fitted with Spark ML (distributed gradient steps over the
-component rows); its coefficients, rescaled to the expert weights' total, are
-the fitted weights. Accuracy is reported as the area under the ROC curve on
-held-out rows.
+The expert score weighs fire 5, crash 3, injuries 2 and deaths 10. A linear regression of
+the loss paid on a complaint on these four inputs tells what each is worth in money; the
+coefficients, scaled to the expert weights' total, are the fitted weights. Complaints that
+the fit has not seen tell how well both scores follow the losses.
 
-The outcome join is a per-key maximum of recall dates joined back to the
-complaint rows: no complaint x recall pairs are formed, and the per-key table
-(models x systems) is broadcast only after a bounded size check.
+Spark ML gathers the regression's sums in one distributed pass; only four coefficients
+reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from defectlens.functions import SEVERITY_WEIGHTS, normalize_key
-from defectlens.operators.sizing import broadcast_if_small
-from defectlens.plans.lag import recall_targets
+from defectlens.functions import SEVERITY_WEIGHTS
+from defectlens.plans.losses import complaint_losses
 
-KEY_BROADCAST_ROWS = 1_000_000
-LABEL = "later_recalled"
+LABEL = "loss"
+#: One complaint in so many is held out.
+HOLDOUT = 5
 
 
-def recall_outcomes(recalls_clean: DataFrame, components: DataFrame) -> DataFrame:
-    """Component rows with a dated filing, their severity inputs and a 0/1
-    label: 1 when a recall on the same model and system is dated after it."""
-    last_recall = (
-        recall_targets(recalls_clean)
-        .where(F.col("model").isNotNull() & F.col("component").isNotNull())
-        .groupBy("model", "component")
-        .agg(F.max("recall_date").alias("_last_recall"))
-    )
-    rows = components.select(
-        F.col("model_clean").alias("model"),
-        F.col("component").alias("_label_text"),
-        "complaint_date",
-        *[F.col(c).cast("double").alias(c) for c in SEVERITY_WEIGHTS],
-    ).where(F.col("complaint_date").isNotNull())
-    rows = rows.withColumn("component", normalize_key("_label_text")).drop("_label_text")
-    joined = rows.join(broadcast_if_small(last_recall, KEY_BROADCAST_ROWS), ["model", "component"], "left")
-    label = F.coalesce(F.col("_last_recall") > F.col("complaint_date"), F.lit(False)).cast("double")
-    return joined.select(*SEVERITY_WEIGHTS, label.alias(LABEL))
+def loss_outcomes(clean: DataFrame, loss_records: DataFrame) -> DataFrame:
+    """One row per complaint: its id, severity inputs and summed loss in cents (0 without payments)."""
+    inputs = [F.col(c).cast("double").alias(c) for c in SEVERITY_WEIGHTS]
+    paid = clean.select("odiNumber", *inputs).join(complaint_losses(loss_records), "odiNumber", "left")
+    return paid.select("odiNumber", *SEVERITY_WEIGHTS, F.coalesce(LABEL, F.lit(0)).cast("double").alias(LABEL))
 
 
-def fit_weights(
-    rows: DataFrame,
-    expert: Mapping[str, float] = SEVERITY_WEIGHTS,
-    holdout: float = 0.2,
-    seed: int = 7,
-) -> DataFrame:
-    """Fit a logistic regression of ``later_recalled`` on the severity inputs.
+def fit_weights(rows: DataFrame, expert: Mapping[str, float] = SEVERITY_WEIGHTS) -> DataFrame:
+    """One row per severity input: its expert weight, its coefficient (cents of loss per unit),
+    its fitted weight, the regression's intercept, and the correlation of the fitted and of
+    the expert score with the losses of held-out complaints.
 
-    Returns one row per input: the expert weight, the fitted log-odds
-    coefficient, the fitted weight (coefficients scaled so their absolute sum
-    equals the expert weights' sum), and the held-out AUC and row counts."""
-    features = list(expert)
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
-    train, test = assembled.randomSplit([1.0 - holdout, holdout], seed=seed)
-    model = LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=100, regParam=0.0).fit(train)
-    coefficients = [float(c) for c in model.coefficients]
-    # Held-out rows are scored with a column expression of the fitted
-    # coefficients (the log-odds margin), which ranks exactly as the model does.
-    margin = F.lit(float(model.intercept))
-    for name, coef in zip(features, coefficients):
-        margin = margin + F.col(name) * F.lit(coef)
-    scored = test.select(margin.alias("margin"), LABEL)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="margin", labelCol=LABEL, metricName="areaUnderROC").evaluate(
-        scored
-    )
-    total = sum(abs(c) for c in coefficients)
-    scale = sum(abs(w) for w in expert.values()) / total if total else 0.0
-    summary = model.summary
-    spark = rows.sparkSession
-    return spark.createDataFrame(
-        [
-            (
-                name,
-                float(expert[name]),
-                coef,
-                round(coef * scale, 3),
-                float(model.intercept),
-                float(auc),
-                int(summary.totalIterations),
-            )
-            for name, coef in zip(features, coefficients)
-        ],
-        "feature string, expert_weight double, coefficient double, fitted_weight double, "
-        "intercept double, holdout_auc double, iterations bigint",
+    A hash of ``odiNumber`` picks the held-out complaints, so reruns agree."""
+    held_out = F.pmod(F.xxhash64("odiNumber"), F.lit(HOLDOUT)) == 0
+    assembled = VectorAssembler(inputCols=list(expert), outputCol="features").transform(rows.where(~held_out))
+    model = LinearRegression(featuresCol="features", labelCol=LABEL).fit(assembled)
+    fitted = dict(zip(expert, map(float, model.coefficients), strict=True))
+
+    def score(weights: Mapping[str, float]):
+        return sum((F.col(name) * F.lit(float(weight)) for name, weight in weights.items()), F.lit(0.0))
+
+    fitted_corr, expert_corr = rows.where(held_out).agg(F.corr(score(fitted), LABEL), F.corr(score(expert), LABEL)).first()
+    total = sum(map(abs, fitted.values()))
+    scale = sum(map(abs, expert.values())) / total if total else 0.0
+    return rows.sparkSession.createDataFrame(
+        [(name, float(expert[name]), value, round(value * scale, 3), float(model.intercept), fitted_corr, expert_corr) for name, value in fitted.items()],
+        "feature string, expert_weight double, coefficient double, fitted_weight double, intercept double, "
+        "fitted_correlation double, expert_correlation double",
     )

@@ -157,11 +157,11 @@ FROM (
 ) AS exploded
 """
 
-_KEYED_SQL = f"""
+KEYED_SQL = f"""
 WITH c AS (
   SELECT model_clean AS model,
     nullif(regexp_replace(upper(component), '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g'), '') AS component,
-    complaint_date, odiNumber
+    complaint_date, odiNumber, is_crash, is_fire, injuries, deaths
   FROM ({COMPLAINTS_BY_COMPONENT_SQL}) AS comp
 ), r AS (
   SELECT NHTSACampaignNumber AS campaign, model_clean AS model,
@@ -171,12 +171,12 @@ WITH c AS (
   WHERE recall_date IS NOT NULL
 )"""
 
-PRIOR_MATCHES_SQL = f"""{_KEYED_SQL}
+PRIOR_MATCHES_SQL = f"""{KEYED_SQL}
 SELECT r.campaign, r.model, r.component, r.recall_date, c.odiNumber, c.complaint_date
 FROM r JOIN c ON r.model = c.model AND r.component = c.component AND c.complaint_date < r.recall_date
 """
 
-RECALL_LAG_SQL = f"""{_KEYED_SQL}
+RECALL_LAG_SQL = f"""{KEYED_SQL}
 SELECT r.campaign, r.model, r.component, min(c.complaint_date) AS first_complaint_date, r.recall_date,
   CAST(date_diff('day', min(c.complaint_date), r.recall_date) AS BIGINT) AS lag_days,
   CAST(count(*) AS BIGINT) AS n_prior_complaints
@@ -184,7 +184,7 @@ FROM r JOIN c ON r.model = c.model AND r.component = c.component AND c.complaint
 GROUP BY r.campaign, r.model, r.component, r.recall_date
 """
 
-UNMATCHED_RECALLS_SQL = f"""{_KEYED_SQL}
+UNMATCHED_RECALLS_SQL = f"""{KEYED_SQL}
 SELECT r.campaign, r.model, r.component, r.recall_date
 FROM r
 WHERE NOT EXISTS (

@@ -100,24 +100,24 @@ def top_components(risk: DataFrame, k: int = 15) -> DataFrame:
 
 
 # DuckDB statements over the landed complaint_records, used to check the plans.
-_SEVERITY_SQL = "1 + 5 * CAST(is_fire AS BIGINT) + 3 * CAST(is_crash AS BIGINT) + 2 * injuries + 10 * deaths"
+SEVERITY_SQL = "1 + 5 * CAST(is_fire AS BIGINT) + 3 * CAST(is_crash AS BIGINT) + 2 * injuries + 10 * deaths"
 
 RISK_BY_COMPONENT_SQL = f"""
 SELECT model_clean, component, CAST(count(*) AS BIGINT) AS frequency,
-  CAST(sum({_SEVERITY_SQL}) AS BIGINT) AS risk_score,
-  round_even(sum({_SEVERITY_SQL}) / count(*) * 100, 0) / 100 AS avg_severity
+  CAST(sum({SEVERITY_SQL}) AS BIGINT) AS risk_score,
+  round_even(sum({SEVERITY_SQL}) / count(*) * 100, 0) / 100 AS avg_severity
 FROM ({COMPLAINTS_BY_COMPONENT_SQL}) AS comp
 WHERE model_clean IS NOT NULL AND component IS NOT NULL AND NOT contains(upper(component), 'UNKNOWN')
 GROUP BY model_clean, component
 """
 
 _HALF_UP_SQL = (
-    f"sign(sum({_SEVERITY_SQL})) * ((200 * abs(sum({_SEVERITY_SQL})) + count(*)) // (2 * count(*))) / 100"
+    f"sign(sum({SEVERITY_SQL})) * ((200 * abs(sum({SEVERITY_SQL})) + count(*)) // (2 * count(*))) / 100"
 )
 
 RISK_SUMMARY_HALF_UP_SQL = f"""
 SELECT model_clean, component, CAST(count(*) AS BIGINT) AS frequency,
-  CAST(sum({_SEVERITY_SQL}) AS BIGINT) AS risk_score,
+  CAST(sum({SEVERITY_SQL}) AS BIGINT) AS risk_score,
   {_HALF_UP_SQL} AS avg_severity
 FROM ({COMPLAINTS_BY_COMPONENT_SQL}) AS comp
 GROUP BY model_clean, component
@@ -136,7 +136,7 @@ SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, model_clean NULLS FIRST
     AS rank, *
 FROM (
   SELECT model_clean, component, CAST(count(*) AS BIGINT) AS frequency,
-    CAST(sum({_SEVERITY_SQL}) AS BIGINT) AS risk_score,
+    CAST(sum({SEVERITY_SQL}) AS BIGINT) AS risk_score,
     {_HALF_UP_SQL} AS avg_severity
   FROM ({COMPLAINTS_BY_COMPONENT_SQL}) AS comp
   WHERE NOT (upper(component) LIKE '%UNKNOWN%')
@@ -165,8 +165,8 @@ WITH places AS (
   FROM complaint_places
 )
 SELECT state, model_clean, CAST(count(*) AS BIGINT) AS n_complaints,
-  CAST(sum({_SEVERITY_SQL}) AS BIGINT) AS risk_score,
-  round_even(sum({_SEVERITY_SQL}) / count(*) * 100, 0) / 100 AS avg_severity
+  CAST(sum({SEVERITY_SQL}) AS BIGINT) AS risk_score,
+  round_even(sum({SEVERITY_SQL}) / count(*) * 100, 0) / 100 AS avg_severity
 FROM ({CLEAN_COMPLAINTS_SQL}) AS c LEFT JOIN places USING (odiNumber)
 GROUP BY state, model_clean
 """

@@ -73,11 +73,15 @@ API_RESPONSES = _struct(
 # Where each complaint was filed from.
 COMPLAINT_PLACES = _struct(("odiNumber", _L), ("city", _S), ("state", _S))
 
+# Payments on losses reported with complaints, in cents.
+LOSS_RECORDS = _struct(("loss_id", _L), ("odiNumber", _L), ("loss_type", _S), ("paid_on", _D), ("amount", _L))
+
 LANDED = {
     "complaint_places": COMPLAINT_PLACES,
     "complaint_records": COMPLAINT_RECORDS,
     "recall_records": RECALL_RECORDS,
     "api_responses": API_RESPONSES,
+    "loss_records": LOSS_RECORDS,
 }
 
 # Fields of one complaint object in a records response. All are read as text so

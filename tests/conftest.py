@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-LANDED = ("complaint_records", "recall_records", "api_responses", "complaint_places")
+LANDED = ("complaint_records", "recall_records", "api_responses", "complaint_places", "loss_records")
 
 
 @pytest.fixture(scope="session")

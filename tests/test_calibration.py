@@ -1,50 +1,40 @@
-"""Severity-weight calibration: the outcome label against a brute-force pair
-check, and the fit's held-out accuracy on rows built with a known pattern."""
+"""Severity weights fitted against losses."""
 
 from __future__ import annotations
 
 import random
+from collections import Counter
 
-from pyspark.sql import functions as F
-
-from defectlens.functions import normalize_key
 from defectlens.plans import calibration
 from defectlens.plans import complaints as C
-from defectlens.plans import lag as L
-from defectlens.plans import recalls as R
 from defectlens.sources import landing
 
 
-def test_outcome_label_matches_pairwise_check(spark, data_dir):
-    landing_dir = f"{data_dir}/odd"
-    components = C.complaints_by_component(C.clean_complaints(landing.complaint_records(spark, landing_dir)))
-    recalls = R.clean_recalls(landing.recall_records(spark, landing_dir))
-    got = calibration.recall_outcomes(recalls, components)
-    targets = L.recall_targets(recalls).collect()
-    later = {}
-    for t in targets:
-        if t.model is not None and t.component is not None:
-            key = (t.model, t.component)
-            later[key] = max(later.get(key, t.recall_date), t.recall_date)
-    rows = components.where(F.col("complaint_date").isNotNull()).select(
-        "model_clean", normalize_key("component").alias("k"), "complaint_date"
-    )
-    expected = sum(1 for r in rows.collect() if (r.model_clean, r.k) in later and later[(r.model_clean, r.k)] > r.complaint_date)
-    assert got.where(F.col(calibration.LABEL) == 1.0).count() == expected
-    assert got.count() == rows.count()
+def test_outcomes_sum_the_payments_of_each_complaint(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    paid = landing.read_landed(spark, folder, "loss_records")
+    expected = Counter()
+    for row in paid.collect():
+        expected[row.odiNumber] += row.amount or 0
+    clean = C.clean_complaints(landing.complaint_records(spark, folder))
+    got = calibration.loss_outcomes(clean, paid).collect()
+    assert len(got) == clean.count()
+    assert all(row.loss == expected[row.odiNumber] for row in got)
+    assert any(row.loss for row in got)
 
 
-def test_fit_recovers_a_planted_pattern(spark):
-    # Made-up complaint rows: fires and deaths make a later recall likely.
+def test_fit_recovers_planted_amounts(spark):
+    # Made-up complaints: a death costs most, a crash costs nothing.
     rng = random.Random(3)
     rows = []
-    for _ in range(4000):
+    for i in range(4000):
         fire, crash = float(rng.random() < 0.2), float(rng.random() < 0.3)
         injuries, deaths = float(rng.choice([0, 0, 0, 1, 2])), float(rng.random() < 0.05)
-        p = 0.05 + 0.6 * fire + 0.3 * deaths
-        rows.append((fire, crash, injuries, deaths, float(rng.random() < p)))
-    df = spark.createDataFrame(rows, f"is_fire double, is_crash double, injuries double, deaths double, {calibration.LABEL} double")
-    weights = {r.feature: r for r in calibration.fit_weights(df).collect()}
-    assert weights["is_fire"].holdout_auc > 0.75
-    assert weights["is_fire"].fitted_weight > abs(weights["is_crash"].fitted_weight)
-    assert weights["deaths"].fitted_weight > abs(weights["injuries"].fitted_weight)
+        rows.append((i, fire, crash, injuries, deaths, 1000 + 5000 * fire + 2000 * injuries + 13000 * deaths + rng.gauss(0, 500)))
+    frame = spark.createDataFrame(rows, "odiNumber long, is_fire double, is_crash double, injuries double, deaths double, loss double")
+    found = {row.feature: row for row in calibration.fit_weights(frame).collect()}
+    assert abs(found["deaths"].fitted_weight - 13) < 0.2
+    assert abs(found["is_fire"].fitted_weight - 5) < 0.2
+    assert abs(found["injuries"].fitted_weight - 2) < 0.2
+    assert abs(found["is_crash"].fitted_weight) < 0.2
+    assert found["deaths"].fitted_correlation > found["deaths"].expert_correlation > 0.8
