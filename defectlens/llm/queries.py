@@ -73,9 +73,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def domain_relevance(spark: SparkSession, folder: str) -> DataFrame:
-    """How much more every document is like those labelled as good than like the whole corpus."""
+    """How much more every document is like those labelled as good than like the whole corpus.
+
+    The good ids grow with the corpus, so they meet the texts by a merge join at any size.
+    """
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    good = table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("wanted")).distinct()
+    good = table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("wanted")).distinct().hint("merge")
     return domain_scores(documents, learn_domain(documents.join(good, "doc_id", "left")))
 
 
