@@ -40,10 +40,13 @@ def test_risk_plan_prunes_and_stays_in_the_jvm(inputs):
         assert node not in plan
 
 
-def test_lag_plan_has_no_join(inputs):
+def test_lag_plan_joins_recalls_to_single_days_only(inputs):
     components, recalls = inputs
     plan = plan_of(L.recall_lag(recalls, components))
-    assert "Join" not in plan
+    joins = [line for line in plan.splitlines() if line.startswith("Left keys")]
+    assert len(joins) == 1 and "Left keys [3]" in joins[0] and "_day" in joins[0]
+    assert plan.count("Join condition: None") == 1  # no range of dates, so no pairs
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
     assert "Window" in plan and "HashAggregate" in plan
     assert "Python" not in plan
 
