@@ -3,8 +3,8 @@
 One model is trained on texts of the wanted kind (the target), one on all texts (the
 background). Both have the same form: a word's probability mixes how often it follows the
 word before it, how often it occurs, and an equal share for each word of the vocabulary.
-Both use one vocabulary, VOCABULARY classes of words by hash, and count pairs of classes
-in PAIRS cells; this bounds the models for any corpus, while every word is counted.
+Every word and every pair of words has a count of its own, under a 64-bit hash. The counts
+grow with the corpus, so they stay a table, which the pairs of each document join.
 """
 
 from __future__ import annotations
@@ -16,80 +16,112 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from defectlens.llm.storage import written
 from defectlens.llm.words import mixed, row_slices, word_hashes
 
-VOCABULARY = 1 << 17
-PAIRS = 1 << 20
+#: Stands for the word before a text's first one.
+START = np.uint64(0)
 #: Weights of the pair, the single word and the equal share.
 MIX = (0.5, 0.4, 0.1)
+#: A pair with at least this share of all pairs is looked up where the texts are read, which
+#: spares the join its frequent keys. There can't be more of them than 1 / FREQUENT.
+FREQUENT = 1e-6
 
 
-def _cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Class of each word, class of the word before it (VOCABULARY at a text's start), cell of the pair, first words."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word before each word, the word, and the index of each row's first one."""
     words, first = word_hashes(texts)
-    words = (words % np.uint64(VOCABULARY)).astype(np.int64)
-    before = np.append(VOCABULARY, words)[:-1] if len(words) else words
-    before[first[:-1][np.diff(first) > 0]] = VOCABULARY
-    pair = mixed((before * (VOCABULARY + 1) + words).astype(np.uint64)) % np.uint64(PAIRS)
-    return words, before, pair.astype(np.int64), first
+    before = np.append(START, words)[:-1] if len(words) else words
+    before[first[:-1][np.diff(first) > 0]] = START
+    return before, words, first
+
+
+def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mixed(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words, of words as predecessors and of pairs, side by side, for background and target."""
-    counts = np.zeros((2, 2 * VOCABULARY + 1 + PAIRS), np.int64)
+    """How often each pair occurs in some texts, and how often in those of the target."""
     for batch in batches:
         wanted = batch["wanted"].to_numpy(zero_copy_only=False).astype(bool)
         for i, j in row_slices(batch["text"]):
-            words, before, pair, first = _cells(batch["text"][i:j])
-            at = np.concatenate([words, VOCABULARY + before, 2 * VOCABULARY + 1 + pair])
-            own = np.tile(np.repeat(wanted[i:j], np.diff(first)), 3)
-            counts[0] += np.bincount(at, minlength=counts.shape[1])
-            counts[1] += np.bincount(at[own], minlength=counts.shape[1])
-    at = np.flatnonzero(counts[0])
-    yield pa.record_batch([pa.array(at.astype(np.int32)), pa.array(counts[0, at]), pa.array(counts[1, at])], ["cell", "background", "target"])
+            before, words, first = _words(batch["text"][i:j])
+            _, at, own, counts = np.unique(_pair(before, words), return_index=True, return_inverse=True, return_counts=True)
+            target = np.bincount(own, np.repeat(wanted[i:j], np.diff(first)), len(at)).astype(np.int64)
+            yield pa.record_batch([pa.array(before[at].view(np.int64)), pa.array(words[at].view(np.int64)), pa.array(counts), pa.array(target)], ["before", "word", "background", "target"])
 
 
-def learn_domain(documents: DataFrame) -> np.ndarray:
-    """Counts for both models from every document; the boolean column ``wanted`` marks the target.
+def learn_domain(documents: DataFrame) -> DataFrame:
+    """before, word, n, background and target: the bits of every pair of words in both models.
 
-    Their number is fixed by the vocabulary, so they fit the driver at any corpus size.
+    Every document counts; the boolean column ``wanted`` marks the target. Without any
+    target text, its model gives every word an equal share.
     """
     texts = documents.select(F.col("text").cast("string"), F.coalesce("wanted", F.lit(False)).alias("wanted"))
-    cells = texts.mapInArrow(_counted, "cell int, background long, target long").groupBy("cell").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-    cells = cells.toArrow()  # much smaller than rows of Python objects
-    counts = np.zeros((2, 2 * VOCABULARY + 1 + PAIRS), np.float32)
-    at = cells["cell"].to_numpy()
-    counts[0, at], counts[1, at] = cells["background"].to_numpy(), cells["target"].to_numpy()
-    return counts
+    both = lambda one, two: (F.sum("background").alias(one), F.sum("target").alias(two))
+    pairs = written(texts.mapInArrow(_counted, "before long, word long, background long, target long").groupBy("before", "word").agg(*both("background", "target")))
+    words = written(pairs.groupBy("word").agg(*both("word_background", "word_target")))
+    contexts = pairs.groupBy("before").agg(*both("before_background", "before_target"))
+    # A word or pair that occurs once tells as little as one that doesn't: without this
+    # discount, each text's own words would make it likely in the model that it trained.
+    told = lambda name: F.greatest(F.col(name) - 1, F.lit(0))
+    vocabulary, *totals = words.agg(F.count("*"), F.sum(told("word_background")), F.sum(told("word_target"))).first()
+
+    def bits(kind: str, total: int | None):
+        after = F.least(told(kind) / F.greatest(told(f"before_{kind}"), F.lit(1)), F.lit(1.0))
+        return (-F.log2(MIX[0] * after + MIX[1] * told(f"word_{kind}") / max(total or 0, 1) + MIX[2] / max(vocabulary, 1))).cast("float").alias(kind)
 
+    # Both tables grow with the corpus, so they meet the pairs by a merge join at any size.
+    joined = pairs.join(words.hint("merge"), "word").join(contexts.hint("merge"), "before")
+    return written(joined.select("before", "word", F.col("background").alias("n"), bits("background", totals[0]), bits("target", totals[1])))
 
-def domain_scores(documents: DataFrame, counts: np.ndarray) -> DataFrame:
+
+def domain_scores(documents: DataFrame, model: DataFrame) -> DataFrame:
     """doc_id, n_words, target_loss, background_loss and score of every document.
 
+    The documents have to be among those that the model counted: other pairs have no bits.
     The losses are bits per word over the whole text. ``score`` is the target's loss less
     the background's: the lower, the more a text is like the target. A null or blank text
-    has no words and null losses. Without any target text, its model gives every word an
-    equal share. Repeated rows stay rows.
+    has no words and null losses. Repeated rows stay rows.
     """
+    least = (model.agg(F.sum("n")).first()[0] or 0) * FREQUENT
+    frequent = model.where(F.col("n") >= least).drop("n").toArrow()
+    known = _pair(*(frequent[x].to_numpy().view(np.uint64) for x in ("before", "word")))
+    order = np.argsort(known)
+    known = np.append(known[order], np.uint64(2**64 - 1))
+    bits = np.stack([np.append(frequent[x].to_numpy()[order], np.float32(0)) for x in ("background", "target")])
+
+    def looked_up(texts: pa.Array):
+        before, words, first = _words(texts)
+        pair = _pair(before, words)
+        at = np.searchsorted(known[:-1], pair)
+        return before, words, first, pair, at, known[at] == pair
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of every document: its number of words and the bits of its frequent pairs."""
+        for batch in batches:
+            for i, j in row_slices(batch["text"]):
+                _, _, first, _, at, found = looked_up(batch["text"][i:j])
+                sums = [np.diff(np.append(0, np.cumsum(np.where(found, x[at], 0), dtype=np.float64))[first]) for x in bits]
+                yield pa.record_batch([batch["row"][i:j], batch["doc_id"][i:j], pa.array(np.ones(j - i, np.int64)), pa.array(np.diff(first)), *map(pa.array, sums)], ["row", "doc_id", "copies", "n_words", "background", "target"])
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A word or pair that occurs once tells as little as one that doesn't: without this
-        # discount, each text's own words would make it likely in the model that it trained.
-        word, context, pairs = np.split(np.maximum(counts - 1, 0), [VOCABULARY, 2 * VOCABULARY + 1], axis=1)
-        single = word / np.maximum(word.sum(1, keepdims=True), 1)
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct other pairs of every document, with how often it has them."""
         for batch in batches:
             for i, j in row_slices(batch["text"]):
-                words, before, pair, first = _cells(batch["text"][i:j])
-                sizes = np.diff(first)
-                losses = np.full((2, j - i), np.nan)
-                full = np.flatnonzero(sizes)
-                for k in range(2 if len(full) else 0):
-                    # A cell may count other pairs too; a word can't follow another more often than that one occurs.
-                    after = np.minimum(pairs[k, pair] / np.maximum(context[k, before], 1), 1)
-                    bits = -np.log2(MIX[0] * after + MIX[1] * single[k, words] + MIX[2] / VOCABULARY)
-                    losses[k, full] = np.add.reduceat(bits, first[full], dtype=np.float64) / sizes[full]
-                columns = [batch["doc_id"][i:j], pa.array(sizes), *(pa.array(x, from_pandas=True) for x in (losses[1], losses[0], losses[1] - losses[0]))]
-                yield pa.record_batch(columns, ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(scored, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+                before, words, first, pair, _, found = looked_up(batch["text"][i:j])
+                left = np.flatnonzero(~found)
+                rows = np.repeat(np.arange(i, j), np.diff(first))[left]
+                _, at, times = np.unique(_pair(pair[left], rows.astype(np.uint64)), return_index=True, return_counts=True)
+                yield pa.record_batch([batch["row"].take(pa.array(rows[at])), pa.array(before[left[at]].view(np.int64)), pa.array(words[left[at]].view(np.int64)), pa.array(times)], ["row", "before", "word", "times"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("row", F.xxhash64("doc_id", "text"))
+    pair = F.xxhash64("before", "word").alias("pair")
+    rare = model.where(F.col("n") < least).select(pair, "background", "target").hint("merge")
+    joined = texts.mapInArrow(others, "row long, before long, word long, times long").select("row", pair, "times").join(rare, "pair")
+    joined = joined.select("row", F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("copies"), F.lit(0).cast("long").alias("n_words"), *((F.col("times") * F.col(x).cast("double")).alias(x) for x in ("background", "target")))
+    sums = texts.mapInArrow(summed, "row long, doc_id long, copies long, n_words long, background double, target double").union(joined)
+    sums = sums.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(x).alias(x) for x in ("copies", "n_words", "background", "target")))
+    loss = lambda name: F.when(F.col("n_words") > 0, F.col(name) / F.col("n_words"))
+    found = sums.select("doc_id", (F.col("n_words") / F.col("copies")).cast("long").alias("n_words"), loss("target").alias("target_loss"), loss("background").alias("background_loss"), F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+    return found.select("doc_id", "n_words", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))
