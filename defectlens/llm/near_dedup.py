@@ -3,9 +3,10 @@
 1. Documents with equal shingle sets form a class; its smallest ``doc_id`` stands for it.
 2. Each of TREES sorted orders of the signature values puts documents with a long common
    prefix beside each other. Documents that share DEPTH values form a region; a region of
-   more than REGION documents is cut by longer prefixes until its parts are small enough.
+   more than REGION documents is first cut by longer prefixes until its parts are small enough.
 3. Within a region, documents whose signatures agree closely are chained to one of them.
-   The connected components of these chains are small neighbourhoods of documents.
+   Where a region was cut, its documents outside the largest group so found then meet all
+   others of the region. The connected components of all chains are the neighbourhoods.
 4. The full shingle sets of a neighbourhood confirm its links exactly, and the connected
    components of the confirmed links are the groups.
 
@@ -103,14 +104,15 @@ def _places(depths: list[int]):
 PLACES = "doc_id long, tree int, depth int, region long"
 
 
-def _regions(signatures: DataFrame) -> DataFrame:
-    """(doc_id, region): regions of at least two and about REGION documents at most."""
+def _regions(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, region) of regions of at least two and about REGION documents at most, and
+    (doc_id, tree, crowd, count) of the larger regions that were cut for this."""
     at_first = signatures.mapInArrow(_places([DEPTH]), PLACES)
     shared = written(at_first.groupBy("region").count().where("count > 1"))
     small = at_first.join(shared.where(F.col("count") <= REGION), "region").select("doc_id", "region")
-    crowded = written(at_first.join(shared.where(F.col("count") > REGION), "region").select("doc_id", "tree"))
+    crowded = written(at_first.join(shared.where(F.col("count") > REGION), "region").select("doc_id", "tree", F.col("region").alias("crowd"), "count"))
     deeper = signatures.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi")
-    deeper = deeper.mapInArrow(_places(list(range(DEPTH + 1, LEVELS + 1))), PLACES).join(crowded, ["doc_id", "tree"])
+    deeper = deeper.mapInArrow(_places(list(range(DEPTH + 1, LEVELS + 1))), PLACES).join(crowded.select("doc_id", "tree"), ["doc_id", "tree"])
     sizes = deeper.groupBy("region").count()
     # The shortest prefix with few enough documents; if even the longest has too many, its
     # documents are dealt into parts, in another way for each tree.
@@ -121,7 +123,7 @@ def _regions(signatures: DataFrame) -> DataFrame:
         .groupBy("doc_id", "tree")
         .agg(F.min_by(F.struct("region", parts.alias("part")), "depth").alias("at"))
     )
-    return small.union(chosen.select("doc_id", F.xxhash64("at.region", "at.part").alias("region")))
+    return small.union(chosen.select("doc_id", F.xxhash64("at.region", "at.part").alias("region"))), crowded
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -211,13 +213,13 @@ def _confirmed(percent: int):
     return confirmed
 
 
-def _parts(members: DataFrame) -> DataFrame:
-    """(component, parts): how many blocks the shingles of each component fill."""
-    return members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
+def _parts(members: DataFrame, most: int) -> DataFrame:
+    """(component, parts): how many blocks of size ``most`` the documents of each component fill."""
+    return members.groupBy("component").agg(F.ceil(F.sum("size") / most).alias("parts"))
 
 
 def _blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(doc_id, block) from (doc_id, n_shingles, component).
+    """(doc_id, block) from (doc_id, size, component).
 
     A neighbourhood is one block if its sets are small enough together. Otherwise its
     documents are dealt into parts and each pair of parts is a block; beyond BLOCKS
@@ -231,17 +233,17 @@ def _blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
     return dealt.select("doc_id", F.when(F.col("parts") <= BLOCKS, pair).otherwise(again).alias("block"))
 
 
-def _open_blocks(members: DataFrame, large: DataFrame, linked: DataFrame) -> DataFrame:
-    """(doc_id, block) for what :func:`_blocks` leaves open in neighbourhoods of more than BLOCKS parts.
+def _open_blocks(members: DataFrame, large: DataFrame, linked: DataFrame, most: int) -> DataFrame:
+    """(doc_id, block) for the pairs that are still open in the components of ``large``, which were compared in parts.
 
-    Most of such a neighbourhood is one group by now (``linked``). The blocks bring every
+    Most of such a component is one group by now (``linked``). The blocks bring every
     document outside its largest group together with every other document once.
     """
     grouped = members.join(large, "component").join(linked.select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "doc_id", "left")
-    grouped = written(grouped.select("doc_id", "n_shingles", "component", "parts", F.coalesce("group", "doc_id").alias("group")))
+    grouped = written(grouped.select("doc_id", "size", "component", "parts", F.coalesce("group", "doc_id").alias("group")))
     largest = grouped.groupBy("component", "group").count().groupBy("component").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
     outside = grouped.join(largest, "component").where("group != largest")
-    shares = _parts(outside).withColumnRenamed("parts", "shares")
+    shares = _parts(outside, most).withColumnRenamed("parts", "shares")
     block = lambda part, share: F.xxhash64("component", part, share).alias("block")
     every = grouped.join(shares, "component").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
     others = outside.join(shares, "component").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
@@ -249,6 +251,23 @@ def _open_blocks(members: DataFrame, large: DataFrame, linked: DataFrame) -> Dat
     return every.union(others.select("doc_id", block(F.col("part"), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("shares"))))).distinct()
 
 
+def _neighbourhoods(signatures: DataFrame) -> DataFrame:
+    """(node, component): documents that chains of close signatures connect, from (doc_id, signature)."""
+
+    def links(regions: DataFrame) -> DataFrame:
+        placed = regions.join(signatures, "doc_id").repartition("region").sortWithinPartitions("region", "doc_id")
+        return placed.mapInArrow(_near, "a long, b long")
+
+    regions, crowded = _regions(signatures)
+    near = components(links(regions))
+    if crowded.isEmpty():
+        return near
+    # In a longer prefix, a document may have lost those that share only DEPTH values with it.
+    members = crowded.select("doc_id", F.lit(1).alias("size"), F.col("crowd").alias("component"))
+    blocks = _open_blocks(members, _parts(members, REGION), near, REGION)
+    return components(links(blocks.withColumnRenamed("block", "region")).union(near))
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -264,19 +283,18 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     sketches = written(texts.mapInArrow(_sketches, "doc_id long, n_shingles long, digest binary, signature binary"))
     classes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"), F.count("*").alias("copies"))
     classes = written(classes.select("digest", "copies", "first.*"))
-    placed = _regions(classes.select("doc_id", "signature")).join(classes.select("doc_id", "signature"), "doc_id")
-    near = components(placed.repartition("region").sortWithinPartitions("region", "doc_id").mapInArrow(_near, "a long, b long"))
-    members = written(classes.select("doc_id", "n_shingles").join(near.withColumnRenamed("node", "doc_id"), "doc_id"))
+    near = _neighbourhoods(classes.select("doc_id", "signature"))
+    members = written(classes.select("doc_id", F.col("n_shingles").alias("size")).join(near.withColumnRenamed("node", "doc_id"), "doc_id"))
 
     def links(blocks: DataFrame) -> DataFrame:
         dealt = blocks.join(texts, "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
         return dealt.mapInArrow(_confirmed(percent), "a long, b long")
 
-    sizes = _parts(members)
+    sizes = _parts(members, BLOCK_SHINGLES)
     linked = components(links(_blocks(members, sizes)))
     large = sizes.where(F.col("parts") > BLOCKS)
     if not large.isEmpty():
-        linked = components(links(_open_blocks(members, large, linked)).union(linked))
+        linked = components(links(_open_blocks(members, large, linked, BLOCK_SHINGLES)).union(linked))
     groups = classes.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").where("copies > 1 or component is not null").select("digest", F.coalesce("component", "doc_id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return sketches.join(groups, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
