@@ -17,6 +17,10 @@ from defectlens.llm.queries import table, tokenized
 from defectlens.llm.storage import written
 
 
+#: Hundredths of common shingles from which documents count as near copies.
+NEAR_PERCENT = 80
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: those without a letter."""
     found = identify_languages(docs, learn_languages(docs))
@@ -24,8 +28,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each near-duplicate group, and one row of it."""
+    found = near_duplicates(docs, NEAR_PERCENT).groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("copies"))
+    found = written(found.where("not kept or copies > 1"))
+    single = docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.join(found.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return single.union(repeated.dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

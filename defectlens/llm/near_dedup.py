@@ -32,13 +32,13 @@ TREES = 16
 #: Signature values of one tree: the longest prefix.
 LEVELS = 8
 #: Common values that make two documents candidates. At similarity 0.85, a pair is missed by
-#: all 16 trees with a chance of 2.4e-7.
+#: all 16 trees with a chance of 2.4e-7, at 0.80 of 1.0e-5.
 DEPTH = 3
 #: Most documents whose signatures one region compares.
 REGION = 4096
-#: Share of equal signature values from which a pair is worth a full comparison: 4.5 standard
-#: deviations below a similarity of 0.85 with 128 values.
-AGREEMENT = 0.71
+#: A pair is worth a full comparison if the share of equal signature values is at most so many
+#: standard deviations below the similarity sought.
+DEVIATIONS = 4.5
 #: Most shingles of the documents in a part of a neighbourhood, and most parts of which all pairs
 #: are compared; in larger neighbourhoods, only documents outside the main group meet all others.
 BLOCK_SHINGLES = 500_000
@@ -157,8 +157,10 @@ def _chained(count: int, alike) -> np.ndarray:
     return root
 
 
-def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _near(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Chains of documents with close signatures within each region."""
+    sought = percent / 100
+    agreement = sought - DEVIATIONS * (sought * (1 - sought) / (TREES * LEVELS)) ** 0.5
     for table in _groups(batches, "region"):
         table = table.combine_chunks()
         ids, regions = table["doc_id"].to_numpy(), table["region"].to_numpy()
@@ -167,11 +169,11 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roots = np.arange(len(ids))
         pairs = begins[:-1][np.diff(begins) == 2]
         for part in np.array_split(pairs, len(pairs) // 10_000 + 1):
-            roots[part + 1] -= (values[part] == values[part + 1]).mean(1) >= AGREEMENT
+            roots[part + 1] -= (values[part] == values[part + 1]).mean(1) >= agreement
         for i, j in zip(begins[:-1], begins[1:], strict=True):
             if j - i > 2:
                 own = values[i:j]
-                roots[i:j] = i + _chained(j - i, lambda a, others, own=own: (own[others] == own[a]).mean(1) >= AGREEMENT)
+                roots[i:j] = i + _chained(j - i, lambda a, others, own=own: (own[others] == own[a]).mean(1) >= agreement)
         linked = np.flatnonzero(roots != np.arange(len(ids)))
         yield pa.record_batch([pa.array(ids[linked]), pa.array(ids[roots[linked]])], ["a", "b"])
 
@@ -251,12 +253,12 @@ def _open_blocks(members: DataFrame, large: DataFrame, linked: DataFrame, most:
     return every.union(others.select("doc_id", block(F.col("part"), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("shares"))))).distinct()
 
 
-def _neighbourhoods(signatures: DataFrame) -> DataFrame:
+def _neighbourhoods(signatures: DataFrame, percent: int) -> DataFrame:
     """(node, component): documents that chains of close signatures connect, from (doc_id, signature)."""
 
     def links(regions: DataFrame) -> DataFrame:
         placed = regions.join(signatures, "doc_id").repartition("region").sortWithinPartitions("region", "doc_id")
-        return placed.mapInArrow(_near, "a long, b long")
+        return placed.mapInArrow(lambda batches: _near(batches, percent), "a long, b long")
 
     regions, crowded = _regions(signatures)
     near = components(links(regions))
@@ -283,7 +285,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     sketches = written(texts.mapInArrow(_sketches, "doc_id long, n_shingles long, digest binary, signature binary"))
     classes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"), F.count("*").alias("copies"))
     classes = written(classes.select("digest", "copies", "first.*"))
-    near = _neighbourhoods(classes.select("doc_id", "signature"))
+    near = _neighbourhoods(classes.select("doc_id", "signature"), percent)
     members = written(classes.select("doc_id", F.col("n_shingles").alias("size")).join(near.withColumnRenamed("node", "doc_id"), "doc_id"))
 
     def links(blocks: DataFrame) -> DataFrame:
