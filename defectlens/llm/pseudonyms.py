@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
 PHONE = r"\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d/-]|\.\d)"
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PERSONAL = rf"{MAIL}|(?=[+\d])(?:{PHONE}|{ADDRESS}|{DATE}|{CARD})"
+#: Groups of digits, 13 digits or more in all, up to the next value of another kind. A full stop
+#: before them belongs to a number unless it ends a word.
+CARDS = rf"(?<![\d-])(?<!(?:^|\P{{L}})\.)(?=\d(?:[ -]?\d){{12}})\d++(?!-(?!\d))(?:[ -](?!{MAIL}|{ADDRESS}|{DATE})\d++(?!-(?!\d)))*+"
+PERSONAL = rf"{MAIL}|(?=[+\d])(?:{PHONE}|{ADDRESS}|{DATE}|{CARDS})"
 #: Days from 1900-01-01 to 2099-12-31: 17 * 4297.
 DAYS = (17, 4297)
 
@@ -90,11 +92,35 @@ def _filled(form: Column, digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
+    """The pseudonym of a card number with a right check digit."""
     digits = F.regexp_replace(value, "[ -]", "")
     body = permuted_text(digits.substr(F.lit(1), F.length(digits) - 1), key)
     check = lambda text: F.concat(text, ((10 - luhn_sum(F.concat(text, F.lit("0"))) % 10) % 10).cast("string"))
     checked = F.transform(F.array(body), check)[0]
-    return F.when(luhn_sum(digits) % 10 == 0, F.transform(F.array(checked), lambda x: _filled(value, x))[0])
+    return F.transform(F.array(checked), lambda x: _filled(value, x))[0]
+
+
+def _cards(value: Column, key: str) -> Column:
+    """``value`` with its card numbers replaced, and their number.
+
+    From each group of digits on, the longest run of whole groups with 13 to 19 digits and
+    a right check digit is a card number; the search goes on behind it.
+    """
+    is_card = lambda run: (run != "") & (luhn_sum(F.regexp_replace(run, "[ -]", "")) % 10 == 0)
+
+    def searched(groups: Column) -> Column:
+        def put(s: Column, k: Column) -> Column:
+            ahead = F.array_join(F.slice(groups, k, 19), "")
+            runs = F.transform(F.array(ahead), lambda x: F.array(*(F.regexp_extract(x, rf"^[ -]?\d(?:[ -]?\d){{{n}}}(?!\d)", 0) for n in range(18, 11, -1))))[0]
+            card = F.get(F.filter(runs, is_card), F.lit(0))
+            taken = lambda x: F.struct(F.concat(s["text"], _card(x, key)).alias("text"), (k + F.size(F.split(F.ltrim(x), "[ -]")) - F.startswith(x, F.lit("-")).cast("int")).alias("next"), (s["n"] + 1).alias("n"))
+            passed = F.struct(F.concat(s["text"], F.get(groups, k - 1)).alias("text"), (k + 1).alias("next"), s["n"].alias("n"))
+            return F.when(k < s["next"], s).otherwise(F.transform(F.array(card), lambda x: F.when(x.isNull(), passed).otherwise(taken(x)))[0])
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), F.struct(F.lit("").alias("text"), F.lit(1).alias("next"), F.lit(0).alias("n")), put)
+
+    found = F.transform(F.array(F.split(value, "(?=[ -])")), searched)[0]
+    return F.transform(F.array(found), lambda s: F.struct(F.when(s["n"] > 0, s["text"]).alias("text"), s["n"].alias("n")))[0]
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -127,16 +153,18 @@ def _date(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of a text that PERSONAL matches; null if it fails its check."""
+    """For a text that PERSONAL matches, its pseudonym (null if it fails its check) and the number of values replaced."""
     is_form = lambda form: value.rlike(f"^(?:{form})$")
     mail = F.concat(permuted_text(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1))
-    return (
+    one = lambda text: F.transform(F.array(text), lambda x: F.struct(x.alias("text"), x.isNotNull().cast("int").alias("n")))[0]
+    other = (
         F.when(F.contains(value, F.lit("@")), mail)
         .when(F.startswith(value, F.lit("+")), _phone(value, key))
         .when(is_form(ADDRESS), _address(value, key))
         .when(is_form(DATE), _date(value, key))
-        .otherwise(_card(value, key))
     )
+    is_other = value.rlike("[@+]") | is_form(ADDRESS) | is_form(DATE)
+    return F.when(is_other, one(other)).otherwise(_cards(value, key))
 
 
 def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
@@ -151,6 +179,6 @@ def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
     held = texts.where(F.col("text").rlike(r"[\d@]"))
     values = F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))
     found = held.select("doc_id", F.split("text", PERSONAL, -1).alias("between"), F.transform(values, lambda x: F.struct(x.alias("old"), pseudonym(x, key).alias("new"))).alias("values"))
-    whole = F.array_join(F.zip_with("between", "values", lambda a, b: F.concat(a, F.coalesce(b["new"], b["old"], F.lit("")))), "")
-    replaced = F.size(F.filter("values", lambda x: x["new"].isNotNull()))
+    whole = F.array_join(F.zip_with("between", "values", lambda a, b: F.concat(a, F.coalesce(b["new"]["text"], b["old"], F.lit("")))), "")
+    replaced = F.aggregate("values", F.lit(0), lambda n, x: n + x["new"]["n"])
     return found.select("doc_id", whole.alias("text"), replaced.cast("long").alias("n_replaced")).where("n_replaced > 0")
