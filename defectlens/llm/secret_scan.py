@@ -1,10 +1,9 @@
 """Secrets in texts: known forms by pattern, unknown ones by character Markov models.
 
-Two models give the probability of each character after the one before it: one for
-random strings, one for ordinary words and identifiers. A string whose log-likelihood
-ratio is high enough is reported as ``random``. The known forms found in a sample of the
-texts are the labelled random strings; the other strings of the sample are the ordinary
-ones.
+Two models give the probability of each character after the one before it. In random
+strings, all characters of the string's alphabet are equally likely. The model of ordinary
+strings is trained on a sample of the texts, and on identifiers made from their words. A
+string whose log-likelihood ratio is high enough is reported as ``random``.
 """
 
 from __future__ import annotations
@@ -24,14 +23,16 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Strings that the models judge: 16 characters or more, among them a digit and a letter.
-STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: Strings that the models judge: 12 characters or more, among them a letter.
+STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
+#: Alphabets of random strings with their sizes, the smallest first.
+ALPHABETS = [(size, re.compile(f"[{letters}]+")) for size, letters in ((16, "0-9a-f"), (16, "0-9A-F"), (36, "0-9a-z"), (36, "0-9A-Z"), (52, "A-Za-z"), (62, "0-9A-Za-z"), (64, "0-9A-Za-z+/"), (64, "0-9A-Za-z_-"))]
 ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{4,}")
 #: Most documents that the models are trained on.
 SAMPLE = 4000
 #: Log-likelihood ratio per character (natural logarithm) from which a string is reported.
-#: Random strings of letters and digits reach 5 to 6, identifiers with numbers 3 at most.
-THRESHOLD = 4.0
+#: Identifiers made from the words of held-out texts stay below 1, words below 0.2.
+THRESHOLD = 1.5
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -45,43 +46,51 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("ascii"), np.uint8)
 
 
+def identifiers(text: str) -> list[str]:
+    """Identifiers as programs have them, in six styles, from the words of a text."""
+    words, made = re.findall(r"[A-Za-z]{2,}", text), []
+    for k in range(len(words) // 3):
+        a, b, c = (word.lower() for word in words[3 * k : 3 * k + 3])
+        n = (3 * k * 7919 + len(text)) % 10 ** (1 + k % 4)
+        styles = (f"{a}_{b}_{c}_{n}", f"{a}{b.title()}{c.title()}{n}", f"{a}_{b}_{c}_{n}".upper(), f"{a}-{n}-{b}-{c}", f"{a}/{b}/{c}{n}", f"{a.title()}{b.title()}{n}{c.title()}")
+        made.append(styles[k % 6])
+    return made
+
+
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each character follows another in random strings (1) and ordinary ones (0)."""
-    counts = np.zeros((2, 128, 128), np.int64)
+    """How often each character follows another in ordinary strings."""
+    counts = np.zeros((128, 128), np.int64)
     for batch in batches:
         for text in batch["text"].to_pylist():
-            at = 0
-            for start, kind, end in known_secrets(text or ""):
-                if start >= at:
-                    value = ASSIGN.fullmatch(text, start, end)[2] if kind == 0 else text[start:end]
-                    codes = _codes(value)
-                    np.add.at(counts[1], (codes[:-1], codes[1:]), 1)
-                    at = end
-            codes = _codes(" ".join(x for x in ORDINARY.findall(text or "") if not HEX.search(x) and not ACCESS.search(x)))
-            np.add.at(counts[0], (codes[:-1], codes[1:]), 1)
-    kind, one, two = np.nonzero(counts)
-    yield pa.record_batch([pa.array(x.astype(np.int32)) for x in (kind, one, two)] + [pa.array(counts[kind, one, two])], ["kind", "one", "two", "n"])
+            words = [x for x in ORDINARY.findall(text or "") if not HEX.search(x) and not ACCESS.search(x)]
+            codes = _codes(" ".join([*words, *identifiers(text or "")]))
+            np.add.at(counts, (codes[:-1], codes[1:]), 1)
+    one, two = np.nonzero(counts)
+    yield pa.record_batch([pa.array(one.astype(np.int32)), pa.array(two.astype(np.int32)), pa.array(counts[one, two])], ["one", "two", "n"])
 
 
 def learn_randomness(documents: DataFrame, sample: int = SAMPLE) -> np.ndarray:
-    """Log-likelihood ratio of each pair of ASCII characters, from at most ``sample`` whole texts.
-
-    Where the sample has no random strings, every character is equally likely in them.
-    """
-    pairs = bounded_sample(documents.select("doc_id", "text"), sample).select("text").mapInArrow(_pairs, "kind int, one int, two int, n long")
-    counts = np.zeros((2, 128, 128))
-    for row in pairs.groupBy("kind", "one", "two").agg(F.sum("n").alias("n")).collect():
-        counts[row["kind"], row["one"], row["two"]] = row["n"]
+    """How unlikely each ASCII character is after another in ordinary strings (negative
+    natural logarithm), from at most ``sample`` whole texts."""
+    pairs = bounded_sample(documents.select("doc_id", "text"), sample).select("text").mapInArrow(_pairs, "one int, two int, n long")
+    counts = np.zeros((128, 128))
+    for row in pairs.groupBy("one", "two").agg(F.sum("n").alias("n")).collect():
+        counts[row["one"], row["two"]] = row["n"]
     letters = _codes("+/=_-0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
-    usual = np.full((2, 128), 1 / len(letters))
-    usual[0] = counts[0].sum(0) + 0.5
-    usual[0] /= usual[0, letters].sum()
+    usual = counts.sum(0) + 0.5
+    usual /= usual[letters].sum()
     # A rare first character leaves the second as likely as it is in general.
-    chances = (counts + 50 * usual[:, None, :]) / (counts[:, :, letters].sum(2, keepdims=True) + 50)
-    return np.log(chances[1]) - np.log(chances[0])
+    return -np.log((counts + 50 * usual) / (counts[:, letters].sum(1, keepdims=True) + 50))
+
+
+def randomness(text: str, unlikely: np.ndarray) -> float:
+    """Log-likelihood ratio per character of a random string of the text's alphabet to an ordinary string."""
+    codes = _codes(text)
+    size = next((size for size, form in ALPHABETS if form.fullmatch(text)), 67)
+    return unlikely[codes[:-1], codes[1:]].mean() - np.log(size)
 
 
-def find_secrets(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
+def find_secrets(documents: DataFrame, unlikely: np.ndarray) -> DataFrame:
     """doc_id and spans of every document; a span has kind, start and end (code points, end
     exclusive). Known forms always stay; ``random`` spans never overlap them. A null text
     has no spans, and repeated rows stay rows."""
@@ -93,8 +102,7 @@ def find_secrets(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
             for text in batch["text"].to_pylist():
                 spans = known_secrets(text or "")
                 for m in STRING.finditer(text or ""):
-                    codes = _codes(m[0])
-                    if ratios[codes[:-1], codes[1:]].mean() >= THRESHOLD and not any(a < m.end() and m.start() < b for a, _, b in spans):
+                    if randomness(m[0], unlikely) >= THRESHOLD and not any(a < m.end() and m.start() < b for a, _, b in spans):
                         spans.append((m.start(), 3, m.end()))
                 rows.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(spans)])
             yield pa.record_batch([batch["doc_id"], pa.array(rows, kind)], ["doc_id", "spans"])
