@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 
 from defectlens.llm.decontaminate import contaminated
 from defectlens.llm.domain_score import domain_scores, learn_domain
+from defectlens.llm.filter_audit import audit_flags, filter_orders, subset_survivors
 from defectlens.llm.language import identify_languages, learn_languages
 from defectlens.llm.mixing import mix_sources
 from defectlens.llm.near_dedup import near_duplicates
 from defectlens.llm.pseudonyms import pseudonymised
 from defectlens.llm.secret_scan import KINDS, find_secrets, learn_randomness
-from defectlens.llm.storage import shared_folder
+from defectlens.llm.storage import shared_folder, written
+from defectlens.llm.token_alignment import align_tokens, link_counts, link_strength
 from defectlens.llm.token_store import token_checksums, write_tokens
 from defectlens.llm.toxicity import learn_toxicity, toxicity
 
 TOKENIZER = "word_bpe_49k.json"
+#: The two tokenizers whose tokens are aligned.
+ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: The setting that holds the key of the pseudonyms; without it, they are for trials only.
 KEY_SETTING = "spark.defectlens.pseudonym.key"
 
@@ -98,3 +102,21 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def private_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with personal values, with these replaced by pseudonyms."""
     return pseudonymised(table(spark, folder, "documents"), spark.conf.get(KEY_SETTING, "trial"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how common their links are in the corpus."""
+    files = [str(Path(os.environ["TOKENIZER_DIR"], name)) for name in ALIGNED]
+    found = align_tokens(table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    found = written(found.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"))
+    strong = link_strength(found, link_counts(found))
+    return strong.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in each of their orders, by language, and how many good or toxic documents go."""
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    flags = audit_flags(table(spark, folder, "documents")).join(labels, "doc_id", "left")
+    lost = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return filter_orders(subset_survivors(flags, "ABCDE", lost), "ABCDE", list(lost))
