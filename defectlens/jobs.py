@@ -18,7 +18,7 @@ from defectlens.plans import calibration
 from defectlens.plans import complaints as C
 from defectlens.plans import ingest as I
 from defectlens.plans import lag as L
-from defectlens.plans import losses, outlook
+from defectlens.plans import losses, outlook, scheduled
 from defectlens.plans import recalls as R
 from defectlens.plans import refresh as X
 from defectlens.plans import risk as K
@@ -355,6 +355,15 @@ def refresh_from_responses(spark: SparkSession, landing_dir: str) -> DataFrame:
     return X.refresh_from_responses(TableStore(spark), landing.api_responses(spark, landing_dir))
 
 
+def scheduled_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Merge newly fetched complaints and recalls into the published tables; what changed per
+    table. The first run builds the tables from the landed records."""
+    if not spark.catalog.tableExists("complaints_clean"):
+        records = landing.complaint_records(spark, landing_dir), landing.recall_records(spark, landing_dir)
+        scheduled.build_stored(TableStore(spark), *records)
+    return scheduled.scheduled_refresh(TableStore(spark), landing.api_responses(spark, landing_dir))
+
+
 def merge_complaint_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Upsert freshly ingested complaints into the published clean complaint table."""
     return X.merge_complaint_refresh(

@@ -1,15 +1,17 @@
-"""Keyed upsert of a batch of fresh rows into a stored table."""
+"""Keyed upsert of a batch of fresh rows into a stored table, and what it changed."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def upsert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key present in either side: keys in ``fresh`` take the fresh
-    row, all others keep the stored row. ``fresh`` must hold one row per key.
+    row, all others keep the stored row. ``fresh`` must hold one row per key; NULL is
+    a key like any other.
 
     The stored rows are only compared with the keys of the fresh ones, which
     Spark broadcasts while they are few, so a small refresh neither shuffles nor
@@ -17,5 +19,26 @@ def upsert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFram
     Applying the same ``fresh`` twice gives the same table.
     """
     keys = list(keys)
-    kept = stored.join(fresh.select(*keys), keys, "left_anti")
+    renewed = fresh.select(*[F.col(key).alias(f"_new_{key}") for key in keys])
+    same = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
+    kept = stored.join(renewed, same, "left_anti")
     return kept.select(*stored.columns).unionByName(fresh.select(*stored.columns))
+
+
+def changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row that compares two versions of a table, each with one row per key: n_before,
+    n_after, n_added, n_removed and n_changed (keys in both where another column differs).
+
+    NULLs are equal, in keys too. Both versions need the same columns. Only keys and
+    digests of the other columns are shuffled, so long texts stay where they are read.
+    """
+    others = [name for name in after.columns if name not in keys]
+    # Hashes pass over NULLs, so which columns are NULL goes in as well.
+    values = [*(F.col(name) for name in others), *(F.col(name).isNull() for name in others)]
+    digest = F.struct(F.xxhash64(*values), F.xxhash64(F.lit("again"), *values))
+    version = lambda rows, is_new: rows.select(*keys, digest.alias("_digest"), F.lit(is_new).alias("_new"))
+    of = lambda is_new: F.max(F.when(F.col("_new") == is_new, F.col("_digest")))
+    paired = version(before, False).unionByName(version(after, True)).groupBy(*keys).agg(of(False).alias("_old"), of(True).alias("_new"))
+    count = lambda found, name: F.count(F.when(found, 1)).alias(name)
+    old, new = F.col("_old").isNotNull(), F.col("_new").isNotNull()
+    return paired.agg(count(old, "n_before"), count(new, "n_after"), count(~old, "n_added"), count(~new, "n_removed"), count(F.col("_old") != F.col("_new"), "n_changed"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from defectlens.functions.text import UNKNOWN, contains_token, empty_to_null, fill_label, strip
 
@@ -42,6 +43,13 @@ def union_batches(*frames: DataFrame) -> DataFrame:
     return out
 
 
+def conformed(df: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` with its types: those that ``df`` lacks are NULL, and
+    others that it has are left out."""
+    empty = df.sparkSession.createDataFrame([], schema)
+    return union_batches(empty, select_existing(df, schema.names).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields if f.name in df.columns]))
+
+
 def explode_labels(
     df: DataFrame,
     column: str,

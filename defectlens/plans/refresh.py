@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from defectlens.operators.merge import upsert
 from defectlens.plans import complaints as C
@@ -29,14 +30,14 @@ from defectlens.sources.store import TableStore
 BI_PREFIX = "bi_"
 
 
-class _Run:
+class Run:
     """Stages outputs of one run and counts the rows each write produced."""
 
     def __init__(self, store: TableStore):
         self.store = store
         self.spark = store.spark
         self.tables: list[tuple[str, str, int, int]] = []  # name, path, rows, columns
-        self.files: list[tuple[str, str, int, int, DataFrame]] = []
+        self.files: list[tuple[str, str, int, int, StructType]] = []
 
     def table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return it read back from the files."""
@@ -46,32 +47,28 @@ class _Run:
         self.tables.append((name, path, rows, len(df.columns)))
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def bi_file(self, name: str, df: DataFrame, sort_by: list | None = None) -> DataFrame:
+    def bi_file(self, name: str, df: DataFrame, sort_by: list | None = None) -> None:
         """Write a BI mart as one file with a byte-order mark, its rows in
-        ``sort_by`` order."""
-        path = self.store.location("bi", name)
+        ``sort_by`` order; :meth:`publish` puts it in its place."""
+        path = self.store.location("bi_new", name)
         observation = Observation(f"rows_bi_{name}")
         write_csv(df, path, bom=True, single_file=True, sort_by=sort_by, rows=observation)
-        rows = int(observation.get["n"])
-        back = read_csv(self.spark, path, df.schema)
-        self.files.append((name, path, rows, len(df.columns), back))
-        return back
+        self.files.append((name, path, int(observation.get["n"]), len(df.columns), df.schema))
 
     def publish(self, tables: bool = True, verify: bool = True) -> None:
         """Point catalog names at this run's outputs (the Parquet tables only
         when ``tables``; the BI files always): at all of them or at none. When
         ``verify``, each must first read back with the row count written."""
-        outputs, written = [], []
-        for name, path, rows, _ in self.tables if tables else []:
-            outputs.append({"name": name, "path": path})
-            written.append((name, rows, self.spark.read.parquet(path)))
-        for name, path, rows, _, back in self.files:
-            outputs.append({"name": BI_PREFIX + name, "path": path, "fmt": "csv", "options": READ_OPTIONS, "schema": back.schema})
-            written.append((BI_PREFIX + name, rows, back))
-        for name, rows, back in written if verify else []:
-            if (found := back.count()) != rows:
-                raise RuntimeError(f"{name}: wrote {rows} rows but reads back {found}")
-        self.store.publish_all(outputs)
+        outputs = [{"name": name, "path": path} for name, path, *_ in self.tables if tables]
+        for name, _, _, _, schema in self.files:
+            outputs.append({"name": BI_PREFIX + name, "path": self.store.file_folder(name), "fmt": "csv", "options": READ_OPTIONS, "schema": schema})
+        if verify:
+            written = [(name, rows, self.spark.read.parquet(path)) for name, path, rows, _ in self.tables if tables]
+            written += [(name, rows, read_csv(self.spark, path, schema)) for name, path, rows, _, schema in self.files]
+            for name, rows, back in written:
+                if (found := back.count()) != rows:
+                    raise RuntimeError(f"{name}: wrote {rows} rows but reads back {found}")
+        self.store.publish_all(outputs, {name: path for name, path, *_ in self.files})
 
     def report(self, names: Sequence[str], with_columns: bool) -> DataFrame:
         counts = {name: (rows, cols) for name, _, rows, cols in self.tables}
@@ -83,15 +80,16 @@ class _Run:
 
 def export_mart(store: TableStore, name: str, mart: DataFrame, sort_by: list | None = None) -> DataFrame:
     """Write one BI mart as a single header CSV file with a byte-order mark, in
-    ``sort_by`` order, publish it as ``bi_<name>`` and return it read back.
+    ``sort_by`` order, in the place of the one before it; publish it as ``bi_<name>``
+    and return it read back.
     Marts are aggregates whose size is bounded by their group count."""
-    run = _Run(store)
-    back = run.bi_file(name, mart, sort_by=sort_by)
+    run = Run(store)
+    run.bi_file(name, mart, sort_by=sort_by)
     run.publish(verify=False)
-    return back
+    return read_csv(store.spark, store.file_folder(name), mart.schema)
 
 
-def _build_processed(run: _Run, complaint_records: DataFrame, recall_records: DataFrame) -> dict[str, DataFrame]:
+def _build_processed(run: Run, complaint_records: DataFrame, recall_records: DataFrame) -> dict[str, DataFrame]:
     clean = run.table("complaints_clean", C.clean_complaints(complaint_records))
     components = run.table("complaints_by_component", C.complaints_by_component(clean))
     recalls = run.table("recalls_clean", R.clean_recalls(recall_records))
@@ -106,13 +104,13 @@ MARTS = ("risk_by_component", "recall_lag_by_model", "recall_lag_detail")
 def publish_tables(store: TableStore, complaint_records: DataFrame, recall_records: DataFrame) -> DataFrame:
     """Replace the four processed tables in the catalog; report rows written.
     Each published table is read back and its row count checked."""
-    run = _Run(store)
+    run = Run(store)
     _build_processed(run, complaint_records, recall_records)
     run.publish()
     return run.report(PROCESSED, with_columns=False)
 
 
-def _export(run: _Run, components: DataFrame, lag: DataFrame) -> None:
+def export_files(run: Run, components: DataFrame, lag: DataFrame) -> None:
     run.bi_file("risk_by_component", K.risk_by_component(components, ordered=False), sort_by=K.risk_order())
     run.bi_file("recall_lag_by_model", L.recall_lag_by_model(lag, ordered=False), sort_by=L.lag_by_model_order())
     run.bi_file("recall_lag_detail", lag)
@@ -120,9 +118,9 @@ def _export(run: _Run, components: DataFrame, lag: DataFrame) -> None:
 
 def export_marts(store: TableStore, complaint_records: DataFrame, recall_records: DataFrame) -> DataFrame:
     """Write the three BI files; report data rows written per file."""
-    run = _Run(store)
+    run = Run(store)
     built = _build_processed(run, complaint_records, recall_records)
-    _export(run, built["complaints_by_component"], built["recall_lag"])
+    export_files(run, built["complaints_by_component"], built["recall_lag"])
     run.publish(tables=False)
     rows = [(name, rows) for name, _, rows, _, _ in run.files]
     return run.spark.createDataFrame(rows, "file_name string, n_rows bigint")
@@ -132,9 +130,9 @@ def full_refresh(store: TableStore, complaint_records: DataFrame, recall_records
     """Build every table from the landed records in dependency order, publish the
     four processed tables and the three BI files, and report rows and columns
     per produced table. Nothing is published unless every output was written."""
-    run = _Run(store)
+    run = Run(store)
     built = _build_processed(run, complaint_records, recall_records)
-    _export(run, built["complaints_by_component"], built["recall_lag"])
+    export_files(run, built["complaints_by_component"], built["recall_lag"])
     # Row counts come from the writes themselves; the read-back check is
     # publish_tables' job.
     run.publish(verify=False)
@@ -145,7 +143,7 @@ def refresh_from_responses(store: TableStore, responses: DataFrame) -> DataFrame
     """The whole job from landed API responses: ingest both feeds, clean,
     explode, match recalls to complaints, score risk, export the BI files and
     report rows per table."""
-    run = _Run(store)
+    run = Run(store)
     complaint_health, recall_health = Observation("complaint_responses"), Observation("recall_responses")
     discovered = run.table("discovered_models", api.discover_models(responses))
     complaints_raw = run.table("complaints_raw", I.ingest_complaints(responses, complaint_health, discovered))
@@ -156,7 +154,7 @@ def refresh_from_responses(store: TableStore, responses: DataFrame) -> DataFrame
     components = run.table("complaints_by_component", C.complaints_by_component(clean))
     recalls = run.table("recalls_clean", R.clean_recalls(recalls_raw, order_by=None))
     lag = run.table("recall_lag", L.recall_lag(recalls, components))
-    _export(run, components, lag)
+    export_files(run, components, lag)
     run.publish(verify=False)
     names = ("complaints_raw", "recalls_raw", *PROCESSED, "risk_by_component", "recall_lag_by_model")
     return run.report(names, with_columns=False)
@@ -174,7 +172,7 @@ def merge_complaint_refresh(store: TableStore, complaint_records: DataFrame, res
     """Upsert the complaints freshly ingested from API responses into the clean
     complaint table, keyed by ``odiNumber``. Only the merged table is published,
     so readers never see one without the refreshed rows."""
-    run = _Run(store)
+    run = Run(store)
     fresh = C.clean_complaints(I.ingest_complaints(responses), order_by=None)
     fresh = store.spark.read.schema(fresh.schema).parquet(store.stage("complaints_fresh", fresh))
     merged = run.table("complaints_clean", upsert(C.clean_complaints(complaint_records), fresh, ["odiNumber"]))

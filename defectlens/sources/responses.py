@@ -23,6 +23,7 @@ from defectlens.operators.sizing import broadcast_if_small
 from defectlens.sources import schemas
 
 _STRICT = {"allowSingleQuotes": "false"}
+_END_OF_BODY = ',{"results": "end of body"}]'
 _REQUEST_KEYS = ("query_make", "issue_type", "query_year", "query_model")
 
 # Largest discovery list that is shipped to every task instead of shuffled.
@@ -35,12 +36,14 @@ def with_parsed_body(responses: DataFrame, element: T.DataType) -> DataFrame:
     """Add ``_results`` (NULL unless the body is a JSON object with a list of
     that name) and ``_readable`` (the body is a JSON object and nothing else).
 
-    The body is parsed as the only element of a list, since the parser would
-    otherwise ignore text after the closing brace. List elements are parsed one
-    by one, so one that is no object, or lacks a field, costs no other."""
-    whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<struct<results: string>>", _STRICT)
+    The body is parsed as the first element of a list that ends with a marker. Text
+    behind the closing brace, which the parser would otherwise ignore, then hides the
+    marker or adds an element. List elements are parsed one by one, so one that is no
+    object, or lacks a field, costs no other."""
+    whole = F.from_json(F.concat(F.lit("["), "body", F.lit(_END_OF_BODY)), "array<struct<results: string>>", _STRICT)
     parsed = responses.withColumn("_parsed", F.when(F.col("body").rlike(r"^\s*\{"), whole))
-    readable = F.coalesce(F.size("_parsed") == 1, F.lit(False))
+    ended = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))["results"] == "end of body")
+    readable = F.coalesce(ended, F.lit(False))
     listed = F.when(F.get("_parsed", F.lit(0))["results"].startswith("["), F.get("_parsed", F.lit(0))["results"])
     results = F.from_json(listed, "array<string>", _STRICT)
     if isinstance(element, T.StructType):
@@ -114,9 +117,10 @@ def flatten_records(
         "query_make",
         "query_model",
         "query_year",
-        F.posexplode(F.col("_results")).alias("pos", "_record"),
+        # The plain variant adds a filter on the list's size, which parses every body again.
+        F.posexplode_outer(F.col("_results")).alias("pos", "_record"),
     )
-    return exploded.select(
+    return exploded.where(F.col("pos").isNotNull()).select(
         "request_id",
         "query_make",
         "query_model",

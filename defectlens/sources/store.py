@@ -6,6 +6,10 @@ the catalog name at it. A job that dies midway therefore leaves the published
 tables untouched, and a rerun starts over in a new location; nothing is
 overwritten in place and nothing outside the run's own folder is deleted.
 
+BI files are the exception that other tools ask for: each is always found at
+``<root>/bi/<name>/<name>.csv``. A new one is moved there once it is complete, and the one
+before it goes to ``<root>/bi_replaced/run=<run id>/<name>.csv``.
+
 The root comes from the ``spark.defectlens.root`` setting, else from the
 session's warehouse directory, which on a cluster is shared storage.
 """
@@ -100,8 +104,7 @@ class TableStore:
         written = schema or self.spark.read.format(fmt).load(path).schema
         columns = [(f.name, f.dataType) for f in written.fields]
         if kind == "EXTERNAL" and columns == [(f.name, f.dataType) for f in self.spark.table(table).schema.fields]:
-            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'")
-            old = details.collect()[-1]["data_type"]
+            old = self.published_location(name)
             self._move(table, path)
             return lambda: self._move(table, old)
         aside = f"{table}_before_{self.run_id.replace('-', '_')}"
@@ -119,11 +122,59 @@ class TableStore:
             raise
         return back
 
-    def publish_all(self, outputs: Iterable[Mapping[str, object]]) -> None:
-        """Publish every output, each given as the arguments of :meth:`publish`; if one
-        fails, all tables are again as they were."""
+    def published_location(self, name: str) -> str | None:
+        """The folder that readers of table ``name`` get; None if there is no such table."""
+        table = self.qualified(name)
+        if not self.spark.catalog.tableExists(table):
+            return None
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").collect()
+        return details[-1]["data_type"] if details else None
+
+    def file_folder(self, name: str) -> str:
+        """Where the BI file ``name`` is always found, as the only file."""
+        return f"{self.root}/bi/{name}"
+
+    def place_file(self, name: str, staged: str) -> Callable[[], object]:
+        """Move the only part file of the folder ``staged`` to the fixed place of BI file
+        ``name``, after moving the file there aside, and return a function that takes this back.
+        """
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        path = lambda *parts: hadoop.Path("/".join(parts))
+        files = path(staged).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        (part,) = (x.getPath() for x in files.globStatus(path(staged, "part-*")))
+        target = path(self.file_folder(name), f"{name}.csv")
+        aside = path(self.root, "bi_replaced", f"run={self.run_id}", f"{name}.csv")
+
+        def move(old, new) -> None:
+            files.mkdirs(new.getParent())
+            if not files.rename(old, new):
+                raise RuntimeError(f"can't move {old} to {new}")
+
+        replaced = files.exists(target)
+        if replaced:
+            move(target, aside)
+
+        def back() -> None:
+            if files.exists(target):
+                move(target, part)
+            if replaced:
+                move(aside, target)
+
+        try:
+            move(part, target)
+        except Exception:
+            back()
+            raise
+        return back
+
+    def publish_all(self, outputs: Iterable[Mapping[str, object]], files: Mapping[str, str] | None = None) -> None:
+        """Put all BI ``files`` (name and staged folder) in place and publish every output,
+        each given as the arguments of :meth:`publish`; if one fails, all files and tables are
+        again as they were."""
         done = []
         try:
+            for name, staged in (files or {}).items():
+                done.append(self.place_file(name, staged))
             for output in outputs:
                 done.append(self.publish(**output))
         except Exception:

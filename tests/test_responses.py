@@ -161,6 +161,8 @@ BODIES = {
     "{}": (True, []),
     "{'results': [{'odiNumber': 1}]}": (False, []),
     '{"results": [{"odiNumber": 1}]} <html>': (False, []),
+    '{"results": [{"odiNumber": 1}]}] <html>': (False, []),
+    '{"results": []}, {"results": []}': (False, []),
     '{"results": [{"odiNumber": 1}': (False, []),
     "<html></html>": (False, []),
 }
@@ -174,3 +176,8 @@ def test_odd_bodies_lose_only_what_is_unreadable(spark):
     for i, (readable, ids) in enumerate(BODIES.values()):
         assert (not audit[i].is_corrupt, audit[i].n_records) == (readable, len(ids) if readable else None)
         assert [x[2] for x in flat if x[0] == i] == ids
+
+
+def test_bodies_are_parsed_once(spark, data_dir):
+    plan = api.flatten_complaint_records(landing.api_responses(spark, f"{data_dir}/sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("from_json") <= 3

@@ -73,8 +73,27 @@ def test_export_marts_write_one_file_each_in_order(spark, data_dir):
     scores = [r.risk_score for r in risk]
     assert scores == sorted(scores, reverse=True)
     for name in refresh.MARTS:
-        files = glob.glob(_location(spark, f"bi_{name}").replace("file:", "") + "/part-*")
-        assert len(files) == 1 and open(files[0], "rb").read(3) == b"\xef\xbb\xbf"
+        files = glob.glob(_location(spark, f"bi_{name}").replace("file:", "") + "/*")
+        assert files == [f"{output_root(spark).replace('file:', '')}/bi/{name}/{name}.csv"]
+        assert open(files[0], "rb").read(3) == b"\xef\xbb\xbf"
+
+
+def test_a_bi_file_takes_the_place_of_the_one_before(spark, tmp_path):
+    name = "place_probe"
+    for rows in (2, 3):
+        store = TableStore(spark, str(tmp_path))
+        assert refresh.export_mart(store, name, spark.range(rows)).count() == rows
+    text = lambda path: open(path, encoding="utf-8-sig").read().split()
+    assert text(f"{tmp_path}/bi/{name}/{name}.csv") == ["id", "0", "1", "2"]
+    assert text(f"{tmp_path}/bi_replaced/run={store.run_id}/{name}.csv") == ["id", "0", "1"]
+    # A run that can't publish leaves the file as it was.
+    run = refresh.Run(TableStore(spark, str(tmp_path)))
+    run.bi_file(name, spark.range(9))
+    spark.range(1).createOrReplaceTempView("some_view")
+    run.table("some_view", spark.range(9))
+    with pytest.raises(RuntimeError, match="is a view"):
+        run.publish(verify=False)
+    assert text(f"{tmp_path}/bi/{name}/{name}.csv") == ["id", "0", "1", "2"]
 
 
 def test_refresh_from_responses_counts(spark, data_dir):
