@@ -18,7 +18,7 @@ from defectlens.plans import calibration
 from defectlens.plans import complaints as C
 from defectlens.plans import ingest as I
 from defectlens.plans import lag as L
-from defectlens.plans import losses, outlook, scheduled
+from defectlens.plans import losses, outlook, scheduled, suggest
 from defectlens.plans import recalls as R
 from defectlens.plans import refresh as X
 from defectlens.plans import risk as K
@@ -208,6 +208,18 @@ def risk_weight_calibration(spark: SparkSession, landing_dir: str) -> DataFrame:
     return calibration.fit_weights(calibration.loss_outcomes(_clean(spark, landing_dir), paid))
 
 
+def suggest_components(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Components for complaints filed under none, from their narratives; logs the accuracy."""
+    clean = _clean(spark, landing_dir)
+    suggest.report_accuracy(suggest.suggestion_accuracy(clean))
+    return suggest.suggest_components(clean)
+
+
+def suggestion_accuracy(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How often suggested components are right, beside always naming the most frequent one."""
+    return suggest.suggestion_accuracy(_clean(spark, landing_dir))
+
+
 # Outlook.
 
 
