@@ -1,6 +1,6 @@
 """Column-level functions: every one returns a native Spark ``Column``."""
 
-from defectlens.functions.coerce import DAY_FIRST, MONTH_FIRST, days_between, parse_date, to_count, to_flag
+from defectlens.functions.coerce import DAY_FIRST, MONTH_FIRST, days_between, is_count, is_flag, parse_date, to_count, to_flag
 from defectlens.functions.metrics import (
     SEVERITY_BASE,
     SEVERITY_WEIGHTS,
@@ -35,6 +35,8 @@ __all__ = [
     "empty_to_null",
     "fill_label",
     "hierarchy_root",
+    "is_count",
+    "is_flag",
     "normalize_key",
     "parse_date",
     "ratio_half_up",

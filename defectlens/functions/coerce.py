@@ -30,6 +30,16 @@ def to_flag(c: Column | str) -> Column:
     return F.coalesce(F.upper(_col(c).cast("string")) == "TRUE", F.lit(False))
 
 
+def is_flag(c: Column | str) -> Column:
+    """Whether the text says true or false in any case; NULL for NULL."""
+    return F.upper(_col(c)).isin("TRUE", "FALSE")
+
+
+def is_count(c: Column | str) -> Column:
+    """Whether the text is a decimal number; NULL for NULL."""
+    return _col(c).rlike(_NUMBER_SHAPE)
+
+
 def to_count(c: Column | str) -> Column:
     """Decimal text truncated toward zero; unreadable or missing gives 0."""
     c = _col(c).cast("string")

@@ -10,15 +10,16 @@ from ``defectlens.sources.store`` (``spark.defectlens.root``).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from defectlens.plans import calibration
+from defectlens.plans import calibration, credibility
 from defectlens.plans import complaints as C
 from defectlens.plans import ingest as I
 from defectlens.plans import lag as L
-from defectlens.plans import losses, outlook, scheduled, suggest
+from defectlens.plans import losses, outlook, phrases, quality, scheduled, suggest
 from defectlens.plans import recalls as R
 from defectlens.plans import refresh as X
 from defectlens.plans import risk as K
@@ -92,6 +93,12 @@ def clean_recalls(spark: SparkSession, landing_dir: str) -> DataFrame:
     return TableStore(spark).replace("recalls_clean", _recalls(spark, landing_dir))
 
 
+def unreadable_values(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Publish the flags, counts and dates that cleaning replaces, as a quarantine table."""
+    records = landing.complaint_records(spark, landing_dir), landing.recall_records(spark, landing_dir)
+    return TableStore(spark).replace("unreadable_values", quality.unreadable_values(*records))
+
+
 def recall_dedup_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Recall rows before and after keeping one row per campaign number."""
     return R.recall_dedup_audit(landing.recall_records(spark, landing_dir))
@@ -197,6 +204,11 @@ def top_components(spark: SparkSession, landing_dir: str) -> DataFrame:
     return K.top_components(K.risk_by_component(_components(spark, landing_dir)))
 
 
+def credible_severity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Mean severity per model and component, trusted less the fewer complaints there are."""
+    return credibility.credible_severity(_components(spark, landing_dir))
+
+
 def loss_by_component(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Claim frequency, claim severity and expected loss per model and component."""
     return losses.loss_by_component(_clean(spark, landing_dir), landing.read_landed(spark, landing_dir, "loss_records"))
@@ -265,6 +277,12 @@ def early_warning(spark: SparkSession, landing_dir: str) -> DataFrame:
     return S.early_warning(_components(spark, landing_dir), _recalls(spark, landing_dir), fetched=fetched)
 
 
+def emerging_phrases(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Phrases that suddenly turn up in the narratives of a model."""
+    clean, as_of = _clean(spark, landing_dir), _last_fetch(landing.complaint_records(spark, landing_dir))
+    return phrases.emerging_phrases(clean, as_of or dt.date.min)
+
+
 def component_lifecycle(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per model and system: first complaint, first recall, complaints before and after it."""
     return S.component_lifecycle(_components(spark, landing_dir), _recalls(spark, landing_dir))
@@ -328,6 +346,13 @@ def ingest_recalls(spark: SparkSession, landing_dir: str) -> DataFrame:
     return published
 
 
+def ingest_several_landings(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Build and publish one unique raw complaint table from landed records and API responses."""
+    responses = I.complaints_of_responses(landing.api_responses(spark, landing_dir))
+    unique = I.ingest_landings(landing.complaint_records(spark, landing_dir), responses)
+    return TableStore(spark).replace("complaints_raw", unique)
+
+
 # Whole-job runs and sinks.
 
 
@@ -389,8 +414,10 @@ def merge_complaint_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
 # checkpoint folder.
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    return f"{output_root(spark)}/streams/{name}", f"{checkpoint_root(spark)}/{name}"
+def _stream_dirs(spark: SparkSession, name: str, landing_dir: str) -> tuple[str, str]:
+    """Folders for the state and the progress of a stream over one landing directory."""
+    own = f"{name}/{hashlib.sha256(landing_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    return f"{output_root(spark)}/streams/{own}", f"{checkpoint_root(spark)}/{own}"
 
 
 def _stream_source(landing_dir: str, table: str) -> str:
@@ -403,7 +430,7 @@ def _stream_source(landing_dir: str, table: str) -> str:
 def stream_ingest_complaints(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Ingest newly landed complaint responses; the unique raw complaint table,
     published as ``complaints_raw_live``."""
-    state, checkpoint = _stream_dirs(spark, "ingest_complaints")
+    state, checkpoint = _stream_dirs(spark, "ingest_complaints", landing_dir)
     source = _stream_source(landing_dir, "api_responses")
     return ingest_stream(spark, COMPLAINTS, source, state, checkpoint, publish_as="complaints_raw_live")
 
@@ -411,13 +438,13 @@ def stream_ingest_complaints(spark: SparkSession, landing_dir: str) -> DataFrame
 def stream_ingest_recalls(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Ingest newly landed recall responses; the unique raw recall table,
     published as ``recalls_raw_live``."""
-    state, checkpoint = _stream_dirs(spark, "ingest_recalls")
+    state, checkpoint = _stream_dirs(spark, "ingest_recalls", landing_dir)
     source = _stream_source(landing_dir, "api_responses")
     return ingest_stream(spark, RECALLS, source, state, checkpoint, publish_as="recalls_raw_live")
 
 
 def stream_risk_by_component(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Fold newly landed complaint records into the live risk table."""
-    state, checkpoint = _stream_dirs(spark, "risk_by_component")
+    state, checkpoint = _stream_dirs(spark, "risk_by_component", landing_dir)
     return risk_stream(spark, _stream_source(landing_dir, "complaint_records"), state, checkpoint)
 

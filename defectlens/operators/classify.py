@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 #: Times that each word counts as seen with each label before any text is read.
 PRIOR_COUNT = 1.0
+#: Standard deviations by which a word's labels must differ from those of all words. Others
+#: only add noise, which makes a rare label win by chance.
+LEAST_DEVIATION = 4.0
 
 
 def distinct_words(text: Column) -> Column:
@@ -23,19 +26,26 @@ def distinct_words(text: Column) -> Column:
 
 def learn_labels(texts: DataFrame, text: str, labels: str) -> DataFrame:
     """The model of ``texts`` with an array of ``labels`` each: word and entries, an array of
-    (label, once, per_word). A text counts for all of its labels; without labels, for none."""
+    (label, once, per_word). A text counts for all of its labels; without labels, for none.
+
+    Words stay out unless a likelihood-ratio test shows that their labels aren't those of
+    words in general."""
     pairs = texts.select(F.explode(labels).alias("label"), distinct_words(F.col(text)).alias("words"))
     counts = pairs.select("label", F.explode("words").alias("word")).groupBy("word", "label").agg(F.count("*").alias("n"))
     is_word = F.col("word") != ""
     totals = counts.groupBy("label").agg(F.sum(F.when(is_word, F.col("n")).otherwise(0)).alias("n_words"))
-    size = counts.where(is_word).agg(F.count_distinct("word").alias("n_known"), F.lit(1).alias("one"))
+    size = counts.where(is_word).agg(F.count_distinct("word").alias("n_known"), F.sum("n").alias("n_all"), F.count_distinct("label").alias("n_labels"), F.lit(1).alias("one"))
     every = pairs.agg(F.count("*").alias("n_pairs"), F.lit(1).alias("one"))
     # Two single rows for the labels' totals, which are few.
     totals = totals.withColumn("one", F.lit(1)).join(F.broadcast(size.join(every, "one")), "one").drop("one")
     once = F.when(is_word, F.log1p(F.col("n") / PRIOR_COUNT)).otherwise(F.log(F.col("n") / F.col("n_pairs")))
     unseen = F.log(PRIOR_COUNT / (F.col("n_words") + PRIOR_COUNT * (F.col("n_known") + 1)))
     entry = F.struct("label", once.alias("once"), F.when(is_word, 0.0).otherwise(unseen).alias("per_word"))
-    return counts.join(totals, "label").groupBy("word").agg(F.collect_list(entry).alias("entries"))
+    ratio = 2 * (F.sum(F.col("n") * F.log(F.col("n") * F.col("n_all") / F.col("n_words"))) - F.sum("n") * F.log(F.sum("n")))
+    chance = F.max("n_labels") - 1
+    telling = ratio > chance + LEAST_DEVIATION * F.sqrt(2 * chance)
+    words = counts.join(totals, "label").groupBy("word").agg(F.collect_list(entry).alias("entries"), telling.alias("telling"))
+    return words.where(~is_word | F.col("telling")).select("word", "entries")
 
 
 def predict_label(texts: DataFrame, model: DataFrame, key: str, text: str) -> DataFrame:

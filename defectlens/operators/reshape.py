@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,6 +50,15 @@ def conformed(df: DataFrame, schema: StructType) -> DataFrame:
     return union_batches(empty, select_existing(df, schema.names).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields if f.name in df.columns]))
 
 
+def _tokens(column: str, sep: str, default: str) -> Column:
+    return F.split(fill_label(column, default), re.escape(sep), -1)
+
+
+def label_count(column: str, sep: str = ",", default: str = UNKNOWN) -> Column:
+    """How many rows :func:`explode_labels` makes of a row."""
+    return F.size(_tokens(column, sep, default)).cast("long")
+
+
 def explode_labels(
     df: DataFrame,
     column: str,
@@ -63,6 +72,5 @@ def explode_labels(
     token gives NULL. Row count per input row is the separator count plus one.
     The explode runs inside the scan stage; no shuffle."""
     keep = [c for c in df.columns if c != column] if keep is None else list(keep)
-    tokens = F.split(fill_label(column, default), re.escape(sep), -1)
-    exploded = df.select(*keep, F.explode(tokens).alias("_token"))
+    exploded = df.select(*keep, F.explode(_tokens(column, sep, default)).alias("_token"))
     return exploded.select(*keep, empty_to_null(strip("_token")).alias(out))

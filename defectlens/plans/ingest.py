@@ -5,9 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from defectlens.operators.dedup import dedup_first
+from defectlens.operators.reshape import conformed, union_batches
+from defectlens.plans.complaints import FETCH_ORDER
 from defectlens.sources import responses as api
+from defectlens.sources import schemas
 
 # Fetch order of records inside landed responses: year, requested model name by
 # code point, position in the response, make, then request.
@@ -42,6 +47,25 @@ def ingest_recalls(
     )
 
 
+def complaints_of_responses(responses: DataFrame) -> DataFrame:
+    """Every complaint record of discovered requests as a landing of its own, in the columns
+    of landed complaint records as far as responses have them, and ``request_id``."""
+    return api.flatten_records(api.keep_discovered(responses), "c", schemas.COMPLAINT_FIELDS, carry=["fetched_at"])
+
+
+def ingest_landings(*landings: DataFrame) -> DataFrame:
+    """Unique raw complaints of any number of landings, each with its own columns.
+
+    Columns are matched by name; what a landing lacks is NULL in its rows. The first copy in
+    fetch order is kept whole, with equal ones by the order of the landings, then by request.
+    Records without an id count as one id."""
+    numbered = [landing.withColumn("_landing", F.lit(k)) for k, landing in enumerate(landings)]
+    columns = T.StructType([*schemas.COMPLAINT_RECORDS.fields, T.StructField("request_id", T.LongType())])
+    every = union_batches(landings[0].sparkSession.createDataFrame([], columns), *numbered)
+    unique = dedup_first(every, ["odiNumber"], (*FETCH_ORDER, "_landing", "request_id"))
+    return conformed(unique, schemas.COMPLAINT_RECORDS)
+
+
 def report_health(feed: str, health: Observation) -> dict:
     """Log the counts of discovered record responses an ingest read, failed
     and could not parse; returns them."""

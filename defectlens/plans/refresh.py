@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from defectlens.operators.merge import upsert
+from defectlens.operators.reshape import label_count
 from defectlens.plans import complaints as C
 from defectlens.plans import ingest as I
 from defectlens.plans import lag as L
@@ -181,23 +182,23 @@ def merge_complaint_refresh(store: TableStore, complaint_records: DataFrame, res
 
 
 def table_shapes(complaint_records: DataFrame, recall_records: DataFrame) -> DataFrame:
-    """Row and column counts of the raw, clean and component-level tables."""
-    clean = C.clean_complaints(complaint_records)
+    """Row and column counts of the raw, clean and component-level tables.
+
+    Each landed table is read and deduplicated once: its own rows are counted on the way,
+    and a clean complaint says how many component rows it will have."""
+    raw_complaints, raw_recalls = Observation("raw_complaints"), Observation("raw_recalls")
+    one = F.count(F.lit(1)).alias("n")
+    clean = C.clean_complaints(complaint_records.observe(raw_complaints, one))
+    recalls = R.clean_recalls(recall_records.observe(raw_recalls, one))
+    n_clean, n_components = clean.agg(one, F.coalesce(F.sum(label_count("components")), F.lit(0))).first()
+    n_recalls = recalls.agg(one).first()[0]
     tables = [
-        ("complaint_records", complaint_records),
-        ("recall_records", recall_records),
-        ("complaints_clean", clean),
-        ("complaints_by_component", C.complaints_by_component(clean)),
-        ("recalls_clean", R.clean_recalls(recall_records)),
+        ("complaint_records", int(raw_complaints.get["n"]), complaint_records),
+        ("recall_records", int(raw_recalls.get["n"]), recall_records),
+        ("complaints_clean", n_clean, clean),
+        ("complaints_by_component", n_components, C.complaints_by_component(clean)),
+        ("recalls_clean", n_recalls, recalls),
     ]
-    shapes = None
-    for name, df in tables:
-        shape = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("table_name"),
-            F.col("n_rows").cast("long"),
-            F.lit(len(df.columns)).cast("long").alias("n_columns"),
-            F.array(*[F.lit(c) for c in df.columns]).alias("columns"),
-        )
-        shapes = shape if shapes is None else shapes.unionByName(shape)
-    return shapes
-
+    rows = [(name, n_rows, len(df.columns), df.columns) for name, n_rows, df in tables]
+    schema = "table_name string, n_rows bigint, n_columns bigint, columns array<string>"
+    return complaint_records.sparkSession.createDataFrame(rows, schema)

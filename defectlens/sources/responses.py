@@ -102,10 +102,15 @@ def health_metrics() -> list[Column]:
 
 
 def flatten_records(
-    responses: DataFrame, issue_type: str, fields: T.StructType, health: Observation | None = None
+    responses: DataFrame,
+    issue_type: str,
+    fields: T.StructType,
+    health: Observation | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per element of ``results`` of every readable record response of
-    the issue type, tagged with its request; ``pos`` is the zero-based index.
+    the issue type, tagged with its request (and the request's columns ``carry``);
+    ``pos`` is the zero-based index.
     ``health``, if given, collects ``health_metrics`` while the rows are
     produced, without a second pass over the bodies."""
     records = responses.where((F.col("kind") == "records") & (F.col("issue_type") == issue_type))
@@ -117,6 +122,7 @@ def flatten_records(
         "query_make",
         "query_model",
         "query_year",
+        *carry,
         # The plain variant adds a filter on the list's size, which parses every body again.
         F.posexplode_outer(F.col("_results")).alias("pos", "_record"),
     )
@@ -126,6 +132,7 @@ def flatten_records(
         "query_model",
         "query_year",
         F.col("pos").cast("long").alias("pos"),
+        *carry,
         *[_field(f.name).alias(f.name) for f in fields.fields],
     )
 

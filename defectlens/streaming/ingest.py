@@ -37,7 +37,7 @@ from defectlens.plans.ingest import INGEST_ORDER
 from defectlens.sources import responses as api
 from defectlens.sources import schemas
 from defectlens.sources.store import TableStore, checkpoint_root
-from defectlens.streaming.state import BUCKET, VersionedTable
+from defectlens.streaming.state import VersionedTable
 
 _KEYS = ["query_make", "issue_type", "query_year", "query_model"]
 # Logs written one folder per micro-batch.
@@ -147,7 +147,7 @@ class ResponseIngest:
         unique, rows = self._merged()
         last = rows.agg(F.max("batch")).first()[0]
         if last is not None and last != self.snapshots.latest_batch():
-            self.snapshots.replace_buckets(int(last), [0], unique.drop("batch").withColumn(BUCKET, F.lit(0)))
+            self.snapshots.replace_bucket(int(last), 0, unique.drop("batch"))
 
     def start(
         self,
@@ -179,4 +179,4 @@ def ingest_stream(spark: SparkSession, feed: Feed, source_dir: str, state_dir: s
     return ingest.publish(TableStore(spark), publish_as) if publish_as else ingest.result()
 
 
-__all__ = ["BUCKET", "COMPLAINTS", "RECALLS", "Feed", "ResponseIngest", "ingest_stream"]
+__all__ = ["COMPLAINTS", "RECALLS", "Feed", "ResponseIngest", "ingest_stream"]

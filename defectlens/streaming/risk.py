@@ -1,189 +1,73 @@
 """Keeps the ranked risk table current while complaint records keep landing.
 
-Records may arrive late and repeated, and a complaint counts once, from its
-first row in fetch order, even when another copy arrived earlier. The stream:
-
-1. types every record with built-in column expressions (canonical model,
-   severity, the stripped component list), so no cleaning runs in Python;
-2. keeps, per ``odiNumber``, the winning copy in Spark's own state store
-   (``applyInPandasWithState``; use the RocksDB state store for large state).
-   When a better copy arrives, the function emits the old winner's components
-   with sign -1 and the new winner's with sign +1 -- a retraction -- and
-   nothing when the copy loses. Work per micro-batch is proportional to the
-   batch, not to the history;
-3. in ``foreachBatch``, adds the signed deltas (exploded and summed per model
-   and component, with a partial aggregation) to the per-group totals of the
-   previous batch and commits them as the next version of a small table whose
-   size is the number of groups. A replayed batch recomputes from the previous
-   version, so nothing is counted twice;
-4. the risk table is read from the totals: unknown and NULL groups left out,
-   mean severity rounded halves to even.
+Records may arrive late and repeated, and a complaint counts once, from its first copy in
+fetch order, even when another copy arrived earlier. Each micro-batch is cleaned like any
+landing and leaves its first copy of every complaint, without narratives. The first copies
+over all batches are the complaints of the table. Taking the first copy again and again
+changes nothing, so a batch that is replayed after a stop doesn't count twice.
+
+After some batches their copies are merged into one snapshot, so reading the table costs
+about as much as the distinct complaints do. Everything is a DataFrame operation: a
+complaint that is repeated in a large part of a batch sends one row per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from defectlens.functions import (
-    UNKNOWN,
-    canonical_label,
-    empty_to_null,
-    fill_label,
-    round_half_even,
-    strip,
-    to_count,
-    to_flag,
-)
-from defectlens.functions.metrics import severity
-from defectlens.operators.reshape import exclude_label
+from defectlens.functions import SEVERITY_WEIGHTS
+from defectlens.operators.reshape import explode_labels
+from defectlens.plans import risk
+from defectlens.plans.complaints import FETCH_ORDER, clean_complaints, unique_complaints
 from defectlens.sources import schemas
 from defectlens.sources.store import TableStore, checkpoint_root
-from defectlens.streaming.state import BUCKET, VersionedTable
-
-_GROUP = ["model_clean", "component"]
-_ORDER = ["query_year", "query_model", "pos", "query_make", "fetched_us"]
-_ORDER_KEY = ["odiNumber", *_ORDER]
-
-_STATE = (
-    "query_year long, query_model string, pos long, query_make string, fetched_us long, "
-    "model_clean string, severity long, components array<string>"
-)
-_DELTAS = "model_clean string, severity long, components array<string>, sign int"
-
-
-def typed_records(records: DataFrame) -> DataFrame:
-    """Per raw record: its id, its fetch-order key, canonical model, severity
-    and stripped component list (empty tokens NULL)."""
-    tokens = F.split(fill_label("components", UNKNOWN), ",", -1)
-    typed = records.select(
-        "odiNumber",
-        "query_year",
-        "query_model",
-        "pos",
-        "query_make",
-        F.unix_micros("fetched_at").alias("fetched_us"),
-        canonical_label("query_model").alias("model_clean"),
-        to_flag("fire").alias("is_fire"),
-        to_flag("crash").alias("is_crash"),
-        to_count("numberOfInjuries").alias("injuries"),
-        to_count("numberOfDeaths").alias("deaths"),
-        F.transform(tokens, lambda t: empty_to_null(strip(t))).alias("components"),
-    )
-    return typed.select(*_ORDER_KEY, "model_clean", severity().cast("long").alias("severity"), "components")
-
+from defectlens.streaming.state import VersionedTable
 
-def keep_first_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Signed component deltas of one complaint: the best copy in fetch order
-    among the stored winner and this batch's copies replaces the winner."""
-    # Reduce the copies one Arrow batch at a time, so a complaint copied into
-    # a large part of a micro-batch never sits in memory whole.
-    best, candidate = None, None
-    for rows in batches:
-        top = rows.sort_values(_ORDER, kind="mergesort").iloc[0]
-        key_of_top = tuple(top[c] for c in _ORDER)
-        if candidate is None or key_of_top < candidate:
-            best, candidate = top, key_of_top
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and tuple(old[: len(_ORDER)]) <= candidate:
-        return
-    out = []
-    if old is not None:
-        out.append({"model_clean": old[5], "severity": old[6], "components": list(old[7]), "sign": -1})
-    out.append(
-        {"model_clean": best["model_clean"], "severity": int(best["severity"]), "components": list(best["components"]), "sign": 1}
-    )
-    state.update(tuple(candidate) + (best["model_clean"], int(best["severity"]), list(best["components"])))
-    yield pd.DataFrame(out)
-
-
-def group_totals(deltas: DataFrame) -> DataFrame:
-    """Signed deltas summed per model and component."""
-    exploded = deltas.select("model_clean", F.explode("components").alias("component"), "severity", "sign")
-    return exploded.groupBy(*_GROUP).agg(
-        F.sum("sign").cast("long").alias("frequency"),
-        F.sum(F.col("sign") * F.col("severity")).cast("long").alias("risk_score"),
-    )
-
-
-def risk_from_totals(totals: DataFrame) -> DataFrame:
-    """The ranked risk table from per-group totals."""
-    ranked = totals.where(F.col("model_clean").isNotNull() & F.col("component").isNotNull())
-    ranked = exclude_label(ranked, "component", keep_null=True).where(F.col("frequency") > 0)
-    return ranked.select(
-        *_GROUP,
-        "frequency",
-        "risk_score",
-        round_half_even(F.col("risk_score") / F.col("frequency"), 2).alias("avg_severity"),
-    ).orderBy(F.desc("risk_score"), F.asc("model_clean"), F.asc("component"))
+_KEPT = ["odiNumber", "model_clean", "components", *SEVERITY_WEIGHTS, *FETCH_ORDER]
+#: The bucket of merged copies; each batch has a bucket of its own.
+SNAPSHOT = -1
+#: Batches after which their copies are merged.
+MERGE_AFTER = 16
 
 
 class StreamingRisk:
-    """The streaming risk table; per-group totals live under ``state_dir``,
-    per-complaint winners in the stream's checkpoint."""
+    """The streaming risk table; first copies of complaints live under ``state_dir``."""
 
     def __init__(self, spark: SparkSession, state_dir: str, publish_as: str | None = None):
         self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.totals = VersionedTable(spark, f"{self.state_dir}/totals")
+        self.copies = VersionedTable(spark, f"{state_dir.rstrip('/')}/copies")
         self.publish_as = publish_as
 
-    def process(self, deltas: DataFrame, batch_id: int) -> None:
-        fresh = group_totals(deltas)
-        previous = self.totals.current(before_batch=batch_id)
-        rows = fresh if previous is None else previous.select(*_GROUP, "frequency", "risk_score").unionByName(fresh)
-        totals = rows.groupBy(*_GROUP).agg(
-            F.sum("frequency").cast("long").alias("frequency"),
-            F.sum("risk_score").cast("long").alias("risk_score"),
-        ).where(F.col("frequency") != 0)
-        self.totals.replace_buckets(batch_id, [0], totals.withColumn(BUCKET, F.lit(0)))
+    def process(self, records: DataFrame, batch_id: int) -> None:
+        fresh = clean_complaints(records, carry=[name for name in FETCH_ORDER if name != "query_year"]).select(*_KEPT)
+        self.copies.replace_bucket(batch_id, batch_id, fresh)
+        if len(self.copies.buckets()) > MERGE_AFTER:
+            self.merge(batch_id)
         if self.publish_as:
             TableStore(self.spark).replace(self.publish_as, self.result())
 
+    def merge(self, batch_id: int) -> None:
+        """Merge the copies of all batches up to this one into one snapshot."""
+        merged = [bucket for bucket in self.copies.buckets() if bucket != SNAPSHOT]
+        self.copies.replace_bucket(batch_id, SNAPSHOT, unique_complaints(self.copies.current().select(*_KEPT)), merged)
+
     def result(self) -> DataFrame:
-        totals = self.totals.current()
-        if totals is None:
+        copies = self.copies.current()
+        if copies is None:
             return self.spark.createDataFrame([], schemas.RISK_BY_COMPONENT)
-        return risk_from_totals(totals)
-
-    def start(
-        self,
-        source_dir: str,
-        checkpoint: str | None = None,
-        files_per_batch: int = 1,
-        state_partitions: int | None = None,
-    ) -> StreamingQuery:
-        """Start the stream over complaint record files landing in ``source_dir``.
+        first = unique_complaints(copies.select(*_KEPT))
+        return risk.risk_by_component(explode_labels(first, "components", keep=["odiNumber", "model_clean", *SEVERITY_WEIGHTS]))
 
-        ``state_partitions`` sets how many partitions hold the per-complaint
-        state; it is fixed in the checkpoint at the first start (later values
-        are ignored) and defaults to the session's shuffle partitions."""
+    def start(self, source_dir: str, checkpoint: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Start the stream over the complaint record files landing in ``source_dir``, by
+        default with Spark's own limit of files per micro-batch."""
         checkpoint = checkpoint or f"{checkpoint_root(self.spark)}/stream_risk"
-        records = (
-            self.spark.readStream.schema(schemas.COMPLAINT_RECORDS)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir)
-        )
-        deltas = typed_records(records).groupBy("odiNumber").applyInPandasWithState(
-            keep_first_deltas, _DELTAS, _STATE, "append", GroupStateTimeout.NoTimeout
-        )
-        writer = deltas.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        writer = writer.outputMode("append").trigger(availableNow=True)
-        if state_partitions is None:
-            return writer.start()
-        previous = self.spark.conf.get("spark.sql.shuffle.partitions")
-        self.spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set("spark.sql.shuffle.partitions", previous)
+        reader = self.spark.readStream.schema(schemas.COMPLAINT_RECORDS)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        writer = reader.parquet(source_dir).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        return writer.trigger(availableNow=True).start()
 
 
 def risk_stream(
@@ -191,12 +75,11 @@ def risk_stream(
     source_dir: str,
     state_dir: str,
     checkpoint: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     publish_as: str | None = "risk_by_component_live",
-    state_partitions: int | None = None,
 ) -> DataFrame:
     """Process every complaint file available in ``source_dir`` (resuming from
     the checkpoint) and return the current risk table."""
-    risk = StreamingRisk(spark, state_dir, publish_as=publish_as)
-    risk.start(source_dir, checkpoint, files_per_batch, state_partitions).awaitTermination()
-    return risk.result()
+    stream = StreamingRisk(spark, state_dir, publish_as=publish_as)
+    stream.start(source_dir, checkpoint, files_per_batch).awaitTermination()
+    return stream.result()

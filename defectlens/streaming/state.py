@@ -1,7 +1,7 @@
 """A keyed table kept current by micro-batches, append-only.
 
-Rows carry a bucket id chosen by the writer (one bucket for small tables such
-as per-group totals, or for whole snapshots). Writing buckets writes a new
+Rows carry a bucket id chosen by the writer (one bucket for whole snapshots, or
+one per micro-batch). Writing buckets writes a new
 version folder and then appends one commit row per bucket.
 Readers take, per bucket, the rows of its latest committed version, found by
 joining the small commit log back to the data (dynamic partition pruning skips
@@ -10,13 +10,14 @@ the files of older versions).
 Nothing is overwritten or deleted. A micro-batch that dies before its commit
 rows are written leaves only invisible files; when Structured Streaming
 replays it, it writes a new version under a new attempt id. Merges must be
-idempotent (keep-first per key and recomputing totals from the previous
-batch's version are), so a batch applied twice changes nothing.
+idempotent (keep-first per key is), so a batch applied twice changes nothing.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,6 +63,10 @@ class VersionedTable:
         """The highest batch id with a committed version, or None."""
         return self._commits().agg(F.max("batch")).first()[0]
 
+    def buckets(self) -> list[int]:
+        """The buckets that hold rows."""
+        return [row[0] for row in self._latest().where(F.col("rows") > 0).select(BUCKET).collect()]
+
     def current(self, buckets: list[int] | None = None, before_batch: int | None = None) -> DataFrame | None:
         """Rows of the latest committed version of each bucket (of ``buckets``
         only, if given; committed by a batch before ``before_batch``, if
@@ -75,14 +80,15 @@ class VersionedTable:
         data = self.spark.read.parquet(self.data_path)
         return data.join(F.broadcast(latest), [VERSION, BUCKET], "left_semi")
 
-    def replace_buckets(self, batch_id: int, buckets: list[int], rows: DataFrame) -> None:
-        """Commit ``rows`` (carrying their bucket column) as the new content of
-        ``buckets``: a new version folder first, then the commit rows, which
+    def replace_bucket(self, batch_id: int, bucket: int, rows: DataFrame, emptied: Sequence[int] = ()) -> None:
+        """Commit ``rows`` as the new content of ``bucket``, and of the buckets ``emptied``
+        that they have none: a new version folder first, then the commit rows, which
         record how many rows the version holds."""
-        version = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        version = f"{batch_id:012d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         written = Observation(f"rows_{version}")
-        versioned = rows.withColumn(VERSION, F.lit(version)).observe(written, F.count(F.lit(1)).alias("n"))
+        versioned = rows.withColumns({VERSION: F.lit(version), BUCKET: F.lit(bucket)}).observe(written, F.count(F.lit(1)).alias("n"))
         versioned.write.mode("append").partitionBy(VERSION, BUCKET).parquet(self.data_path)
         n = int(written.get["n"])
-        commits = self.spark.createDataFrame([(b, int(batch_id), version, n) for b in buckets], COMMITS)
+        counts = {bucket: n} | dict.fromkeys(emptied, 0)
+        commits = self.spark.createDataFrame([(b, int(batch_id), version, n) for b, n in counts.items()], COMMITS)
         commits.coalesce(1).write.mode("append").parquet(self.commits_path)

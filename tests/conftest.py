@@ -22,10 +22,6 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    # Python workers (the streaming risk table's state function) import the
-    # package; give them the checkout the tests run from.
-    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (repo, os.environ.get("PYTHONPATH")) if p)
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[4]")

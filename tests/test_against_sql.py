@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from defectlens import jobs
-from defectlens.plans import complaints, lag, losses, outlook, recalls, risk, signals
+from defectlens.plans import complaints, credibility, lag, losses, outlook, recalls, risk, signals
 from tests.conftest import duck, rows_of, sql_rows
 
 CASES = {
@@ -34,6 +34,7 @@ CASES = {
     "recall_lag_by_component": (jobs.recall_lag_by_component, signals.RECALL_LAG_BY_COMPONENT_SQL),
     "early_warning": (jobs.early_warning, signals.EARLY_WARNING_SQL),
     "component_lifecycle": (jobs.component_lifecycle, signals.COMPONENT_LIFECYCLE_SQL),
+    "credible_severity": (jobs.credible_severity, credibility.CREDIBLE_SEVERITY_SQL),
     "loss_by_component": (jobs.loss_by_component, losses.LOSS_BY_COMPONENT_SQL),
     "recall_backtest": (jobs.recall_backtest, outlook.RECALL_BACKTEST_SQL),
     "time_to_recall": (jobs.time_to_recall, outlook.TIME_TO_RECALL_SQL),

@@ -147,3 +147,19 @@ def test_scheduled_stream_job_picks_up_new_files(spark, tmp_path):
     everything = spark.createDataFrame(first + second, schemas.COMPLAINT_RECORDS)
     expected = K.risk_by_component(C.complaints_by_component(C.clean_complaints(everything)))
     assert risk_rows(got) == risk_rows(expected)
+
+
+def test_many_batches_are_merged_and_a_replayed_one_changes_nothing(spark, tmp_path, monkeypatch):
+    from defectlens.streaming import risk as stream
+
+    monkeypatch.setattr(stream, "MERGE_AFTER", 2)
+    table, rows = StreamingRisk(spark, str(tmp_path)), []
+    for batch in range(6):
+        # Complaint 1 comes again in every batch, each time earlier in fetch order, and thrice.
+        new = [record(1, 2024 - batch, "MODEL Y", 0, batch, "STEERING")] * 3 + [record(10 + batch, 2020, "MODEL 3", 0, batch, "ENGINE,STEERING", "true")]
+        rows += new
+        for _ in range(1 + batch % 2):
+            table.process(spark.createDataFrame(new, schemas.COMPLAINT_RECORDS), batch)
+        expected = K.risk_by_component(C.complaints_by_component(C.clean_complaints(spark.createDataFrame(rows, schemas.COMPLAINT_RECORDS))))
+        assert risk_rows(table.result()) == risk_rows(expected)
+        assert len(table.copies.buckets()) <= 3

@@ -57,11 +57,16 @@ def test_scores_equal_plain_counts(spark):
             for word in words(text):
                 seen[word][label] += 1
                 total[label] += 1
+    # Words whose labels are those of words in general are left out.
+    every = sum(total.values())
+    ratio = {w: 2 * sum(n * math.log(n * every / sum(of.values()) / total[x]) for x, n in of.items()) for w, of in seen.items()}
+    telling = {w for w in seen if ratio[w] > len(size) - 1 + 4 * math.sqrt(2 * (len(size) - 1))}
+    assert "oil" in telling and "car" not in telling
     frame = spark.createDataFrame(texts, "id long, text string, labels array<string>")
     asked = [(0, "Smoke, oil and newword"), (1, "the car"), (2, "?")]
     got = {r.id: r for r in predict_label(spark.createDataFrame(asked, "id long, text string"), learn_labels(frame, "text", "labels"), "id", "text").collect()}
     for key, text in asked:
-        chance = {x: size[x] / sum(size.values()) * math.prod((seen[w][x] + 1) / (total[x] + len(seen) + 1) for w in words(text) if w in seen) for x in size}
+        chance = {x: size[x] / sum(size.values()) * math.prod((seen[w][x] + 1) / (total[x] + len(seen) + 1) for w in words(text) & telling) for x in size}
         best = min(chance, key=lambda x: (-chance[x], x))
         assert got[key].label == best and got[key].confidence == pytest.approx(chance[best] / sum(chance.values()), abs=1e-6)
 
