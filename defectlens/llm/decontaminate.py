@@ -4,12 +4,16 @@ A short item shares few shingles with a long document, so their similarity says
 Items are therefore partitioned by size: for sizes up to C shingles, documents are cut
 into windows of 2C shingles, C apart, so that every run of C shingles lies whole in one
 of them. An item that a window contains to THRESHOLD has a similarity of 0.19 or more to
-it, and at least one of HASHES minima agrees with a chance of 1 - 1.4e-6. The shingle sets
-of item and document then confirm each candidate exactly.
+it, and at least one of HASHES minima agrees with a chance of 1 - 1.4e-6. Items of up to
+four shingles have to be contained whole, so a document that holds one also has its first
+shingle, which is looked up. The shingle sets of item and document then confirm each
+candidate exactly.
 """
 
 from __future__ import annotations
 
+import sys
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from defectlens.llm.storage import written
 from defectlens.llm.words import random_numbers, row_slices, shingle_hashes
 
 HASHES = 64
@@ -30,14 +35,19 @@ PASS_SIZE = 1 << 24
 
 
 class _Items:
-    """Shingle sets of the items, and by size class the sorted minima of their signatures."""
+    """Shingle sets of the items, the shingles of items that are contained whole or not at all,
+    and by size class the sorted minima of the others' signatures."""
 
-    def __init__(self, items: pd.DataFrame) -> None:
+    def __init__(self, items: pd.DataFrame, threshold: float) -> None:
         shingles, begins = shingle_hashes(pa.array(items["text"], pa.string()), plain=True)
         self.ids = [None if pd.isna(x) else int(x) for x in items["item_id"]]
         self.sets = [np.unique(shingles[i:j]) for i, j in zip(begins[:-1], begins[1:], strict=True)]
         self.factors = random_numbers(HASHES, 5)
         sizes = np.array([len(x) for x in self.sets], int)
+        whole = np.flatnonzero((sizes > 0) & (threshold * sizes > sizes - 1))
+        keys = np.array([self.sets[k][0] for k in whole], np.uint64)
+        self.keys, self.whole = np.sort(keys), whole[keys.argsort()]
+        sizes[whole] = 0
         classes = np.maximum(LEAST, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(int))
         self.classes = {}
         for size in np.unique(classes[sizes > 0]):
@@ -58,6 +68,11 @@ class _Items:
             grids[size] = row, start, np.append(row[1:] == row[:-1], False)
         if not len(shingles):
             return found
+        if len(self.keys):
+            first, last = (np.searchsorted(self.keys, shingles, side) for side in ("left", "right"))
+            held = np.flatnonzero(last > first)
+            for i, row in zip(held, np.searchsorted(begins, held, "right") - 1, strict=True):
+                found.update((int(row), int(self.whole[j])) for j in range(first[i], last[i]))
         for k, factor in enumerate(self.factors):
             values = shingles * factor
             for size, (row, start, followed) in grids.items():
@@ -72,9 +87,20 @@ class _Items:
         return found
 
 
+def _indexed(items: pd.DataFrame, name: str, threshold: float) -> _Items:
+    """The items of one pass. Python workers run many tasks, so the process keeps the last index."""
+    kept = vars(sys).setdefault("_defectlens_items", {})
+    if name not in kept:
+        kept.clear()
+        kept[name] = _Items(items, threshold)
+    return kept[name]
+
+
 def _search(documents: DataFrame, items: pd.DataFrame, threshold: float) -> DataFrame:
+    name = str(uuid.uuid4())
+
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = _Items(items)
+        wanted = _indexed(items, name, threshold)
         for batch in batches:
             for i, j in row_slices(batch["text"]):
                 shingles, begins = shingle_hashes(batch["text"][i:j], plain=True)
@@ -98,7 +124,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float =
     ``containment`` is the share of the item's distinct shingles (five words, without
     punctuation or case) that the whole document holds. A text of one to four words has one
     shingle, all of it, so such an item is found only in documents with just these words.
-    Null and blank texts match nothing. Items are searched for in passes of bounded size.
+    Null and blank texts match nothing. Items are searched for in passes of bounded size; what
+    one finds is written before the next begins, so the driver holds the items of one pass.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     passes = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 1) // PASS_SIZE)
@@ -107,5 +134,6 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float =
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toArrow().to_pandas()
         rows = _search(texts, part, threshold)
+        rows = written(rows) if passes > 1 else rows
         found = rows if found is None else found.union(rows)
     return found

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 PHONE = r"\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)"
+#: Country codes of one and of two digits; all others have three.
+COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d/-]|\.\d)"
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
@@ -124,9 +126,10 @@ def _cards(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays."""
+    """The country code stays. The digits alone tell how long it is, so a number has one pseudonym
+    however it is spaced."""
     digits = F.regexp_replace(value, r"\D", "")
-    code = F.length(F.regexp_extract(value, r"^\+(\d{1,3})", 1))
+    code = F.length(F.regexp_extract(digits, COUNTRY_CODE, 0))
     whole = F.concat(digits.substr(F.lit(1), code), permuted_text(digits.substr(code + 1, F.length(digits)), key))
     return F.transform(F.array(whole), lambda x: _filled(value, x))[0]
 

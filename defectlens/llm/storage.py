@@ -36,16 +36,25 @@ def written(frame: DataFrame, path: str | None = None) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def bounded_sample(documents: DataFrame, rows: int, by: str | None = None) -> DataFrame:
-    """At most ``rows`` documents, or as many for each value of the column ``by``.
+def sampled(rows_by_id: DataFrame, rows: int, by: str | None = None) -> DataFrame:
+    """At most ``rows`` of the rows, or as many for each value of the column ``by``.
 
-    A hash of ``doc_id`` chooses them, so reruns choose the same. Only ids are
-    ranked; the chosen ids (bounded by ``rows``) then select the texts.
+    A hash of ``doc_id`` chooses them, so reruns choose the same. The rows are counted first,
+    and only those whose hash lies below a bound, about twice the sample, are ranked: one
+    task gets no more of them however large the input is.
     """
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
+    near = lambda n: place * n < (2 * rows + 100) * (1 << 32)
     if by is None:
-        chosen = documents.select("doc_id").orderBy(*order).limit(rows)
-    else:
-        ranked = documents.select("doc_id", F.row_number().over(Window.partitionBy(by).orderBy(*order)).alias("place"))
-        chosen = ranked.where(F.col("place") <= rows)
+        return rows_by_id.where(near(F.lit(float(rows_by_id.count())))).orderBy(place, "doc_id").limit(rows)
+    sizes = rows_by_id.groupBy(by).agg(F.count("*").cast("double").alias("_size"))
+    few = rows_by_id.join(sizes, by).where(near(F.col("_size"))).drop("_size")
+    ranked = few.withColumn("_place", F.row_number().over(Window.partitionBy(by).orderBy(place, "doc_id")))
+    return ranked.where(F.col("_place") <= rows).drop("_place")
+
+
+def bounded_sample(documents: DataFrame, rows: int, by: str | None = None) -> DataFrame:
+    """The documents that :func:`sampled` chooses. Only ids are ranked; the chosen ids
+    (bounded by ``rows``) then select the texts."""
+    chosen = sampled(documents.select("doc_id", *([by] if by else [])), rows, by)
     return documents.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from defectlens.llm.storage import sampled
 from defectlens.llm.words import mixed, row_slices, word_hashes
 
 #: Classes of terms by hash.
@@ -79,7 +80,10 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, categories: list[str
     ``sample`` labelled documents. Rows with a null label teach nothing; without any other row
     there are no models. The driver gets the word sets of the sample."""
     labelled = labels.select("doc_id", *(F.col(c).cast("int").alias(c) for c in categories)).dropna().dropDuplicates(["doc_id"])
-    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    # Each document has its fold by its id, so the models don't depend on how rows are dealt out.
+    chosen = sampled(labelled, sample).withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)))
+
+    told = ["fold", *categories]
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,18 +91,18 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, categories: list[str
                 rows, words = _terms(batch["text"][i:j])
                 distinct = np.unique(rows * VOCABULARY + words)
                 parts = np.split((distinct % VOCABULARY).astype(np.int32), np.searchsorted(distinct, np.arange(1, j - i) * VOCABULARY))
-                yield pa.record_batch([pa.array(parts, pa.list_(pa.int32())), *(batch[c][i:j] for c in categories)], ["words", *categories])
+                yield pa.record_batch([pa.array(parts, pa.list_(pa.int32())), *(batch[c][i:j] for c in told)], ["words", *told])
 
-    texts = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id").select("text", *categories)
-    known = texts.mapInArrow(sets, "words array<int>, " + ", ".join(f"{c} int" for c in categories)).toArrow()
+    texts = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id").select("text", *(F.col(c).cast("int") for c in told))
+    known = texts.mapInArrow(sets, "words array<int>, " + ", ".join(f"{c} int" for c in told)).toArrow()
     if not len(known):
         return {}
     sets_of = known["words"].combine_chunks()
     words = sets_of.flatten().to_numpy()
     rows = np.repeat(np.arange(len(known), dtype=np.int32), sets_of.value_lengths().to_numpy())
-    told = np.bincount(words, minlength=VOCABULARY)[words] >= RARE
-    rows, words = rows[told], words[told]
-    folds, earlier, models = np.arange(len(known)) % FOLDS, np.zeros((len(known), 0)), {}
+    frequent = np.bincount(words, minlength=VOCABULARY)[words] >= RARE
+    rows, words = rows[frequent], words[frequent]
+    folds, earlier, models = known["fold"].to_numpy(), np.zeros((len(known), 0)), {}
     for category in categories:
         truth = (known[category].to_numpy() > 0).astype(int)
         models[category] = LinearModel.fitted(rows, words, earlier, truth)
