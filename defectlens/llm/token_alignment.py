@@ -31,8 +31,10 @@ from tokenizers import Tokenizer
 
 from defectlens.llm.words import row_slices
 
-#: Pieces of text that a task remembers; then it starts afresh.
-KNOWN_PIECES = 600_000
+#: After so many pieces, a task forgets those that didn't occur since it last did so.
+KNOWN_PIECES = 100_000
+#: Bytes of whole texts that a task aligns at a time, or one longer text.
+SLICE_SIZE = 1 << 20
 #: Characters of new pieces that are aligned in one product.
 PRODUCT_SIZE = 1 << 16
 PIECE_END = re.compile(r"(?<=\S) ")
@@ -92,14 +94,11 @@ def byte_level_tokens(tokenizer: str) -> list[bytes]:
     return tokens
 
 
-def byte_level_encoder(tokenizer: str, tokens: list[bytes]) -> tiktoken.Encoding:
+def byte_level_encoder(tokenizer: str) -> tiktoken.Encoding:
     """A fast encoder without special tokens, for tokenizers whose ids follow the order of their merges."""
     added = {x["id"] for x in json.loads(tokenizer)["added_tokens"]}
-    ranks = {x: i for i, x in enumerate(tokens) if i not in added}
-    encoder = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-    if encoder.encode_ordinary(SAMPLE) != Tokenizer.from_str(tokenizer).encode(SAMPLE, add_special_tokens=False).ids:
-        raise ValueError("the tokenizer isn't a byte-level one with ids in the order of its merges")
-    return encoder
+    ranks = {x: i for i, x in enumerate(byte_level_tokens(tokenizer)) if i not in added}
+    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
 def piece_tokens(pieces: SentencePieceProcessor) -> list[bytes]:
@@ -117,9 +116,9 @@ class Aligner(dict):
 
     def __init__(self, tokenizer: str, model: bytes, kind: str) -> None:
         super().__init__()
-        self.kind = kind
-        self.tokens = byte_level_tokens(tokenizer), piece_tokens(SentencePieceProcessor(model_proto=model))
-        self.a, self.b = byte_level_encoder(tokenizer, self.tokens[0]), SentencePieceProcessor(model_proto=model)
+        self.kind, self.older = kind, {}
+        self.a, self.b = byte_level_encoder(tokenizer), SentencePieceProcessor(model_proto=model)
+        self.tokens = byte_level_tokens(tokenizer), piece_tokens(self.b)
         self.sizes = [np.array([len(x) for x in tokens]) for tokens in self.tokens]
         # Each id in decimal, followed by each separator.
         most = max(map(len, self.tokens))
@@ -174,9 +173,12 @@ class Aligner(dict):
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, bytes]]:
         """Align whole texts, each with a space put before it."""
         if len(self) > KNOWN_PIECES:
+            self.older = dict(self)
             self.clear()
         cut = [PIECE_END.split(text) if BLANKS.search(f" {text}") else text.split(" ") for text in (x or "" for x in texts)]
-        self.learn([x for x in set(chain.from_iterable(cut)) if x not in self])
+        new = [x for x in set(chain.from_iterable(cut)) if x not in self]
+        self.update((x, self.older[x]) for x in new if x in self.older)
+        self.learn([x for x in new if x not in self.older])
         for text, pieces in zip(texts, cut, strict=True):
             found = list(map(self.__getitem__, pieces)) if text else [None]
             if None in found:
@@ -209,11 +211,13 @@ def align_tokens(documents: DataFrame, tokenizer_file: str, pieces_file: str, ki
     if kind not in KINDS:
         raise ValueError(f"kind is one of {', '.join(KINDS)}, not {kind}")
     tokenizer, model = Path(tokenizer_file).read_text(encoding="utf-8"), Path(pieces_file).read_bytes()
+    if byte_level_encoder(tokenizer).encode_ordinary(SAMPLE) != Tokenizer.from_str(tokenizer).encode(SAMPLE, add_special_tokens=False).ids:
+        raise ValueError(f"{tokenizer_file} isn't a byte-level tokenizer with ids in the order of its merges")
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = aligner(tokenizer, model, kind)
         for batch in batches:
-            for i, j in row_slices(batch["text"]):
+            for i, j in row_slices(batch["text"], SLICE_SIZE):
                 n_a, n_b, n_groups, groups, links = zip(*known.align(batch["text"][i:j].to_pylist()), strict=True)
                 ends = np.append(0, np.cumsum([len(x) // 8 for x in links])).astype(np.int32)
                 links = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(links), np.int64)))
