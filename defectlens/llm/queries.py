@@ -109,8 +109,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     files = [str(Path(os.environ["TOKENIZER_DIR"], name)) for name in ALIGNED]
     found = align_tokens(table(spark, folder, "documents"), *files)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    found = written(found.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"))
-    strong = link_strength(found, link_counts(found))
+    found = written(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", digest, "links"))
+    strong = link_strength(found, link_counts(found), "row")
     return strong.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

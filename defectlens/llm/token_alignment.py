@@ -24,7 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -233,31 +233,19 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n_links"))
 
 
-def link_strength(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+def link_strength(aligned: DataFrame, counts: DataFrame, row: str = "doc_id") -> DataFrame:
     """Adds n_links, n_best and count_sum to documents aligned by the ends of tokens.
 
     ``n_best`` counts the links whose pair is the most frequent one of its B id, ties
-    included, and ``count_sum`` adds the counts of all links. Of two tokens that end
-    together, one is a suffix of the other; so there are at most as many different pairs as
-    both vocabularies have bytes, however large the corpus is, and every task gets all counts.
+    included, and ``count_sum`` adds the counts of all links. ``row`` names a column that
+    tells the rows apart.
+
+    Of two tokens that end together, one is a suffix of the other; so there are at most as
+    many different pairs as both vocabularies have bytes, however large the corpus is, and
+    every task gets all counts.
     """
-    table = counts.orderBy("link").toArrow()
-    pairs, numbers = (table[x].to_numpy() for x in ("link", "n_links"))
-    b = pairs & 0xFFFFFFFF
-    highest = np.zeros(b.max(initial=0) + 1, np.int64)
-    np.maximum.at(highest, b, numbers)
-    best = numbers == highest[b]
-
-    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = batch["links"]
-            sizes = links.value_lengths().to_numpy(zero_copy_only=False)
-            at = np.searchsorted(pairs, links.flatten().to_numpy())
-            ends = np.append(0, np.cumsum(sizes))
-            sums = [np.diff(np.append(0, np.cumsum(x[at]))[ends]) for x in (best, numbers)]
-            columns = [batch[x] for x in kept] + [pa.array(x, pa.int64()) for x in (sizes, *sums)]
-            yield pa.record_batch(columns, [*kept, "n_links", "n_best", "count_sum"])
-
-    kept = [x for x in aligned.columns if x != "links"]
-    schema = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in aligned.schema if x.name != "links")
-    return aligned.mapInArrow(judged, f"{schema}, n_links long, n_best long, count_sum long")
+    of_b = Window.partitionBy(F.col("link").bitwiseAND(0xFFFFFFFF))
+    judged = counts.withColumn("is_best", (F.col("n_links") == F.max("n_links").over(of_b)).cast("long"))
+    links = aligned.select(row, F.explode("links").alias("link")).join(F.broadcast(judged), "link")
+    sums = links.groupBy(row).agg(F.count("*").alias("n_links"), F.sum("is_best").alias("n_best"), F.sum("n_links").alias("count_sum"))
+    return aligned.drop("links").join(sums, row, "left").na.fill(0, ["n_links", "n_best", "count_sum"])

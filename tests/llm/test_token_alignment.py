@@ -43,7 +43,8 @@ def groups(a, b) -> list[tuple[list[int], list[int]]]:
 
 
 def test_alignment_equals_a_plain_one(documents, rows, nothing, spark, cut):
-    texts = [(x[0], x[1]) for x in rows if len(x[1] or "") < 5000] + [(900 + i, x) for i, x in enumerate(ODD)]
+    short = [(x[0], x[1]) for x in rows if len(x[1] or "") < 5000]
+    texts = sorted(set(short), key=str) + [(900 + i, x) for i, x in enumerate(ODD)]
     frame = spark.createDataFrame(texts, "doc_id long, text string")
     aligned = token_alignment.align_tokens(frame, *FILES)
     expected = []
@@ -93,7 +94,10 @@ def test_product_equals_a_dense_one():
 
 def test_query_digests_the_groups(spark, rows):
     folder = shared_folder(spark)
-    spark.createDataFrame([x[:2] for x in rows[:6]] + [(7, None)], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
-    got = {r.doc_id: r for r in queries.aligned_tokens(spark, folder).collect()}
+    spark.createDataFrame([x[:2] for x in rows[:6]] + [rows[0][:2], (7, None)], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = queries.aligned_tokens(spark, folder).collect()
+    assert len(found) == 8
+    got = {r.doc_id: r for r in found}
+    assert found.count(got[0]) == 2
     assert len(got[0].groups_sha256) == 64 and got[7].groups_sha256 == "" and got[7].count_sum == 0
     assert got[0].n_links == got[0].n_groups
