@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from defectlens.llm.words import row_slices
 
 #: After so many pieces, a task forgets those that didn't occur since it last did so.
-KNOWN_PIECES = 100_000
+KNOWN_PIECES = 60_000
 #: Bytes of whole texts that a task aligns at a time, or one longer text.
 SLICE_SIZE = 1 << 20
 #: Characters of new pieces that are aligned in one product.
