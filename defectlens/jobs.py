@@ -139,6 +139,11 @@ def recall_lag_by_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     return X.export_mart(store, "recall_lag_by_model", mart, sort_by=L.lag_by_model_order())
 
 
+def mean_lag_by_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Mean recall lag per model, longest first."""
+    return L.mean_lag_by_model(_lag(spark, landing_dir))
+
+
 def recall_lag_by_model_sql(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Recall lag per model with the mean rounded half away from zero."""
     return L.recall_lag_by_model_sql(_lag(spark, landing_dir))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from defectlens.functions import WHITESPACE_CLASS, days_between, normalize_key
 from defectlens.operators.aggregate import FRAME, SQL, lag_stats, lag_summary
 from defectlens.operators.lag import first_prior_signal, prior_matches
+from defectlens.operators.reshape import drop_undated
 from defectlens.operators.topk import top_k
 from defectlens.plans.complaints import CLEAN_COMPLAINTS_SQL
 from defectlens.plans.recalls import CLEAN_RECALLS_SQL
-from defectlens.sources import schemas
 
 KEYS = ("model", "component")
 
@@ -25,7 +25,7 @@ KEYS = ("model", "component")
 def recall_targets(recalls_clean: DataFrame) -> DataFrame:
     """Dated recalls keyed for matching: campaign, model, normalised main
     system (NULL if empty) and recall date."""
-    return recalls_clean.where(F.col("recall_date").isNotNull()).select(
+    return drop_undated(recalls_clean, "recall_date").select(
         F.col("NHTSACampaignNumber").alias("campaign"),
         F.col("model_clean").alias("model"),
         normalize_key("component_main").alias("component"),
@@ -141,10 +141,6 @@ def match_coverage(recalls_clean: DataFrame, lag: DataFrame) -> DataFrame:
     )
 
 
-def empty_recall_lag(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.RECALL_LAG)
-
-
 # DuckDB statements over the landed tables, used to check the Spark plans. The
 # component-level rows and the keyed recalls are spelled out from the clean
 # tables' statements.

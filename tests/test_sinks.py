@@ -196,3 +196,9 @@ def test_sql_metrics_over_published_tables(spark, data_dir):
     lag = spark.table("recall_lag")
     assert rows_of(run_metric(spark, "recall_lag_by_model_sql")) == rows_of(L.recall_lag_by_model_sql(lag))
     assert run_metric(spark, "top_risks").columns == K.top_risks(components).columns
+
+
+def test_mean_lags_are_those_of_the_lag_file(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    whole = jobs.recall_lag_by_model(spark, folder).select("model", "avg_lag_days").collect()
+    assert jobs.mean_lag_by_model(spark, folder).collect() == whole and whole
