@@ -48,7 +48,9 @@ def sampled(rows_by_id: DataFrame, rows: int, by: str | None = None) -> DataFram
     if by is None:
         return rows_by_id.where(near(F.lit(float(rows_by_id.count())))).orderBy(place, "doc_id").limit(rows)
     sizes = rows_by_id.groupBy(by).agg(F.count("*").cast("double").alias("_size"))
-    few = rows_by_id.join(sizes, by).where(near(F.col("_size"))).drop("_size")
+    # One row for each value; there are fewer values than rows in the sample. Shuffled, all rows
+    # of a value would come together before the bound applies.
+    few = rows_by_id.join(F.broadcast(sizes), by).where(near(F.col("_size"))).drop("_size")
     ranked = few.withColumn("_place", F.row_number().over(Window.partitionBy(by).orderBy(place, "doc_id")))
     return ranked.where(F.col("_place") <= rows).drop("_place")
 
