@@ -24,10 +24,13 @@ from defectlens.llm.storage import shared_folder, written
 from defectlens.llm.token_alignment import align_tokens, link_counts, link_strength
 from defectlens.llm.token_store import token_checksums, write_tokens
 from defectlens.llm.toxicity import learn_toxicity, toxicity
+from defectlens.operators.sizing import broadcast_if_small
 
 TOKENIZER = "word_bpe_49k.json"
 #: The two tokenizers whose tokens are aligned.
 ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
+#: Most ids of good documents that are sent to every executor (some 100 MB there).
+GOOD_IDS = 4_000_000
 #: The setting that holds the key of the pseudonyms; without it, they are for trials only.
 KEY_SETTING = "spark.defectlens.pseudonym.key"
 
@@ -79,11 +82,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def domain_relevance(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document is like those labelled as good than like the whole corpus.
 
-    The good ids grow with the corpus, so they meet the texts by a merge join at any size.
+    Up to GOOD_IDS good ids are sent to the texts; more of them meet by a join that moves the texts.
     """
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    good = table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("wanted")).distinct().hint("merge")
-    return domain_scores(documents, learn_domain(documents.join(good, "doc_id", "left")))
+    good = table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("wanted")).distinct()
+    return domain_scores(documents, learn_domain(documents.join(broadcast_if_small(good, GOOD_IDS), "doc_id", "left")))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
