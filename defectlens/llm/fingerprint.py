@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from defectlens.llm.storage import written
 from defectlens.llm.words import mixed, random_numbers, row_slices, shingle_hashes
 
 BITS = 256
@@ -70,20 +69,27 @@ def likeness(one: Column, other: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(distance(one, other) * (np.pi / BITS)))
 
 
+def fingerprint_classes(prints: DataFrame) -> DataFrame:
+    """doc_id and class_id of every document: the smallest doc_id with an equal fingerprint."""
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"))
+    return prints.select("doc_id", "fingerprint").join(first, "fingerprint").select("doc_id", "class_id")
+
+
 def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = 7) -> DataFrame:
-    """All documents of ``prints`` within ``radius`` bits of those of ``queries``: doc_id, near_id,
+    """All classes of ``prints`` within ``radius`` bits of those of ``queries``: doc_id, near_id,
     distance. Both have doc_id and fingerprint.
 
+    Documents with equal fingerprints form one class, named by its smallest doc_id;
+    :func:`fingerprint_classes` lists the members. So copies never multiply the pairs. A
+    fingerprint that is in both tables meets itself, with distance 0.
+
     Fingerprints within the radius agree on at least one of radius + 1 blocks. A table for
-    each block, permuted so that this block comes first, is joined on it. Equal
-    fingerprints are searched for once.
+    each block, permuted so that this block comes first, is joined on it.
     """
     size = BITS // 4 // (radius + 1)
     if not size:
         raise ValueError(f"a radius of {radius} leaves no block of 4 bits or more")
     blocks = F.array(*(F.substring("fingerprint", 1 + size * k, size) for k in range(radius + 1)))
-    table = lambda x, name: x.select("fingerprint").distinct().select(F.col("fingerprint").alias(name), F.posexplode(blocks).alias("place", "block"))
-    met = table(queries, "own").join(table(prints, "other"), ["place", "block"])
-    near = written(met.select("own", "other", distance(F.col("own"), F.col("other")).alias("distance")).where(F.col("distance") <= radius).distinct())
-    members = near.join(prints.select(F.col("fingerprint").alias("other"), F.col("doc_id").alias("near_id")), "other")
-    return queries.select("doc_id", F.col("fingerprint").alias("own")).join(members, "own").where("doc_id != near_id").select("doc_id", "near_id", "distance")
+    classes = lambda x, name, own: x.groupBy("fingerprint").agg(F.min("doc_id").alias(name)).select(name, F.col("fingerprint").alias(own), F.posexplode(blocks).alias("place", "block"))
+    met = classes(queries, "doc_id", "own").join(classes(prints, "near_id", "other"), ["place", "block"])
+    return met.select("doc_id", "near_id", distance(F.col("own"), F.col("other")).alias("distance")).where(F.col("distance") <= radius).distinct()
