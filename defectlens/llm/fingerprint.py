@@ -48,7 +48,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], columns: list[str], keep: l
 def fingerprints(documents: DataFrame, *columns: str, keep: str | None = None) -> DataFrame:
     """doc_id and, under the name of each given text column (``text`` by default), the fingerprint
     of its whole text in hexadecimal digits. Equal texts have equal fingerprints; a null or blank
-    text has only zero bits. The column ``keep`` goes along. Repeated rows stay rows."""
+    text has only zero bits. The column ``keep`` goes along. Repeated rows stay rows, and no
+    documents give no rows."""
     names, kept = list(columns) or ["text"], [keep] if keep else []
     texts = documents.select(F.col("doc_id").cast("long"), *kept, *(F.col(c).cast("string") for c in names))
     schema = StructType([*texts.schema.fields[: 1 + len(kept)], *(StructField(c, StringType()) for c in names)])
