@@ -4,24 +4,58 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from defectlens.operators.sizing import broadcast_if_small, is_small
+
+#: Most fresh keys that every task gets as they are. Of more, it gets a bitmap.
+WHOLE_KEYS = 100_000
+#: Bits of that bitmap for each fresh key, and the bits of one of its parts. At most 64 MB
+#: of parts are made; with more keys than that is meant for, more rows need a second look.
+BITS_PER_KEY, PART_BITS, MAX_PARTS = 32, 32_768, 16_384
+#: Most keys that only look like fresh ones and are shipped to every task.
+LOOKALIKE_ROWS = 1_000_000
+
+
+def _unmatched(stored: DataFrame, renewed: DataFrame, same: Sequence[Column]) -> DataFrame:
+    """The rows of ``stored`` whose key isn't in ``renewed``, however many keys that has.
+
+    A join would shuffle the stored table with all its texts. Here every task gets a bitmap
+    in which the hash of each renewed key sets a bit. A row whose bit isn't set stays where
+    it is read. Of the others, only the keys are shuffled, to find those that are not renewed
+    but share a bit with one that is; their rows are kept as well.
+    """
+    keys = [name.removeprefix("_new_") for name in renewed.columns]
+    # Equal numbers of different types have different hashes.
+    kinds = [field.dataType for field in stored.select(*keys).union(renewed).schema]
+    parts = min(MAX_PARTS, renewed.count() * BITS_PER_KEY // PART_BITS + 1)
+    place = lambda names: F.pmod(F.xxhash64(*[F.col(name).cast(kind) for name, kind in zip(names, kinds, strict=True)]), F.lit(parts * PART_BITS))
+    part, bit = F.bitmap_bucket_number("_place"), F.bitmap_bit_position("_place")
+    bitmap = renewed.select(place(renewed.columns).alias("_place")).groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.ascii(F.decode(F.substring("_bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1)), "ISO-8859-1"))
+    is_set = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    marked = stored.withColumn("_place", place(keys)).withColumn("_part", part).join(F.broadcast(bitmap), "_part", "left").select(*stored.columns, is_set.alias("_set"))
+    lookalikes = marked.where("_set").select(*keys).join(renewed, same, "left_anti").toDF(*renewed.columns)
+    kept = marked.where("_set").join(broadcast_if_small(lookalikes, LOOKALIKE_ROWS), same, "left_semi")
+    return marked.where("not _set").union(kept).drop("_set")
+
 
 def upsert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key present in either side: keys in ``fresh`` take the fresh
     row, all others keep the stored row. ``fresh`` must hold one row per key; NULL is
     a key like any other.
 
-    The stored rows are only compared with the keys of the fresh ones, which
-    Spark broadcasts while they are few, so a small refresh neither shuffles nor
-    sorts the stored table. ``fresh`` is read twice: pass a written table.
+    The stored rows are only compared with the keys of the fresh ones, where they are
+    read, so that no refresh shuffles or sorts the stored table with its texts. Both sides
+    are read several times: pass written tables.
     Applying the same ``fresh`` twice gives the same table.
     """
     keys = list(keys)
     renewed = fresh.select(*[F.col(key).alias(f"_new_{key}") for key in keys])
     same = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
-    kept = stored.join(renewed, same, "left_anti")
+    few = is_small(renewed, WHOLE_KEYS)
+    kept = stored.join(F.broadcast(renewed), same, "left_anti") if few else _unmatched(stored, renewed, same)
     return kept.select(*stored.columns).unionByName(fresh.select(*stored.columns))
 
 

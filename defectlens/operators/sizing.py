@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows
-    and ``MAX_BYTES`` of text, else ``df`` unchanged so that the planner shuffles
-    both sides (AQE can still switch strategy at run time). The check is one
-    aggregate with a partial phase: each task sends two numbers."""
+def is_small(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``MAX_BYTES`` of text. The check is
+    one aggregate with a partial phase: each task sends two numbers."""
     text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
     size = F.sum(sum(text, F.lit(0)).cast("long"))
     rows, size = df.agg(F.count(F.lit(1)), size).first()
-    return F.broadcast(df) if rows <= max_rows and (size or 0) <= MAX_BYTES else df
+    return rows <= max_rows and (size or 0) <= MAX_BYTES
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Return ``df`` marked for broadcast when :func:`is_small`, else ``df`` unchanged so
+    that the planner shuffles both sides (AQE can still switch strategy at run time)."""
+    return F.broadcast(df) if is_small(df, max_rows) else df

@@ -174,9 +174,10 @@ def merge_complaint_refresh(store: TableStore, complaint_records: DataFrame, res
     complaint table, keyed by ``odiNumber``. Only the merged table is published,
     so readers never see one without the refreshed rows."""
     run = Run(store)
-    fresh = C.clean_complaints(I.ingest_complaints(responses), order_by=None)
-    fresh = store.spark.read.schema(fresh.schema).parquet(store.stage("complaints_fresh", fresh))
-    merged = run.table("complaints_clean", upsert(C.clean_complaints(complaint_records), fresh, ["odiNumber"]))
+    stage = lambda name, rows: store.spark.read.schema(rows.schema).parquet(store.stage(name, rows))
+    fresh = stage("complaints_fresh", C.clean_complaints(I.ingest_complaints(responses), order_by=None))
+    stored = stage("complaints_stored", C.clean_complaints(complaint_records))
+    merged = run.table("complaints_clean", upsert(stored, fresh, ["odiNumber"]))
     run.publish()
     return merged
 

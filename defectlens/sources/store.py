@@ -72,9 +72,10 @@ class TableStore:
         return f"{self.root}/{kind}/{name}/run={self.run_id}"
 
     def stage(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as Parquet to this run's location for ``name``."""
+        """Write ``df`` as Parquet to this run's location for ``name``. Every run keeps whole
+        tables, most of which is text, so they are packed tighter than by default."""
         path = self.location("tables", name)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression="zstd")
         return path
 
     def publish(

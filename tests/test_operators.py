@@ -7,11 +7,13 @@ import datetime as dt
 import math
 import re
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from defectlens.functions import to_count, to_flag
+from defectlens.operators import merge
 from defectlens.operators.aggregate import value_counts
 from defectlens.operators.dedup import dedup_audit, dedup_first
 from defectlens.operators.lag import first_prior_signal, prior_matches
@@ -120,6 +122,39 @@ def test_upsert_prefers_fresh_rows(spark):
     assert sorted(tuple(r) for r in upsert(once, fresh, ["id"]).collect()) == sorted(tuple(r) for r in once.collect())
 
 
+@pytest.fixture()
+def no_automatic_broadcast(spark):
+    """Plans as for keys that are too many to be broadcast by themselves."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_large_upsert_leaves_stored_texts_where_they_are(spark, tmp_path, capsys, no_automatic_broadcast):
+    number = F.when(F.col("id") > 0, F.col("id"))
+    spark.range(300_000).select(number.cast("int").alias("k"), F.lit("old").alias("text")).write.parquet(f"{tmp_path}/stored")
+    spark.range(0, 480_000, 4).select(number.alias("k"), F.lit("new").alias("text")).write.parquet(f"{tmp_path}/fresh")
+    merged = upsert(spark.read.parquet(f"{tmp_path}/stored"), spark.read.parquet(f"{tmp_path}/fresh"), ["k"])
+    merged.explain("formatted")
+    shuffled = re.findall(r"Exchange *\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "text" in columns]
+    found = merged.groupBy("text").agg(F.count("*"), F.count_distinct("k"), F.sum("k"), F.count_if(F.col("k") % 4 == 0)).collect()
+    ids = {"old": [k for k in range(300_000) if k % 4], "new": range(0, 480_000, 4)}
+    assert {tuple(r) for r in found} == {("old", 225_000, 225_000, sum(ids["old"]), 0), ("new", 120_000, 119_999, sum(ids["new"]), 119_999)}
+
+
+@pytest.mark.parametrize("parts", [1, 16_384])
+def test_upsert_by_bitmap_tells_keys_apart(spark, monkeypatch, parts):
+    monkeypatch.setattr(merge, "WHOLE_KEYS", 0)
+    monkeypatch.setattr(merge, "MAX_PARTS", parts)
+    rows = [(None, "a", 1), (None, None, 2), ("", "a", 3), *((str(k), "a", k) for k in range(3_000))]
+    stored = spark.createDataFrame(rows + rows[-1:], "k string, l string, v long")
+    fresh = spark.createDataFrame([(None, "a", -1), *((str(k), "a", -k) for k in range(1, 9_000, 2))], "k string, l string, v long")
+    old = [row for row in rows + rows[-1:] if row[:2] not in {tuple(r)[:2] for r in fresh.collect()}]
+    assert sorted(map(str, upsert(stored, fresh, ["k", "l"]).collect())) == sorted(map(str, spark.createDataFrame(old, stored.schema).union(fresh).collect()))
+
+
 def test_read_table_after_publish(spark):
     TableStore(spark).replace("operators_probe", spark.createDataFrame([(1,)], "x int"))
     assert read_table(spark, "operators_probe").count() == 1
