@@ -111,17 +111,23 @@ def publish_tables(store: TableStore, complaint_records: DataFrame, recall_recor
     return run.report(PROCESSED, with_columns=False)
 
 
-def export_files(run: Run, components: DataFrame, lag: DataFrame) -> None:
-    run.bi_file("risk_by_component", K.risk_by_component(components, ordered=False), sort_by=K.risk_order())
-    run.bi_file("recall_lag_by_model", L.recall_lag_by_model(lag, ordered=False), sort_by=L.lag_by_model_order())
+def export_files(run: Run, risk: DataFrame, by_model: DataFrame, lag: DataFrame) -> None:
+    """Write the three BI files from the risk table, the lags by model and the lag of each
+    recall. A run that stores these as tables passes the written ones."""
+    run.bi_file("risk_by_component", risk, sort_by=K.risk_order())
+    run.bi_file("recall_lag_by_model", by_model, sort_by=L.lag_by_model_order())
     run.bi_file("recall_lag_detail", lag)
 
 
+def _export_processed(run: Run, components: DataFrame, lag: DataFrame) -> None:
+    export_files(run, K.risk_by_component(components, ordered=False), L.recall_lag_by_model(lag, ordered=False), lag)
+
+
 def export_marts(store: TableStore, complaint_records: DataFrame, recall_records: DataFrame) -> DataFrame:
     """Write the three BI files; report data rows written per file."""
     run = Run(store)
     built = _build_processed(run, complaint_records, recall_records)
-    export_files(run, built["complaints_by_component"], built["recall_lag"])
+    _export_processed(run, built["complaints_by_component"], built["recall_lag"])
     run.publish(tables=False)
     rows = [(name, rows) for name, _, rows, _, _ in run.files]
     return run.spark.createDataFrame(rows, "file_name string, n_rows bigint")
@@ -133,7 +139,7 @@ def full_refresh(store: TableStore, complaint_records: DataFrame, recall_records
     per produced table. Nothing is published unless every output was written."""
     run = Run(store)
     built = _build_processed(run, complaint_records, recall_records)
-    export_files(run, built["complaints_by_component"], built["recall_lag"])
+    _export_processed(run, built["complaints_by_component"], built["recall_lag"])
     # Row counts come from the writes themselves; the read-back check is
     # publish_tables' job.
     run.publish(verify=False)
@@ -155,7 +161,7 @@ def refresh_from_responses(store: TableStore, responses: DataFrame) -> DataFrame
     components = run.table("complaints_by_component", C.complaints_by_component(clean))
     recalls = run.table("recalls_clean", R.clean_recalls(recalls_raw, order_by=None))
     lag = run.table("recall_lag", L.recall_lag(recalls, components))
-    export_files(run, components, lag)
+    _export_processed(run, components, lag)
     run.publish(verify=False)
     names = ("complaints_raw", "recalls_raw", *PROCESSED, "risk_by_component", "recall_lag_by_model")
     return run.report(names, with_columns=False)

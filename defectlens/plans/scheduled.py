@@ -60,7 +60,7 @@ def _refreshed(store: TableStore, clean: DataFrame, recalls: DataFrame, publish:
     report = reduce(DataFrame.unionByName, compared)
     report = store.spark.createDataFrame(report.collect(), report.schema)  # five rows
     if publish:
-        export_files(run, components, lag)
+        export_files(run, risk, by_model, lag)
         names = [name for name, *_ in run.tables]
         record_live(store, names)
         run.publish(verify=False)

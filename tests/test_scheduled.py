@@ -11,8 +11,10 @@ from defectlens.operators.reshape import conformed
 from defectlens.plans import complaints as C
 from defectlens.plans import ingest
 from defectlens.plans import recalls as R
+from defectlens.plans.refresh import Run
 from defectlens.plans.scheduled import STORED, build_stored, scheduled_refresh
 from defectlens.sources import landing
+from defectlens.sources.files import read_csv
 from defectlens.sources.history import history
 from defectlens.sources.store import TableStore
 from tests.conftest import rows_of
@@ -74,3 +76,14 @@ def test_history_tells_live_tables(spark, runs):
     assert len({r.location for r in found}) == len(found)
     for r in found:
         assert spark.read.parquet(r.location).count() == r.n_rows
+
+
+def test_bi_files_are_written_from_the_stored_tables(spark, data_dir, tmp_path, monkeypatch):
+    store, folder, sources = TableStore(spark, str(tmp_path), "bi_sources"), f"{data_dir}/odd", {}
+    write = Run.bi_file
+    monkeypatch.setattr(Run, "bi_file", lambda run, name, df, **options: (sources.update({name: df.inputFiles()}), write(run, name, df, **options)))
+    build_stored(store, landing.complaint_records(spark, folder), landing.recall_records(spark, folder))
+    for name, table in (("risk_by_component", "risk_by_component"), ("recall_lag_by_model", "recall_lag_by_model"), ("recall_lag_detail", "recall_lag")):
+        assert sources[name] and all(f"/tables/{table}/" in file for file in sources[name])
+        stored = spark.table(store.qualified(table))
+        assert rows_of(read_csv(spark, store.file_folder(name), stored.schema)) == rows_of(stored)
