Split each narrative into words once to find emerging phrases

Symptom: emerging_phrases spent nearly all its CPU time on turning narratives into word pairs.
Evidence: one stage took 71 of the query's CPU seconds. Its plan split every narrative four times with the same regular expression, since the list of words stood four times in one expression and functions with lambdas don't share what they compute.
Fix: the words and then the phrases of a narrative are columns of their own, so each is built once. The lists are exploded with the outer variant, which adds no filter that builds them again.
Effect: at 1 GB of input CPU 1170 -> 800 s, shuffle 2.32 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 6143 -> 3876 s, shuffle 14.23 -> 14.23 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 4.56 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 1227 -> 802 s, shuffle 2.32 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -18,11 +18,16 @@ RECENT_DAYS = 90
 LEAST_SCORE = 10.83
 
 
-def phrases(text: Column) -> Column:
-    """The distinct pairs of successive words of a text, in lower case, joined by a space."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{Nd}]+"), lambda word: word != "")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+def words(text: Column) -> Column:
+    """The words of a text in lower case: its longest runs of letters and digits."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{Nd}]+"), "")
+
+
+def phrases(words: Column) -> Column:
+    """The distinct pairs of successive words, joined by a space. ``words`` is used several
+    times, so pass a column that holds them already."""
+    pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.array_distinct(F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.concat_ws(" ", a, b)))
 
 
 def emerging_phrases(clean: DataFrame, as_of: dt.date, recent_days: int = RECENT_DAYS, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -35,7 +40,11 @@ def emerging_phrases(clean: DataFrame, as_of: dt.date, recent_days: int = RECENT
     count = lambda wanted, name: F.count(F.when(wanted, 1)).alias(name)
     both = [count(F.col("recent"), "n_recent"), count(~F.col("recent"), "n_earlier")]
     sizes = told.groupBy("model_clean").agg(*both).toDF("model_clean", "all_recent", "all_earlier")
-    found = told.select("model_clean", "recent", F.explode(phrases(F.col("summary"))).alias("phrase")).groupBy("model_clean", "phrase").agg(*both)
+    split = told.select("model_clean", "recent", words(F.col("summary")).alias("words"))
+    paired = split.select("model_clean", "recent", phrases(F.col("words")).alias("phrases"))
+    # The plain variant adds a filter on the list's size, which builds every list again.
+    each = paired.select("model_clean", "recent", F.explode_outer("phrases").alias("phrase")).where(F.col("phrase").isNotNull())
+    found = each.groupBy("model_clean", "phrase").agg(*both)
     counted = found.join(sizes, "model_clean")
 
     held, every = F.col("n_recent") + F.col("n_earlier"), F.col("all_recent") + F.col("all_earlier")

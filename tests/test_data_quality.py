@@ -76,9 +76,10 @@ def test_emerging_phrases_equal_plain_counts(spark):
     day = dt.date(2024, 6, 30)
     rows = [(i, "Model 3" if i % 4 else "Model Y", day - dt.timedelta(i % 400), "The car's DOOR, handle froze! It is" if i % 400 < 90 and i % 3 else "it is the car") for i in range(900)]
     rows += [(1000, "Model 3", None, "door handle"), (1001, "Model 3", day + dt.timedelta(1), "door handle"), (1002, "Model 3", day, None), (1003, "Model 3", day, "one"), (1004, "Model 3", day, "")]
+    rows += [(1005, None, day, "door handle"), (1006, "Model 3", day, " ...door -- handle, door handle"), (1006, "Model 3", day, "door handle"), (1007, "Model 3", day, "?!")]
     counts, sizes = defaultdict(Counter), defaultdict(Counter)
     for _, model, filed, text in rows:
-        if filed and filed <= day and text is not None:
+        if model and filed and filed <= day and text is not None:
             recent = (day - filed).days < 90
             sizes[model][recent] += 1
             words = re.findall(r"[^\W_]+", text.lower())
@@ -95,3 +96,9 @@ def test_emerging_phrases_equal_plain_counts(spark):
     frame = spark.createDataFrame(rows, "odiNumber long, model_clean string, complaint_date date, summary string")
     got = sorted((*tuple(r)[:4], round(r.score, 6)) for r in emerging_phrases(frame, day).collect())
     assert got == sorted(expected) and ("Model 3", "door handle") in {x[:2] for x in got}
+
+
+def test_emerging_phrases_split_each_narrative_once(spark):
+    frame = spark.createDataFrame([], "odiNumber long, model_clean string, complaint_date date, summary string")
+    plan = emerging_phrases(frame, dt.date(2024, 6, 30))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1 and plan.count("zip_with(") == 1
