@@ -59,12 +59,14 @@ def upsert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFram
     return kept.select(*stored.columns).unionByName(fresh.select(*stored.columns))
 
 
-def changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+def changes(before: DataFrame, after: DataFrame, keys: Sequence[str], merged: bool = False) -> DataFrame:
     """One row that compares two versions of a table, each with one row per key: n_before,
     n_after, n_added, n_removed and n_changed (keys in both where another column differs).
 
     NULLs are equal, in keys too. Both versions need the same columns. Only keys and
     digests of the other columns are shuffled, so long texts stay where they are read.
+    With ``merged``, ``after`` has only the rows that :func:`upsert` put into ``before``. All
+    others stay as they were, so they needn't be read again from the new version.
     """
     others = [name for name in after.columns if name not in keys]
     # Hashes pass over NULLs, so which columns are NULL goes in as well.
@@ -74,5 +76,5 @@ def changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFra
     of = lambda is_new: F.max(F.when(F.col("_new") == is_new, F.col("_digest")))
     paired = version(before, False).unionByName(version(after, True)).groupBy(*keys).agg(of(False).alias("_old"), of(True).alias("_new"))
     count = lambda found, name: F.count(F.when(found, 1)).alias(name)
-    old, new = F.col("_old").isNotNull(), F.col("_new").isNotNull()
+    old, new = F.col("_old").isNotNull(), F.lit(True) if merged else F.col("_new").isNotNull()
     return paired.agg(count(old, "n_before"), count(new, "n_after"), count(~old, "n_added"), count(~new, "n_removed"), count(F.col("_old") != F.col("_new"), "n_changed"))

@@ -8,6 +8,7 @@ new ones, never a mixture, and a run that finds nothing new reports no change.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -46,8 +47,9 @@ def stored_tables(store: TableStore) -> dict[str, DataFrame]:
     return found
 
 
-def _refreshed(store: TableStore, clean: DataFrame, recalls: DataFrame, publish: bool) -> DataFrame:
-    """Write all tables from the two that the others depend on, and report what changed."""
+def _refreshed(store: TableStore, clean: DataFrame, recalls: DataFrame, publish: bool, fresh: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Write all tables from the two that the others depend on, and report what changed.
+    ``fresh`` has the rows of each table that were merged into the published one."""
     run, before = Run(store), stored_tables(store)
     clean, recalls = run.table("complaints_clean", clean), run.table("recalls_clean", recalls)
     components = run.table("complaints_by_component", C.complaints_by_component(clean))
@@ -56,7 +58,8 @@ def _refreshed(store: TableStore, clean: DataFrame, recalls: DataFrame, publish:
     by_model = run.table("recall_lag_by_model", L.recall_lag_by_model(lag, ordered=False))
     after = dict(zip(STORED, (clean, recalls, lag, risk, by_model), strict=True))
     record_written(store, [(name, path, rows) for name, path, rows, _ in run.tables])
-    compared = [changes(before[name], after[name], keys).select(F.lit(name).alias("table_name"), "*") for name, (_, keys) in STORED.items()]
+    merged = fresh or {}
+    compared = [changes(before[name], merged.get(name, after[name]), keys, name in merged).select(F.lit(name).alias("table_name"), "*") for name, (_, keys) in STORED.items()]
     report = reduce(DataFrame.unionByName, compared)
     report = store.spark.createDataFrame(report.collect(), report.schema)  # five rows
     if publish:
@@ -86,4 +89,4 @@ def scheduled_refresh(store: TableStore, responses: DataFrame, publish: bool = T
     fresh_recalls = stage("recalls_fresh", R.clean_recalls(I.ingest_recalls(responses, discovered=discovered), order_by=None))
     clean = upsert(stored["complaints_clean"], fresh_complaints, ["odiNumber"])
     recalls = upsert(stored["recalls_clean"], fresh_recalls, ["NHTSACampaignNumber"])
-    return _refreshed(store, clean, recalls, publish)
+    return _refreshed(store, clean, recalls, publish, {"complaints_clean": fresh_complaints, "recalls_clean": fresh_recalls})

@@ -9,7 +9,7 @@ import pytest
 from defectlens.operators.merge import changes, upsert
 from defectlens.operators.reshape import conformed
 from defectlens.plans import complaints as C
-from defectlens.plans import ingest
+from defectlens.plans import ingest, scheduled
 from defectlens.plans import recalls as R
 from defectlens.plans.refresh import Run
 from defectlens.plans.scheduled import STORED, build_stored, scheduled_refresh
@@ -29,6 +29,25 @@ def test_changes_tell_nulls_apart(spark):
     assert rows_of(upsert(before, after.where("k is null"), ["k"])) == rows_of(before.where("k is not null").union(after.where("k is null")))
 
 
+def test_changes_of_a_merge_need_only_the_merged_rows(spark):
+    schema = "k string, a string"
+    before = spark.createDataFrame([("same", None), ("moved", None), ("kept", "1"), (None, "1")], schema)
+    for rows in ([("same", None), ("moved", "x"), ("new", None), (None, None)], [("kept", "1")], []):
+        fresh = spark.createDataFrame(rows, schema)
+        for stored in (before, before.limit(0)):
+            assert rows_of(changes(stored, fresh, ["k"], merged=True)) == rows_of(changes(stored, upsert(stored, fresh, ["k"]), ["k"]))
+
+
+def test_a_refresh_compares_only_fresh_rows(spark, data_dir, tmp_path, monkeypatch):
+    store, folder, compared = TableStore(spark, str(tmp_path), "fresh_rows"), f"{data_dir}/odd", []
+    monkeypatch.setattr(scheduled, "changes", lambda before, after, *rest: (compared.append((before, after)), changes(before, after, *rest))[1])
+    scheduled_refresh(store, landing.api_responses(spark, folder), publish=False)
+    for (_, after), name in zip(compared, ("complaints_fresh", "recalls_fresh"), strict=False):
+        assert after.inputFiles() and all(f"/tables/{name}/" in file for file in after.inputFiles())
+    for before, after in compared:
+        assert before.dtypes == after.dtypes  # equal numbers of different types have different digests
+
+
 def test_columns_that_changed_are_conformed(spark):
     old = spark.createDataFrame([(1, "7", "x")], "a int, b string, gone string")
     assert rows_of(conformed(old, spark.createDataFrame([], "b long, new string, a long").schema)) == [(7, None, 1)]
